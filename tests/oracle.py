@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
@@ -35,12 +35,30 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), 6) + 0.0
+        return float(v) + 0.0
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return float(f"{x:.6g}")
+    if isinstance(x, tuple):
+        return tuple(_sortable(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
+
+
+def _same(g, w):
+    if isinstance(g, float) and isinstance(w, (float, int)) and not isinstance(w, bool):
+        return math.isclose(g, float(w), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(g, int) and isinstance(w, float):
+        return math.isclose(float(g), w, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(g, tuple) and isinstance(w, tuple):
+        return len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w))
+    return g == w
 
 
 def normalised(rows):
@@ -54,4 +72,4 @@ def assert_matches(df, base_dir: str, sql: str):
     want = normalised(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _same(g, w), (g, w)
