@@ -9,6 +9,7 @@ from credrisk.operators import profiling
 from credrisk.operators.cleaning import JOINED_COLUMNS, join_labels, modelling_table as build_modelling_table
 from credrisk.plans.reference_sql import JOINED_CLEAN_SQL, JOINED_SQL, MODELLING_TABLE_SQL
 from credrisk.schema import CORRELATION_COLUMNS, FEATURES, JOINED_NUMERIC, LABEL, STRING_FEATURES, UNUSED_COLUMNS
+from credrisk.session import work_path
 from credrisk.sources.tables import read_applications, read_labels
 
 
@@ -133,12 +134,13 @@ def data_profile(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 def data_profile_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per joined column: type, null and non-null counts, distinct count, numeric summary.
 
-    With ``out_dir`` every part of the profile is written there as Parquet.
+    Every part of the profile is written as Parquet to ``out_dir``
+    (default: ``reports/data_profile_report`` in the shared folder).
     """
     parts = data_profile(spark, base_dir)
-    if out_dir:
-        for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+    target = out_dir or work_path(spark, "reports", "data_profile_report")
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
     return parts["profile"]
 
 

@@ -13,6 +13,7 @@ from credrisk.operators import metrics, segments
 from credrisk.operators.cleaning import analysis_rows, join_labels
 from credrisk.plans.reference_sql import ANALYSIS_ROWS_SQL as _ROWS
 from credrisk.plans.reference_sql import RULE_SQL as _RULE
+from credrisk.session import work_path
 from credrisk.sources.tables import read_applications, read_labels
 
 
@@ -108,11 +109,12 @@ def segment_risk_study(spark: SparkSession, base_dir: str) -> dict[str, DataFram
 
 
 def segment_risk_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The study's one-row summary; with ``out_dir`` every part is also written there as Parquet."""
+    """The study's one-row summary; every part is also written as Parquet to ``out_dir``
+    (default: ``reports/segment_risk_report`` in the shared folder)."""
     parts = segment_risk_study(spark, base_dir)
-    if out_dir:
-        for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+    target = out_dir or work_path(spark, "reports", "segment_risk_report")
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
     return parts["summary"]
 
 
