@@ -66,6 +66,8 @@ def _is_number(dt: T.DataType) -> bool:
 
 def fit_medians(df: DataFrame, numeric: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for an even count)."""
+    if not numeric:
+        return {}
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), nan_to_null(F.col(c).cast("double")).alias("value")) for c in numeric
     ])).alias("kv")).select("kv.column", "kv.value")
@@ -82,6 +84,8 @@ def fit_categories(df: DataFrame, categorical: Sequence[str]) -> tuple[dict, dic
     are aggregated per (column, value) with map-side combining, so only the
     distinct values come back to the driver.
     """
+    if not categorical:
+        return {}, {}, {}
     types = {f.name: f.dataType for f in df.schema.fields}
     items = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
                       (F.col(c).cast("double") if _is_number(types[c]) else F.lit(None).cast("double")).alias("num"))
@@ -110,8 +114,8 @@ def fit_encoder(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
     types = {f.name: f.dataType for f in df.schema.fields}
     medians = fit_medians(df, numeric)
     imputed = [F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(medians[c]).cast("double")) for c in numeric]
-    moments = df.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(imputed)],
-                     *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(imputed)]).first()
+    moments = (df.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(imputed)],
+                      *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(imputed)]).first() if numeric else {})
     modes, mode_counts, levels = fit_categories(df, categorical)
     return EncoderState(
         numeric=list(numeric), categorical=list(categorical), medians=medians,

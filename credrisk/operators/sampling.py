@@ -30,7 +30,7 @@ def class_counts(df: DataFrame, label: str) -> dict[int, int]:
     return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def test_quotas(counts: dict[int, int], test_fraction: float) -> dict[int, int]:
+def holdout_quotas(counts: dict[int, int], test_fraction: float) -> dict[int, int]:
     """Test rows per class: ceil(f * n) in total, floor(f * n_c) each, the rest by largest remainder.
 
     Ties in the remainder go to the larger label first.
@@ -53,7 +53,7 @@ def _ranked(df: DataFrame, label: str, seed: int, salt: str) -> DataFrame:
 
 def stratified_split(df: DataFrame, label: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split`` ('train' / 'test') with exact, stratified test quotas."""
-    quotas = test_quotas(class_counts(df, label), test_fraction)
+    quotas = holdout_quotas(class_counts(df, label), test_fraction)
     quota = F.element_at(F.create_map(*[F.lit(x) for kv in quotas.items() for x in kv]), F.col(label))
     return (_ranked(df, label, seed, "split")
             .withColumn("split", F.when(F.col("_rank") < quota, F.lit("test")).otherwise(F.lit("train")))

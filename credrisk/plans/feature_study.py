@@ -10,6 +10,7 @@ from credrisk.operators.features import fit_categories, fit_encoder, fit_medians
 from credrisk.operators.pca import pca_projection as project
 from credrisk.operators.sampling import stratified_folds as assign_folds
 from credrisk.operators.smote import smote
+from credrisk.plans.reference_sql import MODELLING_TABLE_SQL
 from credrisk.plans.training import SEED, encode, split_rows, training_rows
 from credrisk.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from credrisk.sources.tables import read_applications
@@ -104,3 +105,34 @@ def pca_balanced_projection(spark: SparkSession, base_dir: str, seed: int = SEED
     """The oversampled training part projected on its own first two principal components."""
     _, after = _balanced_train(spark, base_dir, seed)
     return project(after, "features", ("id", LABEL, "synthetic"))
+
+
+# Reference SQL (DuckDB) stating what the statistics jobs return.
+
+_M = MODELLING_TABLE_SQL
+
+IMPUTE_MEDIAN_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, (SELECT median({c}) FROM ({_M})) AS median, "
+    f"(SELECT count(*) FILTER (WHERE {c} IS NULL OR isnan(CAST({c} AS DOUBLE))) FROM application_info) AS filled"
+    for c in NUMERIC_FEATURES)
+
+IMPUTE_MODE_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS mode, count(*) AS n FROM ({_M}) GROUP BY {c} "
+    f"ORDER BY n DESC, {c} LIMIT 1)" for c in CATEGORICAL_FEATURES)
+
+STANDARD_SCALE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, avg({c}) AS mean, stddev_pop({c}) AS std, "
+    f"CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM ({_M})" for c in NUMERIC_FEATURES)
+
+ONE_HOT_LEVELS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS level, "
+    f"CAST(row_number() OVER (ORDER BY {c}) - 1 AS INTEGER) AS slot FROM (SELECT DISTINCT {c} FROM ({_M}))"
+    for c in CATEGORICAL_FEATURES)
+
+FEATURE_NAMES_SQL = f"""
+WITH lv AS ({" UNION ALL ".join(
+    f"SELECT {i} AS f, 'cat__{c}_' || CAST({c} AS VARCHAR) AS name, row_number() OVER (ORDER BY {c}) AS r "
+    f"FROM (SELECT DISTINCT {c} FROM ({_M}))" for i, c in enumerate(CATEGORICAL_FEATURES))}),
+nm AS ({" UNION ALL ".join(f"SELECT -1 AS f, 'num__{c}' AS name, {i} AS r" for i, c in enumerate(NUMERIC_FEATURES))}
+       UNION ALL SELECT f, name, r FROM lv)
+SELECT CAST(row_number() OVER (ORDER BY f, r) - 1 AS INTEGER) AS position, name FROM nm"""
