@@ -10,7 +10,7 @@ from credrisk.operators.features import fit_categories, fit_encoder, fit_medians
 from credrisk.operators.pca import pca_projection as project
 from credrisk.operators.sampling import stratified_folds as assign_folds
 from credrisk.operators.smote import smote
-from credrisk.plans.reference_sql import MODELLING_TABLE_SQL
+from credrisk.plans.reference_sql import MODELLING_TABLE_SQL, is_nan_sql
 from credrisk.plans.training import SEED, encode, split_rows, training_rows
 from credrisk.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from credrisk.sources.tables import read_applications
@@ -113,7 +113,7 @@ _M = MODELLING_TABLE_SQL
 
 IMPUTE_MEDIAN_VALUES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS feature, (SELECT median({c}) FROM ({_M})) AS median, "
-    f"(SELECT count(*) FILTER (WHERE {c} IS NULL OR isnan(CAST({c} AS DOUBLE))) FROM application_info) AS filled"
+    f"(SELECT count(*) FILTER (WHERE {c} IS NULL OR {is_nan_sql(c)}) FROM application_info) AS filled"
     for c in NUMERIC_FEATURES)
 
 IMPUTE_MODE_VALUES_SQL = " UNION ALL ".join(

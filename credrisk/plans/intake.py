@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from credrisk.operators.domains import FORM_CHOICES, FORM_RANGES, domain_violations as flag_violations
 from credrisk.session import work_path
+from credrisk.plans.reference_sql import is_nan_sql
 from credrisk.schema import APPLICATION_COLUMNS, FEATURE_COLUMNS, SCORE_REQUESTS_SCHEMA
 from credrisk.sources import csv_lines, forms, requests
 from credrisk.sources.tables import read_applications, read_table
@@ -202,7 +203,7 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1"""
 _VIOLATION_ITEMS = (
     [f"CASE WHEN {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(x) for x in v)}) THEN '{c}' END"
      for c, v in FORM_CHOICES.items()]
-    + [f"CASE WHEN {c} IS NOT NULL AND (NOT ({c} BETWEEN {lo} AND {hi}){' OR isnan(' + c + ')' if c == 'Score_bki' else ''}) "
+    + [f"CASE WHEN {c} IS NOT NULL AND (NOT ({c} BETWEEN {lo} AND {hi}){' OR ' + is_nan_sql(c) if c == 'Score_bki' else ''}) "
        f"THEN '{c}' END" for c, (lo, hi) in FORM_RANGES.items()])
 
 DOMAIN_VIOLATIONS_SQL = f"""

@@ -14,9 +14,16 @@ JOINED_SQL = (
     "SELECT a.*, l.default_flg FROM application_info a JOIN default_flg l ON a.id = l.id"
 )
 
+
+
+def is_nan_sql(column: str) -> str:
+    """A NaN test that DuckDB keeps under every plan (its isnan can be folded away from file statistics)."""
+    return f"(lower(CAST({column} AS VARCHAR)) = 'nan')"
+
+
 # Joined rows with NaN read as NULL.
 JOINED_CLEAN_SQL = (
-    "SELECT * REPLACE (CASE WHEN isnan(Score_bki) THEN NULL ELSE Score_bki END AS Score_bki) "
+    f"SELECT * REPLACE (CASE WHEN {is_nan_sql('Score_bki')} THEN NULL ELSE Score_bki END AS Score_bki) "
     f"FROM ({JOINED_SQL})"
 )
 
