@@ -53,6 +53,19 @@ def seeded_int(seed: int, salt: str, low: int, high: int, *cols: Column | str) -
 
 
 def sorted_names(flags: dict[str, Column]) -> Column:
-    """Sorted array of the names whose flag column is true."""
+    """Sorted array of the names whose flag column is true.
+
+    Built with ``concat_ws`` (which skips nulls) and ``split`` rather than a
+    lambda, so the projection stays inside whole-stage code generation.
+    """
     items = [F.when(flag, F.lit(name)) for name, flag in sorted(flags.items())]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    joined = F.concat_ws("\u0001", *items)
+    return F.when(joined == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(joined, "\u0001"))
+
+
+def count_below(value: Column, bounds: list[Column]) -> Column:
+    """How many of ``bounds`` are strictly below ``value`` (a bucket index), as plain comparisons."""
+    total: Column = F.lit(0)
+    for b in bounds:
+        total = total + F.when(b < value, F.lit(1)).otherwise(F.lit(0))
+    return total

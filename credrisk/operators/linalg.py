@@ -32,7 +32,8 @@ def principal_components(df: DataFrame, array_col: str, k: int) -> tuple[np.ndar
 
 def dot(array_col: str, weights: np.ndarray, offset: np.ndarray | None = None):
     """sum_i (x[i] - offset[i]) * w[i] as one built-in expression."""
-    w = F.array(*[F.lit(float(x)) for x in weights])
-    o = F.array(*[F.lit(float(x)) for x in (offset if offset is not None else np.zeros(len(weights)))])
-    prods = F.zip_with(F.zip_with(F.col(array_col), o, lambda a, b: a - b), w, lambda a, b: a * b)
-    return F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
+    off = offset if offset is not None else np.zeros(len(weights))
+    total = F.lit(0.0)
+    for i, w in enumerate(weights):
+        total = total + (F.col(array_col)[i] - F.lit(float(off[i]))) * F.lit(float(w))
+    return total

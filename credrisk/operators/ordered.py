@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credrisk.functions.columns import count_below
 from credrisk.session import partition_count
 
 
@@ -47,7 +48,7 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], group
         bounds = df.groupBy(*groups).agg(
             F.percentile_approx(F.col(order_col), F.array(*[F.lit(p) for p in probs]), 10000).alias("_bounds"))
         keyed = df.join(F.broadcast(bounds), groups, "left")
-        keyed = keyed.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda x: x < F.col(order_col))))
+        keyed = keyed.withColumn("_bucket", count_below(F.col(order_col), [F.col("_bounds")[i] for i in range(len(probs))]))
         keyed = keyed.drop("_bounds")
     else:
         keyed = df.withColumn("_bucket", F.lit(0))
@@ -89,9 +90,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group
     ranked = ranked.withColumn("_start", F.col("_c_cum") - F.col("_c"))
     # Each distinct value covers ranks [_start, _c_cum); keep those holding a target rank.
     tg = ranked.join(F.broadcast(targets.select(*groups, "_t")), groups, "inner")
-    hits = tg.select(*groups, "_v", "_start", "_c_cum", F.explode(F.filter(
-        F.col("_t"), lambda t: ((t["lo"] >= F.col("_start")) & (t["lo"] < F.col("_c_cum")))
-        | ((t["hi"] >= F.col("_start")) & (t["hi"] < F.col("_c_cum"))))).alias("t"))
+    hits = tg.select(*groups, "_v", "_start", "_c_cum", F.explode(F.col("_t")).alias("t"))
+    hits = hits.where(((F.col("t.lo") >= F.col("_start")) & (F.col("t.lo") < F.col("_c_cum")))
+                      | ((F.col("t.hi") >= F.col("_start")) & (F.col("t.hi") < F.col("_c_cum"))))
     hits = hits.select(*groups, F.col("t.p").alias("p"), F.col("t.pos").alias("pos"), F.col("t.lo").alias("lo"),
                        F.col("t.hi").alias("hi"), "_v", "_start", "_c_cum")
     # The rank intervals come from the same ranked rows, so each target rank is covered exactly once.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credrisk.functions.columns import approval_rule
+from credrisk.functions.columns import approval_rule, count_below
 from credrisk.operators.ordered import exact_quantiles
 from credrisk.schema import LABEL, RULE_ENQUIRIES_MAX, RULE_REGION_MIN, RULE_REJECTIONS
 
@@ -101,8 +101,7 @@ def quantile_bins(rows: DataFrame, col: str = "Score_bki", q: int = 5) -> DataFr
 
 def assign_bin(col: str, edges: Sequence[float]):
     """Bin number of a value: 1 + the number of inner edges strictly below it."""
-    inner = F.array(*[F.lit(float(e)) for e in edges[1:-1]]) if len(edges) > 2 else F.array().cast("array<double>")
-    return (F.lit(1) + F.size(F.filter(inner, lambda e: e < F.col(col)))).cast("int")
+    return (F.lit(1) + count_below(F.col(col), [F.lit(float(e)) for e in edges[1:-1]])).cast("int")
 
 
 def default_rate_by_bin(rows: DataFrame, col: str = "Score_bki", q: int = 5, label: str = LABEL) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credrisk.functions.columns import seeded_hash, seeded_int, seeded_uniform
+from credrisk.functions.columns import count_below, seeded_hash, seeded_int, seeded_uniform
 from credrisk.operators.linalg import dot, principal_components
 from credrisk.operators.ordered import rank_rows
 
@@ -112,10 +112,8 @@ def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, rows_per_range: i
         bounds = proj.agg(F.percentile_approx("_p", probs, 10000).alias("b")).first()["b"]
     else:
         bounds = []
-    bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-
     def range_of(c):
-        return F.size(F.filter(bound_arr, lambda b: b < c))
+        return count_below(c, [F.lit(float(b)) for b in bounds])
 
     proj = proj.withColumn("_range", range_of(F.col("_p")))
     local = proj.groupBy("_range").applyInPandas(_local_knn(k), _CAND_SCHEMA)
@@ -174,8 +172,9 @@ def smote(df: DataFrame, label: str = "default_flg", features: str = "features",
     x = ranked.join(nbs, "_idx").select("_idx", F.col(features).alias("_x"), "nb")
     picked = d.join(x, "_idx").select(F.element_at("nb", F.col("_j")).alias("_nb"), "_x", "_u")
     y = ranked.select(F.col("_idx").alias("_nb"), F.col(features).alias("_y"))
+    dim = len(ranked.select(features).first()[0])
+    gap = [F.col("_x")[i] + F.col("_u") * (F.col("_y")[i] - F.col("_x")[i]) for i in range(dim)]
     new = picked.join(y, "_nb").select(
         F.lit(None).cast("long").alias("id"), F.lit(minority).cast("int").alias(label),
-        F.zip_with("_x", "_y", lambda a, b: a + F.col("_u") * (b - a)).alias(features),
-        F.lit(True).alias("synthetic"))
+        F.array(*gap).alias(features), F.lit(True).alias("synthetic"))
     return original.unionByName(new)

@@ -44,10 +44,12 @@ def score_requests_batch(spark: SparkSession, base_dir: str, model_dir: str | No
     """
     model = served_model(spark, base_dir, model_dir)
     target = out_dir or work_path(spark, "scoring", "score_requests")
-    parsed = parsed_requests(spark, base_dir)
+    # Parse once for both outputs; lost blocks are recomputed from the scan.
+    parsed = parsed_requests(spark, base_dir).persist()
     (requests.invalid_requests(parsed).select("request_id", "received_at", "caller", "body", "errors")
      .write.mode("overwrite").parquet(f"{target}/rejects"))
     score_parsed_requests(model, parsed).write.mode("overwrite").parquet(f"{target}/decisions")
+    parsed.unpersist()
     return spark.read.parquet(f"{target}/decisions")
 
 

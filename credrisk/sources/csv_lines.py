@@ -75,10 +75,10 @@ def parse_application_lines(lines: DataFrame) -> DataFrame:
         v = typed_value(s, dt)
         values.append(v.cast(dt).alias(name))
         bad.append(F.when(s.isNotNull() & v.isNull(), F.lit(name)))
-    failed = F.filter(F.array(*bad), lambda x: x.isNotNull())
+    failed = F.concat_ws(",", *bad)
     reason = (F.when(F.col("_header_ok") == F.lit(False), F.lit("header_mismatch"))
               .when(F.col("_n") != len(APPLICATION_COLUMNS), F.concat(F.lit("field_count:"), F.col("_n").cast("string")))
-              .when(F.size(failed) > 0, F.concat(F.lit("bad_value:"), F.array_join(failed, ","))))
+              .when(failed != F.lit(""), F.concat(F.lit("bad_value:"), failed)))
     return body.select("file_name", "line_no", *values, reason.alias("reason"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from credrisk.functions.columns import sorted_names
 from credrisk.schema import FEATURE_COLUMNS
 
 _INT_STRING = r"^\s*[+-]?[0-9]+\s*$"
@@ -21,38 +22,37 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def field_value(v: Column, name: str, dt: T.DataType) -> Column:
-    """The field ``name`` of the VARIANT object ``v`` read as ``dt``; null when it fails."""
-    sub = F.try_variant_get(v, f"$.{name}", "variant")
-    return typed_field(sub, F.schema_of_variant(sub), dt)
-
-
 def typed_field(sub: Column, kind: Column, dt: T.DataType) -> Column:
     """A field's VARIANT value ``sub`` of JSON type ``kind`` read as ``dt``; null when it fails.
 
     Text fields must be JSON strings, kept exactly.  Integer fields take JSON
     integers, integral decimals (30.0) and strings holding an integer ("30").
-    Score_bki takes a JSON number or a numeric string.
+    Score_bki takes a JSON number or a numeric string.  Every getter is
+    guarded by the field's JSON type, so a row pays only for the getter its
+    value needs.
     """
+    is_int = kind.isin(*_INTEGER_TYPES)
+    is_dec = kind.startswith("DECIMAL")
+    is_float = kind.isin("DOUBLE", "FLOAT")
+    is_text = kind == "STRING"
     if isinstance(dt, T.StringType):
-        return F.when(kind == "STRING", F.try_variant_get(sub, "$", "string"))
+        return F.when(is_text, F.try_variant_get(sub, "$", "string"))
     if isinstance(dt, (T.IntegerType, T.LongType)):
-        as_text = F.try_variant_get(sub, "$", "string")
-        as_dec = F.try_variant_get(sub, "$", "decimal(38,10)")
-        whole = (F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(sub, "$", "bigint"))
-                 .when(kind.startswith("DECIMAL") & (as_dec == F.floor(as_dec)), as_dec.try_cast("bigint"))
-                 .when((kind == "DOUBLE") | (kind == "FLOAT"),
-                       F.when(F.try_variant_get(sub, "$", "double") == F.floor(F.try_variant_get(sub, "$", "double")),
-                              F.try_variant_get(sub, "$", "double").try_cast("bigint")))
-                 .when((kind == "STRING") & as_text.rlike(_INT_STRING), F.trim(as_text).try_cast("bigint")))
+        dec = F.when(is_dec, F.try_variant_get(sub, "$", "decimal(38,10)"))
+        flt = F.when(is_float, F.try_variant_get(sub, "$", "double"))
+        txt = F.when(is_text, F.try_variant_get(sub, "$", "string"))
+        whole = F.coalesce(
+            F.when(is_int, F.try_variant_get(sub, "$", "bigint")),
+            F.when(dec == F.floor(dec), dec.try_cast("bigint")),
+            F.when(flt == F.floor(flt), flt.try_cast("bigint")),
+            F.when(txt.rlike(_INT_STRING), F.trim(txt).try_cast("bigint")))
         if isinstance(dt, T.IntegerType):
             return F.when(whole.between(INT_MIN, INT_MAX), whole.cast("int"))
         return whole
     if isinstance(dt, T.DoubleType):
-        as_text = F.try_variant_get(sub, "$", "string")
-        return (F.when(kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT"),
-                       F.try_variant_get(sub, "$", "double"))
-                .when((kind == "STRING") & as_text.rlike(_NUMBER_STRING), F.trim(as_text).try_cast("double")))
+        txt = F.when(is_text, F.try_variant_get(sub, "$", "string"))
+        return F.coalesce(F.when(is_int | is_dec | is_float, F.try_variant_get(sub, "$", "double")),
+                          F.when(txt.rlike(_NUMBER_STRING), F.trim(txt).try_cast("double")))
     raise TypeError(f"unsupported field type {dt}")
 
 
@@ -63,24 +63,24 @@ def parse_request_bodies(requests: DataFrame, body_col: str = "body", keep: list
     the body is not a JSON object; it is empty for a valid request.
     """
     keep = keep if keep is not None else [c for c in requests.columns if c != body_col]
+    names = [n for n, _ in FEATURE_COLUMNS]
     v = F.try_parse_json(F.col(body_col))
     parsed = requests.select(*keep, F.col(body_col), v.alias("_v"))
     # A body that parses and starts with '{' after white space is an object.
     is_object = F.col("_v").isNotNull() & F.col(body_col).rlike(r"^\s*\{")
-    # Extract each field once, then type it; separate projections keep the generated code small.
-    subs = []
-    for i, (n, _) in enumerate(FEATURE_COLUMNS):
-        subs.append(F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_x{i}"))
-    parsed = parsed.select(*keep, is_object.alias("_obj"), *subs)
-    parsed = parsed.select(*keep, "_obj", *[F.col(f"_x{i}") for i in range(len(FEATURE_COLUMNS))],
-                           *[F.schema_of_variant(F.col(f"_x{i}")).alias(f"_k{i}") for i in range(len(FEATURE_COLUMNS))])
-    values = [F.when(F.col("_obj"), typed_field(F.col(f"_x{i}"), F.col(f"_k{i}"), t)).cast(t).alias(n)
+    # One cast pulls the 15 fields out of the object; unknown fields are ignored.
+    fields = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
+    parsed = parsed.select(*keep, is_object.alias("_obj"),
+                           F.when(is_object, F.try_variant_get(F.col("_v"), "$", fields)).alias("_s"))
+    parsed = parsed.select(*keep, "_obj", *[F.col("_s")[n].alias(f"_x{i}") for i, n in enumerate(names)])
+    parsed = parsed.select(*keep, "_obj", *[F.col(f"_x{i}") for i in range(len(names))],
+                           *[F.schema_of_variant(F.col(f"_x{i}")).alias(f"_k{i}") for i in range(len(names))])
+    values = [typed_field(F.col(f"_x{i}"), F.col(f"_k{i}"), t).cast(t).alias(n)
               for i, (n, t) in enumerate(FEATURE_COLUMNS)]
     parsed = parsed.select(*keep, "_obj", *values)
-    field_errors = F.filter(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n, _ in sorted(FEATURE_COLUMNS)]),
-                            lambda x: x.isNotNull())
+    field_errors = sorted_names({n: F.col(n).isNull() for n in names})
     errors = F.when(F.col("_obj"), field_errors).otherwise(F.array(F.lit("body")))
-    return parsed.select(*keep, *[n for n, _ in FEATURE_COLUMNS], errors.alias("errors"))
+    return parsed.select(*keep, *names, errors.alias("errors"))
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
