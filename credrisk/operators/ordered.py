@@ -24,11 +24,22 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def _grouped(df: DataFrame, group_cols: Sequence[str]) -> tuple[list[str], DataFrame, list[str]]:
-    """Use a constant group when there is none, so both cases join on a key."""
-    if group_cols:
-        return list(group_cols), df, []
-    return ["_g"], df.withColumn("_g", F.lit(0)), ["_g"]
+def _bucketed(df: DataFrame, order_col: str, groups: list[str], buckets: int) -> DataFrame:
+    """Add ``_bucket``: the number of approximate quantile bounds below ``order_col`` in its group.
+
+    Without groups the bounds are a few literals brought to the driver; with
+    groups they arrive through a broadcast hash join on the group keys.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    if not probs:
+        return df.withColumn("_bucket", F.lit(0))
+    sketch = F.percentile_approx(F.col(order_col), F.array(*[F.lit(p) for p in probs]), 10000).alias("_bounds")
+    if not groups:
+        bounds = df.agg(sketch).first()["_bounds"] or []
+        return df.withColumn("_bucket", count_below(F.col(order_col), [F.lit(float(x)) for x in bounds]))
+    keyed = df.join(F.broadcast(df.groupBy(*groups).agg(sketch)), groups, "left")
+    bucket = count_below(F.col(order_col), [F.col("_bounds")[i] for i in range(len(probs))])
+    return keyed.withColumn("_bucket", bucket).drop("_bounds")
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], group_cols: Sequence[str] = (),
@@ -40,30 +51,29 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], group
     ``tiebreak`` must be unique within a group for the totals to be exact
     (pre-aggregate by the order value first).
     """
-    spark = df.sparkSession
-    b = buckets or partition_count(spark)
-    groups, df, drop_g = _grouped(df, group_cols)
-    probs = [i / b for i in range(1, b)]
-    if probs:
-        bounds = df.groupBy(*groups).agg(
-            F.percentile_approx(F.col(order_col), F.array(*[F.lit(p) for p in probs]), 10000).alias("_bounds"))
-        keyed = df.join(F.broadcast(bounds), groups, "left")
-        keyed = keyed.withColumn("_bucket", count_below(F.col(order_col), [F.col("_bounds")[i] for i in range(len(probs))]))
-        keyed = keyed.drop("_bounds")
-    else:
-        keyed = df.withColumn("_bucket", F.lit(0))
+    b = buckets or partition_count(df.sparkSession)
+    groups = list(group_cols)
+    keyed = _bucketed(df, order_col, groups, b)
     w = (Window.partitionBy(*groups, "_bucket").orderBy(F.col(order_col), *_cols(tiebreak))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in sum_cols:
         keyed = keyed.withColumn(f"_{c}_local", F.sum(F.col(c)).over(w))
     totals = keyed.groupBy(*groups, "_bucket").agg(*[F.sum(F.col(c)).alias(f"_{c}_bt") for c in sum_cols])
+    # One row per (group, bucket): a table whose size the caller bounds.
     wo = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_bucket",
                             *[F.coalesce(F.sum(F.col(f"_{c}_bt")).over(wo), F.lit(0)).alias(f"_{c}_off") for c in sum_cols])
     out = keyed.join(F.broadcast(offsets), [*groups, "_bucket"], "left")
     for c in sum_cols:
         out = out.withColumn(f"{c}_cum", F.col(f"_{c}_local") + F.col(f"_{c}_off"))
-    return out.drop("_bucket", *[f"_{c}_local" for c in sum_cols], *[f"_{c}_off" for c in sum_cols], *drop_g)
+    return out.drop("_bucket", *[f"_{c}_local" for c in sum_cols], *[f"_{c}_off" for c in sum_cols])
+
+
+def _targets(n: Column, probs: Sequence[float]) -> Column:
+    return F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (n - 1)).alias("pos"),
+                 F.floor(F.lit(float(p)) * (n - 1)).alias("lo"), F.ceil(F.lit(float(p)) * (n - 1)).alias("hi"))
+        for p in probs])
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (),
@@ -75,36 +85,34 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group
     Values are first counted per distinct value (a map-side combined
     aggregate), so a value repeated in a third of all rows is one row.
     """
-    groups, df, drop_g = _grouped(df, group_cols)
+    groups = list(group_cols)
+    spark = df.sparkSession
     v = F.col(value_col).cast("double")
     counts = (df.where(F.col(value_col).isNotNull()).groupBy(*groups, v.alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
-    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("n"))
-    targets = sizes.select(*groups, "n", F.array(*[
-        F.struct(F.lit(float(p)).alias("p"),
-                 (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"),
-                 F.floor(F.lit(float(p)) * (F.col("n") - 1)).alias("lo"),
-                 F.ceil(F.lit(float(p)) * (F.col("n") - 1)).alias("hi"))
-        for p in probs]).alias("_t"))
-    ranked = running_totals(counts, "_v", ["_c"], groups, buckets)
-    ranked = ranked.withColumn("_start", F.col("_c_cum") - F.col("_c"))
+    ranked = running_totals(counts, "_v", ["_c"], groups, buckets).withColumn("_start", F.col("_c_cum") - F.col("_c"))
+    if groups:
+        sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("n"))
+        targets = sizes.select(*groups, "n", _targets(F.col("n"), probs).alias("_t"))
+        tg = ranked.join(F.broadcast(targets.select(*groups, "_t")), groups, "inner")
+        grid = targets.select(*groups, "n", F.explode(F.col("_t.p")).alias("p"))
+    else:
+        n = counts.agg(F.sum("_c").alias("n")).first()["n"] or 0
+        tg = ranked.withColumn("_t", _targets(F.lit(n), probs))
+        grid = spark.createDataFrame([(float(p), int(n)) for p in probs], "p double, n bigint").select("p", "n")
     # Each distinct value covers ranks [_start, _c_cum); keep those holding a target rank.
-    tg = ranked.join(F.broadcast(targets.select(*groups, "_t")), groups, "inner")
     hits = tg.select(*groups, "_v", "_start", "_c_cum", F.explode(F.col("_t")).alias("t"))
-    hits = hits.where(((F.col("t.lo") >= F.col("_start")) & (F.col("t.lo") < F.col("_c_cum")))
-                      | ((F.col("t.hi") >= F.col("_start")) & (F.col("t.hi") < F.col("_c_cum"))))
-    hits = hits.select(*groups, F.col("t.p").alias("p"), F.col("t.pos").alias("pos"), F.col("t.lo").alias("lo"),
-                       F.col("t.hi").alias("hi"), "_v", "_start", "_c_cum")
-    # The rank intervals come from the same ranked rows, so each target rank is covered exactly once.
-    hits_lo = hits.where((F.col("lo") >= F.col("_start")) & (F.col("lo") < F.col("_c_cum")))
-    hits_hi = hits.where((F.col("hi") >= F.col("_start")) & (F.col("hi") < F.col("_c_cum")))
-    lo = hits_lo.select(*groups, "p", "pos", "lo", F.col("_v").alias("v_lo"))
-    hi = hits_hi.select(*groups, "p", F.col("_v").alias("v_hi"))
-    q = lo.join(hi, [*groups, "p"], "inner").select(
-        *groups, "p", (F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-    grid = targets.select(*groups, "n", F.explode(F.col("_t.p")).alias("p"))
-    out = grid.join(q, [*groups, "p"], "left").select(*groups, "p", "n", "q")
-    return out.drop(*drop_g)
+    lo_hit = (F.col("t.lo") >= F.col("_start")) & (F.col("t.lo") < F.col("_c_cum"))
+    hi_hit = (F.col("t.hi") >= F.col("_start")) & (F.col("t.hi") < F.col("_c_cum"))
+    hits = hits.where(lo_hit | hi_hit).select(*groups, F.col("t.p").alias("p"), F.col("t.pos").alias("pos"),
+                                              F.col("t.lo").alias("lo"), F.col("t.hi").alias("hi"), "_v",
+                                              lo_hit.alias("_is_lo"), hi_hit.alias("_is_hi"))
+    q = hits.groupBy(*groups, "p").agg(
+        F.first("pos").alias("pos"), F.first("lo").alias("lo"),
+        F.max(F.when(F.col("_is_lo"), F.col("_v"))).alias("v_lo"),
+        F.max(F.when(F.col("_is_hi"), F.col("_v"))).alias("v_hi"))
+    q = q.select(*groups, "p", (F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
+    return grid.join(q, [*groups, "p"], "left").select(*groups, "p", "n", "q")
 
 
 def rank_rows(df: DataFrame, partition_cols: Sequence[str], hash_col: str, tiebreak: Sequence[str],
