@@ -12,11 +12,12 @@ JOINED_COLUMNS = [n for n, _ in APPLICATION_COLUMNS] + [LABEL]
 MODELLING_COLUMNS = [KEY, *FEATURES, LABEL]
 
 
-def join_labels(applications: DataFrame, labels: DataFrame) -> DataFrame:
+def join_labels(applications: DataFrame, labels: DataFrame, null_safe: bool = False) -> DataFrame:
     """Inner equi-join of applications and labels on ``id``.
 
     Repeated ids multiply rows and null ids never match, as in any SQL
-    inner join.  When both inputs carry a ``_rk`` row key, the joined row gets
+    inner join; with ``null_safe`` a null id matches a null id, as a pandas
+    merge does.  When both inputs carry a ``_rk`` row key, the joined row gets
     a key combining the two, so each joined row stays distinguishable.
     Catalyst chooses broadcast or sort-merge; AQE splits a skewed id.
     """
@@ -25,7 +26,8 @@ def join_labels(applications: DataFrame, labels: DataFrame) -> DataFrame:
     if "_rk" in applications.columns and "_rk" in labels.columns:
         out.append(F.xxhash64(F.col("a._rk"), F.col("l._rk")).alias("_rk"))
     return (applications.alias("a")
-            .join(labels.alias("l"), F.col("a.id") == F.col("l.id"), "inner")
+            .join(labels.alias("l"), F.col("a.id").eqNullSafe(F.col("l.id")) if null_safe
+                  else F.col("a.id") == F.col("l.id"), "inner")
             .select(*out))
 
 
@@ -48,14 +50,19 @@ def analysis_rows(joined: DataFrame) -> DataFrame:
     return df.dropna(how="any", subset=JOINED_COLUMNS).withColumn(LABEL, F.col(LABEL).cast("int"))
 
 
-def modelling_table(joined: DataFrame) -> DataFrame:
+def modelling_table(joined: DataFrame, missing: str = "drop") -> DataFrame:
     """The training table: id, the 15 features and the integer label.
 
-    ``application_dt``, ``sample_cd`` and ``gender_cd`` are dropped, NaN is
-    treated as null, and a row with a null in any kept column is removed.
+    ``application_dt``, ``sample_cd`` and ``gender_cd`` are dropped and NaN
+    is treated as null.  With ``missing="drop"`` (the default) a row with a
+    null in any kept column is removed; with ``missing="impute"`` only rows
+    without an id or label are removed and the encoder fills the features.
     Values stay as stored.
     """
+    if missing not in ("drop", "impute"):
+        raise ValueError(f"missing must be 'drop' or 'impute', not {missing!r}")
     keep = [c for c in joined.columns if c == "_rk"]
     dropped = drop_unknown_checked(joined, [c for c in UNUSED_COLUMNS if c != KEY])
     df = with_nan_as_null(dropped.select(*MODELLING_COLUMNS, *keep))
-    return df.dropna(how="any", subset=MODELLING_COLUMNS).withColumn(LABEL, F.col(LABEL).cast("int"))
+    subset = MODELLING_COLUMNS if missing == "drop" else [KEY, LABEL]
+    return df.dropna(how="any", subset=subset).withColumn(LABEL, F.col(LABEL).cast("int"))

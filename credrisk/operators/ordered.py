@@ -28,7 +28,8 @@ def _bucketed(df: DataFrame, order_col: str, groups: list[str], buckets: int) ->
     """Add ``_bucket``: the number of approximate quantile bounds below ``order_col`` in its group.
 
     Without groups the bounds are a few literals brought to the driver; with
-    groups they arrive through a broadcast hash join on the group keys.
+    groups they arrive through a join on the group keys, which AQE broadcasts
+    when the measured size allows.
     """
     probs = [i / buckets for i in range(1, buckets)]
     if not probs:
@@ -37,7 +38,7 @@ def _bucketed(df: DataFrame, order_col: str, groups: list[str], buckets: int) ->
     if not groups:
         bounds = df.agg(sketch).first()["_bounds"] or []
         return df.withColumn("_bucket", count_below(F.col(order_col), [F.lit(float(x)) for x in bounds]))
-    keyed = df.join(F.broadcast(df.groupBy(*groups).agg(sketch)), groups, "left")
+    keyed = df.join(df.groupBy(*groups).agg(sketch), groups, "left")
     bucket = count_below(F.col(order_col), [F.col("_bounds")[i] for i in range(len(probs))])
     return keyed.withColumn("_bucket", bucket).drop("_bounds")
 
@@ -59,11 +60,12 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], group
     for c in sum_cols:
         keyed = keyed.withColumn(f"_{c}_local", F.sum(F.col(c)).over(w))
     totals = keyed.groupBy(*groups, "_bucket").agg(*[F.sum(F.col(c)).alias(f"_{c}_bt") for c in sum_cols])
-    # One row per (group, bucket): a table whose size the caller bounds.
     wo = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_bucket",
                             *[F.coalesce(F.sum(F.col(f"_{c}_bt")).over(wo), F.lit(0)).alias(f"_{c}_off") for c in sum_cols])
-    out = keyed.join(F.broadcast(offsets), [*groups, "_bucket"], "left")
+    # Without groups the offsets table has one row per bucket, so it is broadcast; with
+    # groups it grows with their number and AQE decides from its measured size.
+    out = keyed.join(offsets if groups else F.broadcast(offsets), [*groups, "_bucket"], "left")
     for c in sum_cols:
         out = out.withColumn(f"{c}_cum", F.col(f"_{c}_local") + F.col(f"_{c}_off"))
     return out.drop("_bucket", *[f"_{c}_local" for c in sum_cols], *[f"_{c}_off" for c in sum_cols])
@@ -94,7 +96,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group
     if groups:
         sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("n"))
         targets = sizes.select(*groups, "n", _targets(F.col("n"), probs).alias("_t"))
-        tg = ranked.join(F.broadcast(targets.select(*groups, "_t")), groups, "inner")
+        tg = ranked.join(targets.select(*groups, "_t"), groups, "inner")
         grid = targets.select(*groups, "n", F.explode(F.col("_t.p")).alias("p"))
     else:
         n = counts.agg(F.sum("_c").alias("n")).first()["n"] or 0

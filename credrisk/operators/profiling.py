@@ -86,9 +86,19 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
-def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct values per column, largest first: column, n_distinct, rank."""
-    counts = distinct_counts(df, columns)
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+    """column, n_distinct estimated with HyperLogLog++ sketches in one pass (relative error ``rsd``)."""
+    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
+    return _unpivot_one_row(agg, [F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").alias("n_distinct"))
+                                  for i, c in enumerate(columns)])
+
+
+def cardinality(df: DataFrame, columns: Sequence[str], approx_rsd: float | None = None) -> DataFrame:
+    """Distinct values per column, largest first: column, n_distinct, rank.
+
+    Exact by default; with ``approx_rsd`` the counts are sketch estimates.
+    """
+    counts = approx_distinct_counts(df, columns, approx_rsd) if approx_rsd else distinct_counts(df, columns)
     spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in columns], "column string")
     full = names.join(counts, "column", "left").select("column", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"))

@@ -11,7 +11,7 @@ def hourly_volume(parsed: DataFrame) -> DataFrame:
 
     A request is late when ``sent_at`` is more than one hour before ``received_at``.
     """
-    late = (F.col("received_at").cast("double") - F.col("sent_at").cast("double")) > F.lit(3600.0)
+    late = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))) > F.lit(3_600_000_000)
     return (parsed.groupBy(F.window("received_at", "1 hour").alias("w"), "caller")
             .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(F.size("errors") > 0).alias("n_invalid"),
                  F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"))

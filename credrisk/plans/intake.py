@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credrisk.operators.domains import FORM_CHOICES, FORM_RANGES, domain_violations as flag_violations
+from credrisk.operators.ordered import exact_quantiles
 from credrisk.session import work_path
 from credrisk.plans.reference_sql import is_nan_sql
 from credrisk.schema import APPLICATION_COLUMNS, FEATURE_COLUMNS, SCORE_REQUESTS_SCHEMA
@@ -90,6 +91,29 @@ def approx_cardinality(spark: SparkSession, base_dir: str, rsd: float = 0.01) ->
                                                     F.coalesce(F.col("exact"), F.lit(0)).cast("long").alias("exact"))
 
 
+def request_latency_by_caller(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery delay per caller: how late requests arrive and how often the client clock runs ahead.
+
+    The delay is received_at minus sent_at in seconds, over rows with a
+    sent_at.  Per caller: n_requests (all rows), n_timed (rows with sent_at),
+    n_ahead (sent_at after received_at: client clock ahead), n_late (more than
+    one hour late), and the exact median and 95th percentile of the delay.
+    """
+    df = read_table(spark, base_dir, "score_requests")
+    # Exact microsecond difference, then seconds.
+    delay_us = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))
+    delay = (delay_us / F.lit(1e6)).alias("delay")
+    counts = df.groupBy("caller").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count("sent_at").alias("n_timed"),
+        F.count_if(F.col("sent_at") > F.col("received_at")).alias("n_ahead"),
+        F.count_if(delay_us > F.lit(3_600_000_000)).alias("n_late"))
+    qs = exact_quantiles(df.select("caller", delay), "delay", [0.5, 0.95], ["caller"])
+    wide = qs.groupBy("caller").agg(F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("p50_delay_s"),
+                                    F.max(F.when(F.col("p") == 0.95, F.col("q"))).alias("p95_delay_s"))
+    return counts.join(wide, "caller", "left").select("caller", "n_requests", "n_timed", "n_ahead", "n_late",
+                                                      "p50_delay_s", "p95_delay_s")
+
+
 def domain_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applications with values outside the form's bounds and choice lists (no row removed)."""
     return flag_violations(read_applications(spark, base_dir))
@@ -226,3 +250,11 @@ SELECT answer_id,
                     THEN 'education' END,
                CASE WHEN good_work IS NULL OR good_work NOT IN ('Да', 'Нет') THEN 'good_work' END], lambda x: x IS NOT NULL) AS unknown
 FROM form_answers"""
+
+REQUEST_LATENCY_BY_CALLER_SQL = """
+WITH d AS (SELECT caller, sent_at, received_at, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay
+           FROM score_requests)
+SELECT caller, count(*) AS n_requests, count(sent_at) AS n_timed,
+       count(*) FILTER (WHERE sent_at > received_at) AS n_ahead, count(*) FILTER (WHERE delay > 3600) AS n_late,
+       quantile_cont(delay, 0.5) AS p50_delay_s, quantile_cont(delay, 0.95) AS p95_delay_s
+FROM d GROUP BY caller"""

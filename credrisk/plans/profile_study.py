@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credrisk.operators import profiling
-from credrisk.operators.cleaning import JOINED_COLUMNS, join_labels, modelling_table as build_modelling_table
+from credrisk.operators.cleaning import MODELLING_COLUMNS, JOINED_COLUMNS, join_labels
+from credrisk.operators.cleaning import modelling_table as build_modelling_table
 from credrisk.plans.reference_sql import JOINED_CLEAN_SQL, JOINED_SQL, MODELLING_TABLE_SQL
-from credrisk.schema import CORRELATION_COLUMNS, FEATURES, JOINED_NUMERIC, LABEL, STRING_FEATURES, UNUSED_COLUMNS
+from credrisk.schema import (APPLICATION_COLUMNS, CORRELATION_COLUMNS, FEATURES, JOINED_NUMERIC, LABEL, STRING_FEATURES,
+                             UNUSED_COLUMNS, spark_type_name)
 from credrisk.session import work_path
 from credrisk.sources.tables import read_applications, read_labels
 
@@ -76,20 +78,14 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first five training rows in a stable order."""
-    return profiling.preview(modelling_table(spark, base_dir).select(*build_columns()))
-
-
-def build_columns() -> list[str]:
-    from credrisk.operators.cleaning import MODELLING_COLUMNS
-
-    return MODELLING_COLUMNS
+    return profiling.preview(modelling_table(spark, base_dir).select(*MODELLING_COLUMNS))
 
 
 def table_shape_by_step(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and columns after each cleaning step."""
     apps, labels = read_applications(spark, base_dir), read_labels(spark, base_dir)
     joined = join_labels(apps, labels)
-    model_cols = len(build_columns()) - 1
+    model_cols = len(MODELLING_COLUMNS) - 1
     a = apps.agg(F.lit("applications").alias("step"), F.count(F.lit(1)).alias("n_rows"),
                  F.lit(len(apps.columns)).alias("n_columns"))
     lab = labels.agg(F.lit("labels").alias("step"), F.count(F.lit(1)).alias("n_rows"),
@@ -227,8 +223,6 @@ UNION ALL SELECT 'dropped', count(*), 16 FROM ({JOINED_SQL})
 UNION ALL SELECT 'complete', count(*), 16 FROM ({MODELLING_TABLE_SQL})"""
 
 def _type_of(c: str) -> str:
-    from credrisk.schema import APPLICATION_COLUMNS, spark_type_name
-
     types = {n: spark_type_name(t) for n, t in APPLICATION_COLUMNS}
     types[LABEL] = "int"
     return types[c]

@@ -7,7 +7,6 @@ joins them on ``id`` and keeps complete labelled rows (NaN counts as null).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from credrisk.operators import metrics, segments
 from credrisk.operators.cleaning import analysis_rows, join_labels

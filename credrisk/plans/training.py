@@ -10,7 +10,6 @@ shared folder, which cuts their lineage and survives executor loss.
 
 from __future__ import annotations
 
-import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from credrisk.operators import metrics, models
 from credrisk.operators.cleaning import join_labels, modelling_table
 from credrisk.operators.features import EncoderState, FeatureEncoderModel, encoded_array, fit_encoder
-from credrisk.operators.pca import pca_projection as project
 from credrisk.operators.profiling import infer_roles
 from credrisk.operators.sampling import stratified_folds as assign_folds, stratified_split as assign_split
 from credrisk.operators.smote import smote
@@ -36,10 +34,10 @@ TEST_FRACTION = 0.2
 C_GRID = [10 ** (-4 + 6 * i / 19) for i in range(20)]
 
 
-def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The training table with the ``_rk`` row key."""
+def training_rows(spark: SparkSession, base_dir: str, missing: str = "drop") -> DataFrame:
+    """The training table with the ``_rk`` row key; ``missing="impute"`` keeps incomplete feature rows."""
     joined = join_labels(read_applications(spark, base_dir, row_key=True), read_labels(spark, base_dir, row_key=True))
-    return modelling_table(joined)
+    return modelling_table(joined, missing)
 
 
 def split_rows(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credrisk.schema import APPLICATION_COLUMNS
+from credrisk.sources.requests import computed_once
 
 # Cell texts read as missing values.
 NA_TOKENS = ["NA", "N/A", "NaN", "nan", "null", ""]
@@ -79,7 +80,7 @@ def parse_application_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_header_ok") == F.lit(False), F.lit("header_mismatch"))
               .when(F.col("_n") != len(APPLICATION_COLUMNS), F.concat(F.lit("field_count:"), F.col("_n").cast("string")))
               .when(failed != F.lit(""), F.concat(F.lit("bad_value:"), failed)))
-    return body.select("file_name", "line_no", *values, reason.alias("reason"))
+    return computed_once(body, ["file_name", "line_no"], [*values, reason.alias("reason")])
 
 
 def accepted_applications(parsed: DataFrame) -> DataFrame:
@@ -90,3 +91,31 @@ def accepted_applications(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Lines set aside: file_name, line_no, reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
+def read_csv_files(spark, path: str) -> DataFrame:
+    """Application CSV files read with Spark's CSV source, then typed by the same cell rules.
+
+    Every field is read as text (header row, comma separated), so that the NA
+    tokens, quotes and integral-number rules above apply exactly; a line with
+    a wrong field count lands in ``_corrupt_record`` and is set aside.
+    Returns file_name, the 19 typed columns and ``reason`` (null when accepted).
+    """
+    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in APPLICATION_COLUMNS]
+                               + [T.StructField("_corrupt_record", T.StringType(), True)])
+    raw = (spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt_record").option("quote", "\u0000")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("encoding", "UTF-8").csv(path))
+    raw = raw.select(F.col("_metadata.file_path").alias("file_name"), *[F.col(n) for n, _ in APPLICATION_COLUMNS],
+                     "_corrupt_record")
+    values, bad = [], []
+    for name, dt in APPLICATION_COLUMNS:
+        s = cell_text(F.regexp_replace(F.col(name), "\r$", ""))
+        v = typed_value(s, dt)
+        values.append(v.cast(dt).alias(name))
+        bad.append(F.when(s.isNotNull() & v.isNull(), F.lit(name)))
+    failed = F.concat_ws(",", *bad)
+    reason = (F.when(F.col("_corrupt_record").isNotNull(), F.lit("field_count"))
+              .when(failed != F.lit(""), F.concat(F.lit("bad_value:"), failed)))
+    return computed_once(raw, ["file_name"], [*values, reason.alias("reason")])

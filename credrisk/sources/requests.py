@@ -80,7 +80,18 @@ def parse_request_bodies(requests: DataFrame, body_col: str = "body", keep: list
     parsed = parsed.select(*keep, "_obj", *values)
     field_errors = sorted_names({n: F.col(n).isNull() for n in names})
     errors = F.when(F.col("_obj"), field_errors).otherwise(F.array(F.lit("body")))
-    return parsed.select(*keep, *names, errors.alias("errors"))
+    return computed_once(parsed, keep, [*[F.col(n) for n in names], errors.alias("errors")])
+
+
+def computed_once(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
+    """Project ``outputs`` through a one-row ``inline`` so they are computed once per row.
+
+    A later filter on an output (``size(errors) > 0``, say) is otherwise
+    pushed below the projection with the whole parsing expression substituted
+    in, and the body is parsed again for every reference.  Catalyst does not
+    push a predicate on generated columns below the Generate node.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*outputs))))
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from credrisk.operators.features import encoded_array, fit_encoder
 from credrisk.operators.sampling import stratified_folds, stratified_split, holdout_quotas

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from credrisk.plans import intake as i
 from tests.oracle import assert_matches
@@ -11,6 +10,7 @@ CASES = [
     (i.first_delivery_requests, i.FIRST_DELIVERY_REQUESTS_SQL),
     (i.domain_violations, i.DOMAIN_VIOLATIONS_SQL),
     (i.map_form_codes, i.MAP_FORM_CODES_SQL),
+    (i.request_latency_by_caller, i.REQUEST_LATENCY_BY_CALLER_SQL),
 ]
 
 
@@ -106,3 +106,19 @@ def test_csv_cells_on_made_up_lines(spark):
     assert ok[4]["education_cd"] is None and ok[4]["Air_flg"] is None and str(ok[4]["application_dt"]) == "2023-01-02"
     bad = {r["line_no"]: r["reason"] for r in rejected_lines(parsed).collect()}
     assert bad == {3: "bad_value:age", 4: "field_count:20"}
+
+
+def test_csv_files_follow_the_line_rules(spark, tmp_path):
+    from credrisk.sources.csv_lines import EXPECTED_HEADER, read_csv_files
+
+    # Made-up uploaded file for the test.
+    text = "\n".join([EXPECTED_HEADER,
+                      '1,2023-01-02,train,"SCH",F, 30.0,Y,N,0,N,-1.5,1,50,1,2,28500.00,1,2,N',
+                      "2,02.01.2023,train,NA,F,30.5,Y,N,0,N,-1.5,1,50,1,2,1000,1,2,N",
+                      "3,2023-01-02,train,GRD,F,N/A,Y,N,0,N,NaN,1,50,1,2,1000,1,2,N,junk"]) + "\n"
+    (tmp_path / "upload.csv").write_text(text, encoding="utf-8")
+    rows = {r["id"]: r for r in read_csv_files(spark, str(tmp_path)).collect()}
+    assert rows[1]["reason"] is None and rows[1]["education_cd"] == "SCH" and rows[1]["age"] == 30
+    assert rows[2]["reason"] == "bad_value:age"
+    bad = [r for r in rows.values() if r["reason"] == "field_count"]
+    assert len(bad) == 1

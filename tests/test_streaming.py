@@ -32,3 +32,11 @@ def test_form_stream_equals_batch(spark, sf0001):
     batch = scoring.score_form_answers(spark, sf0001)
     stream = jobs.score_form_answers_stream(spark, sf0001)
     assert sorted(batch.collect()) == sorted(stream.select(*batch.columns).collect())
+
+
+def test_first_delivery_stream_keeps_each_request_once(spark, sf0001):
+    stream = jobs.first_delivery_stream(spark, sf0001)
+    batch = intake.first_delivery_requests(spark, sf0001)
+    assert stream.count() == batch.count()
+    assert sorted(r[0] for r in stream.select("request_id").collect()) == sorted(
+        r[0] for r in batch.select("request_id").collect())
