@@ -161,7 +161,8 @@ def smote(df: DataFrame, label: str = "default_flg", features: str = "features",
     key = "_rk" if "_rk" in base.columns else None
     base = base.withColumn("_h", seeded_hash(seed, "smote", *([key] if key else ["id", features])))
     ranked = rank_rows(base, [], "_h", ["id", features]).select(F.col("_rank").alias("_idx"), "id", features)
-    ranked = ranked.persist()
+    # Reused by the neighbour search and both draw joins; a reliable checkpoint cuts the lineage.
+    ranked = ranked.checkpoint()
     nbs = nearest_neighbours(ranked, k)
     spark = df.sparkSession
     parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(draws / 50_000)))

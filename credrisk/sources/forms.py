@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from credrisk.functions.columns import seeded_int, seeded_uniform, sorted_names
 from credrisk.schema import BUREAU_FIELDS, FEATURES
+from credrisk.sources.requests import computed_once
 
 # Education display labels of the form and their model codes.
 EDUCATION_CODES = {
@@ -105,4 +106,4 @@ def answers_to_requests(answers: DataFrame, seed: int, key: str = "answer_id") -
     ok = F.lit(True)
     for c in FEATURES:
         ok = ok & F.col(c).isNotNull()
-    return out.select(key, "generated", ok.alias("ok"), *FEATURES)
+    return computed_once(out, [key, "generated"], [ok.alias("ok"), *[F.col(c) for c in FEATURES]])
