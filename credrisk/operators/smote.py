@@ -40,31 +40,41 @@ _CAND_SCHEMA = "q long, nb array<long>, nb_id array<long>, dist array<double>, r
 
 def _knn_block(queries: np.ndarray, q_idx: np.ndarray, points: np.ndarray, p_idx: np.ndarray, p_id: np.ndarray,
                k: int, exclude_self: bool):
-    """For each query, its k nearest points ordered by (distance, id, index), from exact distances."""
+    """For each query, its k nearest points ordered by (exact distance, id, index).
+
+    Squared distances are first taken in the fast form |q|^2 + |p|^2 - 2 q.p
+    (a matrix product).  Every point within the k-th fast distance plus a
+    margin far above that form's rounding error is then measured exactly, so
+    the shortlist always holds the true k nearest, ties included.
+    """
     out_nb, out_id, out_d = [], [], []
     if len(points) == 0:
         return [[] for _ in q_idx], [[] for _ in q_idx], [[] for _ in q_idx]
-    chunk = max(1, 20_000_000 // max(1, len(points) * max(1, points.shape[1])))
+    p_sq = np.einsum("ij,ij->i", points, points)
+    p_max = float(p_sq.max())
+    chunk = max(1, 8_000_000 // len(points))
     for start in range(0, len(queries), chunk):
         qs = queries[start:start + chunk]
         qi = q_idx[start:start + chunk]
-        diff = qs[:, None, :] - points[None, :, :]
-        dist = np.sqrt(np.sum(diff * diff, axis=2))
+        q_sq = np.einsum("ij,ij->i", qs, qs)
+        fast = q_sq[:, None] + p_sq[None, :] - 2.0 * (qs @ points.T)
         if exclude_self:
-            dist[qi[:, None] == p_idx[None, :]] = np.inf
+            fast[qi[:, None] == p_idx[None, :]] = np.inf
+        margin = 1e-9 * (q_sq + p_max) + 1e-12
         for r in range(len(qs)):
-            row = dist[r]
-            finite = int(np.isfinite(row).sum())
-            kk = min(k, finite)
+            row = fast[r]
+            kk = min(k, int(np.isfinite(row).sum()))
             if kk == 0:
                 out_nb.append([]), out_id.append([]), out_d.append([])
                 continue
             kth = np.partition(row, kk - 1)[kk - 1]
-            cand = np.where(row <= kth)[0]
-            order = np.lexsort((p_idx[cand], p_id[cand], row[cand]))[:kk]
+            cand = np.where(row <= kth + margin[r])[0]
+            diff = points[cand] - qs[r]
+            d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+            order = np.lexsort((p_idx[cand], p_id[cand], d))[:kk]
             out_nb.append(p_idx[cand][order].tolist())
             out_id.append(p_id[cand][order].tolist())
-            out_d.append(row[cand][order].tolist())
+            out_d.append(d[order].tolist())
     return out_nb, out_id, out_d
 
 
