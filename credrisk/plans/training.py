@@ -25,7 +25,7 @@ from credrisk.operators.profiling import infer_roles
 from credrisk.operators.sampling import stratified_folds as assign_folds, stratified_split as assign_split
 from credrisk.operators.smote import smote
 from credrisk.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SERVED_C
-from credrisk.session import work_path
+from credrisk.session import path_key, work_path
 from credrisk.sources.tables import read_applications, read_labels
 
 SEED = 42
@@ -91,8 +91,9 @@ def _quality_row(spark: SparkSession, fm: FittedModel, test: DataFrame, n_train:
     return spark.createDataFrame([(n_train, n_test, f1, auc)], "n_train bigint, n_test bigint, test_f1 double, test_auc double")
 
 
-def served_model_path(spark: SparkSession, name: str = "served") -> str:
-    return work_path(spark, "models", name)
+def served_model_path(spark: SparkSession, name: str = "served", base_dir: str | None = None) -> str:
+    """Where a model is saved by default: ``models/<name>[/<key of the input folder>]`` in the shared folder."""
+    return work_path(spark, "models", name, *([path_key(base_dir)] if base_dir else []))
 
 
 def train_served(spark: SparkSession, base_dir: str, seed: int = SEED) -> tuple[FittedModel, DataFrame]:
@@ -109,13 +110,16 @@ def train_served_model(spark: SparkSession, base_dir: str, model_dir: str | None
     the L2 logistic fit with C = 0.03359818286283781.
     """
     fm, rows = train_served(spark, base_dir, seed)
-    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark))
+    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "served", base_dir))
     return _quality_row(spark, fm, rows.where(F.col("split") == "test"), fm.n_train)
 
 
 def served_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> PipelineModel:
-    """The saved served model, trained and saved first when the directory holds none."""
-    path = model_dir or served_model_path(spark)
+    """The served model saved for ``base_dir``, trained and saved first when there is none.
+
+    Run :func:`train_served_model` to replace it after the training data change.
+    """
+    path = model_dir or served_model_path(spark, "served", base_dir)
     try:
         return models.load_model(path)
     except Exception:
@@ -128,7 +132,7 @@ def train_unbalanced_logistic(spark: SparkSession, base_dir: str, model_dir: str
     """The earlier model: same preprocessing, no oversampling, C = 1.0, up to 1,000 iterations; saved."""
     rows = split_rows(spark, base_dir, seed)
     fm = fit_pipeline(rows.where(F.col("split") == "train"), _served_factory(1.0, 1000), oversample=False, seed=seed)
-    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "unbalanced"))
+    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "unbalanced", base_dir))
     return _quality_row(spark, fm, rows.where(F.col("split") == "test"), fm.n_train)
 
 
@@ -192,7 +196,7 @@ def train_tuned_logistic(spark: SparkSession, base_dir: str, model_dir: str | No
     scores = cross_validated_f1(train, draw_grid(seed), 5, seed, numeric, categorical, max_iter=1000)
     best_c, cv_f1 = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[0]
     fm = fit_pipeline(train, _served_factory(best_c, 1000), True, seed, numeric, categorical)
-    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "tuned"))
+    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "tuned", base_dir))
     q = _quality_row(spark, fm, rows.where(F.col("split") == "test"), fm.n_train).first()
     return spark.createDataFrame([(best_c, cv_f1, q["n_train"], q["n_test"], q["test_f1"], q["test_auc"])],
                                  "best_c double, cv_f1 double, n_train bigint, n_test bigint, test_f1 double, test_auc double")

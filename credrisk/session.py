@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+def path_key(base_dir: str) -> str:
+    """A short stable key for an input folder, used to keep its models and checkpoints apart."""
+    return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def partition_count(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size bucketed steps."""
     try:

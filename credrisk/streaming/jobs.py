@@ -9,8 +9,6 @@ output; readers see the union of the batch folders.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from credrisk.plans.intake import DEFAULT_SEED
 from credrisk.plans.scoring import score_form_requests, score_parsed_requests
 from credrisk.plans.training import served_model
 from credrisk.schema import FEATURES, TABLE_SCHEMAS
-from credrisk.session import work_path
+from credrisk.session import path_key, work_path
 from credrisk.sources import forms, requests
 
 
@@ -36,10 +34,6 @@ def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def _run_id(base_dir: str) -> str:
-    return hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:12]
-
-
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
@@ -62,7 +56,7 @@ def score_requests_stream(spark: SparkSession, base_dir: str, model_dir: str | N
     Returns every decision written so far.
     """
     model: PipelineModel = served_model(spark, base_dir, model_dir)
-    target = out_dir or work_path(spark, "streams", "score_requests", _run_id(base_dir))
+    target = out_dir or work_path(spark, "streams", "score_requests", path_key(base_dir))
     keep = ["request_id", "received_at", "caller", "sent_at", "body"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +72,7 @@ def score_requests_stream(spark: SparkSession, base_dir: str, model_dir: str | N
 
 def request_validation_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate requests as they arrive: typed valid rows to one sink, invalid ones to quarantine."""
-    target = out_dir or work_path(spark, "streams", "request_validation", _run_id(base_dir))
+    target = out_dir or work_path(spark, "streams", "request_validation", path_key(base_dir))
     keep = ["request_id", "received_at", "caller", "body"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +95,7 @@ def request_volume_by_caller_hour(spark: SparkSession, base_dir: str, out_dir: s
     (``late_after`` behind the latest time seen); every batch writes the rows
     it changed, and the reader keeps each window's newest version.
     """
-    target = out_dir or work_path(spark, "streams", "request_volume", _run_id(base_dir))
+    target = out_dir or work_path(spark, "streams", "request_volume", path_key(base_dir))
     parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests"), "body",
                                            keep=["request_id", "received_at", "caller", "sent_at"])
     counts = hourly_volume(parsed.withWatermark("received_at", late_after))
@@ -120,7 +114,7 @@ def score_form_answers_stream(spark: SparkSession, base_dir: str, model_dir: str
                               out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score form submissions as they arrive, as the batch form scoring does."""
     model = served_model(spark, base_dir, model_dir)
-    target = out_dir or work_path(spark, "streams", "form_answers", _run_id(base_dir))
+    target = out_dir or work_path(spark, "streams", "form_answers", path_key(base_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         built = forms.answers_to_requests(batch, seed).persist()
@@ -139,7 +133,7 @@ def first_delivery_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     Redeliveries arrive within ``redelivery_window`` of the first delivery,
     which bounds the state kept per id.
     """
-    target = out_dir or work_path(spark, "streams", "first_delivery", _run_id(base_dir))
+    target = out_dir or work_path(spark, "streams", "first_delivery", path_key(base_dir))
     src = stream_source(spark, base_dir, "score_requests").where(F.col("request_id").isNotNull())
     firsts = src.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["request_id"])
 
