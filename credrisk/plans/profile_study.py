@@ -116,9 +116,9 @@ def infer_feature_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column string, data_type string, role string, position int")
 
 
-def data_profile(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def data_profile(spark: SparkSession, base_dir: str, joined: DataFrame | None = None) -> dict[str, DataFrame]:
     """Profile of the joined table with the cleaning-step shapes, duplicates and missing ranking."""
-    joined = joined_table(spark, base_dir)
+    joined = joined if joined is not None else joined_table(spark, base_dir)
     return {
         "profile": profiling.profile(joined),
         "shape_by_step": table_shape_by_step(spark, base_dir),
@@ -133,11 +133,13 @@ def data_profile_report(spark: SparkSession, base_dir: str, out_dir: str | None
     Every part of the profile is written as Parquet to ``out_dir``
     (default: ``reports/data_profile_report`` in the shared folder).
     """
-    parts = data_profile(spark, base_dir)
-    target = out_dir or work_path(spark, "reports", "data_profile_report")
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
-    return parts["profile"]
+    target = (out_dir or work_path(spark, "reports", "data_profile_report")).rstrip("/")
+    # The parts share one scan and join; keep the joined rows while the parts are written.
+    joined = joined_table(spark, base_dir).persist()
+    for name, df in data_profile(spark, base_dir, joined).items():
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    joined.unpersist()
+    return spark.read.parquet(f"{target}/profile")
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

@@ -94,9 +94,9 @@ def rule_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.classification_report(preds, "default_flg", "prediction")
 
 
-def segment_risk_study(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def segment_risk_study(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> dict[str, DataFrame]:
     """All parts of the study: summary, rate by segment, safest enquiries, rate by score bin."""
-    rows = analysis_table(spark, base_dir)
+    rows = rows if rows is not None else analysis_table(spark, base_dir)
     ev = segments.rule_evaluation(rows)
     summary = ev.select("n_rows", "base_default_rate", "n_pass", "pass_share", "pass_default_rate")
     return {
@@ -110,11 +110,13 @@ def segment_risk_study(spark: SparkSession, base_dir: str) -> dict[str, DataFram
 def segment_risk_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The study's one-row summary; every part is also written as Parquet to ``out_dir``
     (default: ``reports/segment_risk_report`` in the shared folder)."""
-    parts = segment_risk_study(spark, base_dir)
-    target = out_dir or work_path(spark, "reports", "segment_risk_report")
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
-    return parts["summary"]
+    target = (out_dir or work_path(spark, "reports", "segment_risk_report")).rstrip("/")
+    # The parts share one scan and join; keep the rows while the parts are written.
+    rows = analysis_table(spark, base_dir).persist()
+    for name, df in segment_risk_study(spark, base_dir, rows).items():
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    rows.unpersist()
+    return spark.read.parquet(f"{target}/summary")
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.
