@@ -25,7 +25,7 @@ from credrisk.plans.training import C_GRID, SEED, encode, split_rows
 from credrisk.schema import LABEL
 from credrisk.session import work_path
 
-# Search spaces of the four families, as in the original experiment.
+# Search spaces of the four families: parameter name -> candidate values.
 GRIDS = {
     "logistic": {"C": C_GRID},
     "boosted_deep": {"max_depth": [7, 9, 10], "learning_rate": [0.02, 0.05, 0.1], "n_estimators": [200, 300, 400]},
