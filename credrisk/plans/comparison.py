@@ -23,7 +23,7 @@ from credrisk.operators.sampling import stratified_folds
 from credrisk.operators.smote import smote
 from credrisk.plans.training import C_GRID, SEED, encode, split_rows
 from credrisk.schema import LABEL
-from credrisk.session import work_path
+from credrisk.session import new_output_dir
 
 # Search spaces of the four families: parameter name -> candidate values.
 GRIDS = {
@@ -133,12 +133,12 @@ def model_comparison_experiment(spark: SparkSession, base_dir: str, out_dir: str
     """Leaderboard of the four tuned families by hold-out class-1 F1.
 
     Class shares and the winner's importances are written next to it under
-    ``out_dir`` (default: ``reports/model_comparison`` in the shared folder).
+    ``out_dir`` (default: a new folder below ``reports/model_comparison`` in the shared folder).
     """
     parts = run_experiment(spark, base_dir, seed)
-    target = out_dir or work_path(spark, "reports", "model_comparison")
+    target = out_dir or new_output_dir(spark, "reports", "model_comparison")
     for name in ("leaderboard", "importances", "class_shares"):
-        parts[name].write.mode("overwrite").parquet(f"{target}/{name}")
+        parts[name].write.parquet(f"{target}/{name}")
     return spark.read.parquet(f"{target}/leaderboard")
 
 

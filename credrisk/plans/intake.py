@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from credrisk.operators.domains import FORM_CHOICES, FORM_RANGES, domain_violations as flag_violations
 from credrisk.operators.ordered import exact_quantiles
-from credrisk.session import work_path
+from credrisk.session import new_output_dir
 from credrisk.plans.reference_sql import is_nan_sql
 from credrisk.schema import APPLICATION_COLUMNS, FEATURE_COLUMNS, SCORE_REQUESTS_SCHEMA
 from credrisk.sources import csv_lines, forms, requests
@@ -20,11 +20,10 @@ def read_application_csv(spark: SparkSession, base_dir: str, reject_dir: str | N
     """Typed applications from uploaded CSV lines.
 
     Lines set aside are written with file_name, line_no and a reason to
-    ``reject_dir`` (default: ``rejects/application_lines`` in the shared folder).
+    ``reject_dir`` (default: a new folder below ``rejects/application_lines`` in the shared folder).
     """
     parsed = csv_lines.parse_application_lines(read_table(spark, base_dir, "application_lines"))
-    csv_lines.rejected_lines(parsed).write.mode("overwrite").parquet(
-        reject_dir or work_path(spark, "rejects", "application_lines"))
+    csv_lines.rejected_lines(parsed).write.parquet(reject_dir or new_output_dir(spark, "rejects", "application_lines"))
     return csv_lines.accepted_applications(parsed)
 
 
@@ -38,11 +37,11 @@ def parse_score_requests(spark: SparkSession, base_dir: str, reject_dir: str | N
     """The 15 typed fields of every request and the names of fields that make it invalid.
 
     Invalid requests are written with their errors to ``reject_dir``
-    (default: ``rejects/score_requests`` in the shared folder).
+    (default: a new folder below ``rejects/score_requests`` in the shared folder).
     """
     parsed = parsed_requests(spark, base_dir)
     (requests.invalid_requests(parsed).select("request_id", "received_at", "caller", "body", "errors")
-     .write.mode("overwrite").parquet(reject_dir or work_path(spark, "rejects", "score_requests")))
+     .write.parquet(reject_dir or new_output_dir(spark, "rejects", "score_requests")))
     return parsed.select("request_id", "received_at", *[n for n, _ in FEATURE_COLUMNS], "errors")
 
 

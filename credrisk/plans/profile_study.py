@@ -11,7 +11,7 @@ from credrisk.operators.cleaning import modelling_table as build_modelling_table
 from credrisk.plans.reference_sql import JOINED_CLEAN_SQL, JOINED_SQL, MODELLING_TABLE_SQL
 from credrisk.schema import (APPLICATION_COLUMNS, CORRELATION_COLUMNS, FEATURES, JOINED_NUMERIC, LABEL, STRING_FEATURES,
                              UNUSED_COLUMNS, spark_type_name)
-from credrisk.session import work_path
+from credrisk.session import new_output_dir
 from credrisk.sources.tables import read_applications, read_labels
 
 
@@ -131,13 +131,13 @@ def data_profile_report(spark: SparkSession, base_dir: str, out_dir: str | None
     """Per joined column: type, null and non-null counts, distinct count, numeric summary.
 
     Every part of the profile is written as Parquet to ``out_dir``
-    (default: ``reports/data_profile_report`` in the shared folder).
+    (default: a new folder below ``reports/data_profile_report`` in the shared folder).
     """
-    target = (out_dir or work_path(spark, "reports", "data_profile_report")).rstrip("/")
+    target = (out_dir or new_output_dir(spark, "reports", "data_profile_report")).rstrip("/")
     # The parts share one scan and join; keep the joined rows while the parts are written.
     joined = joined_table(spark, base_dir).persist()
     for name, df in data_profile(spark, base_dir, joined).items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        df.write.parquet(f"{target}/{name}")
     joined.unpersist()
     return spark.read.parquet(f"{target}/profile")
 

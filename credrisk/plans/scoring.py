@@ -15,7 +15,7 @@ from credrisk.operators import models
 from credrisk.plans.intake import DEFAULT_SEED, parsed_requests
 from credrisk.plans.training import served_model
 from credrisk.schema import BUREAU_FIELDS
-from credrisk.session import work_path
+from credrisk.session import new_output_dir
 from credrisk.sources import forms, requests
 from credrisk.sources.tables import read_applications, read_table
 
@@ -39,16 +39,16 @@ def score_requests_batch(spark: SparkSession, base_dir: str, model_dir: str | No
 
     Bodies are parsed and validated; valid requests (redeliveries included)
     get a decision, written to ``out_dir``/decisions, and invalid ones go with
-    their errors to ``out_dir``/rejects (default: ``scoring/score_requests``
-    in the shared folder).  Returns the written decisions.
+    their errors to ``out_dir``/rejects (default: a new folder below
+    ``scoring/score_requests`` in the shared folder).  Returns the written decisions.
     """
     model = served_model(spark, base_dir, model_dir)
-    target = out_dir or work_path(spark, "scoring", "score_requests")
+    target = out_dir or new_output_dir(spark, "scoring", "score_requests")
     # Parse once for both outputs; lost blocks are recomputed from the scan.
     parsed = parsed_requests(spark, base_dir).persist()
     (requests.invalid_requests(parsed).select("request_id", "received_at", "caller", "body", "errors")
-     .write.mode("overwrite").parquet(f"{target}/rejects"))
-    score_parsed_requests(model, parsed).write.mode("overwrite").parquet(f"{target}/decisions")
+     .write.parquet(f"{target}/rejects"))
+    score_parsed_requests(model, parsed).write.parquet(f"{target}/decisions")
     parsed.unpersist()
     return spark.read.parquet(f"{target}/decisions")
 
@@ -65,13 +65,13 @@ def score_application_table(spark: SparkSession, base_dir: str, model_dir: str |
                             out_dir: str | None = None) -> DataFrame:
     """Rescore every application with the served model; missing fields take the model's fill values.
 
-    Decisions are written to ``out_dir`` (default: ``scoring/applications``
-    in the shared folder) and returned from there.
+    Decisions are written to ``out_dir`` (default: a new folder below
+    ``scoring/applications`` in the shared folder) and returned from there.
     """
     model = served_model(spark, base_dir, model_dir)
-    target = out_dir or work_path(spark, "scoring", "applications")
+    target = out_dir or new_output_dir(spark, "scoring", "applications")
     scored = decide(model, read_applications(spark, base_dir)).select("id", "probability", "approved")
-    scored.write.mode("overwrite").parquet(target)
+    scored.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -90,13 +90,13 @@ def score_form_answers(spark: SparkSession, base_dir: str, model_dir: str | None
     """Score form answers end to end and record each decision with the bureau attributes used.
 
     Answers with unmapped labels or missing fields are set aside in
-    ``out_dir``/set_aside; decisions go to ``out_dir``/decisions (default:
-    ``scoring/form_answers`` in the shared folder).
+    ``out_dir``/set_aside; decisions go to ``out_dir``/decisions (default: a
+    new folder below ``scoring/form_answers`` in the shared folder).
     """
     model = served_model(spark, base_dir, model_dir)
-    target = out_dir or work_path(spark, "scoring", "form_answers")
+    target = out_dir or new_output_dir(spark, "scoring", "form_answers")
     built = forms.answers_to_requests(read_table(spark, base_dir, "form_answers"), seed)
-    built.where(~F.col("ok")).write.mode("overwrite").parquet(f"{target}/set_aside")
-    score_form_requests(model, built).write.mode("overwrite").parquet(f"{target}/decisions")
+    built.where(~F.col("ok")).write.parquet(f"{target}/set_aside")
+    score_form_requests(model, built).write.parquet(f"{target}/decisions")
     return spark.read.parquet(f"{target}/decisions")
 

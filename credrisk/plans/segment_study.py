@@ -12,7 +12,7 @@ from credrisk.operators import metrics, segments
 from credrisk.operators.cleaning import analysis_rows, join_labels
 from credrisk.plans.reference_sql import ANALYSIS_ROWS_SQL as _ROWS
 from credrisk.plans.reference_sql import RULE_SQL as _RULE
-from credrisk.session import work_path
+from credrisk.session import new_output_dir
 from credrisk.sources.tables import read_applications, read_labels
 
 
@@ -109,12 +109,12 @@ def segment_risk_study(spark: SparkSession, base_dir: str, rows: DataFrame | Non
 
 def segment_risk_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The study's one-row summary; every part is also written as Parquet to ``out_dir``
-    (default: ``reports/segment_risk_report`` in the shared folder)."""
-    target = (out_dir or work_path(spark, "reports", "segment_risk_report")).rstrip("/")
+    (default: a new folder below ``reports/segment_risk_report`` in the shared folder)."""
+    target = (out_dir or new_output_dir(spark, "reports", "segment_risk_report")).rstrip("/")
     # The parts share one scan and join; keep the rows while the parts are written.
     rows = analysis_table(spark, base_dir).persist()
     for name, df in segment_risk_study(spark, base_dir, rows).items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        df.write.parquet(f"{target}/{name}")
     rows.unpersist()
     return spark.read.parquet(f"{target}/summary")
 
@@ -193,3 +193,19 @@ WITH r AS (SELECT default_flg AS y, CASE WHEN {_RULE} THEN 0 ELSE 1 END AS p FRO
 c AS (SELECT count(*) FILTER (WHERE y = 1 AND p = 1) AS tp, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,
              count(*) FILTER (WHERE y = 1 AND p = 0) AS fn, count(*) FILTER (WHERE y = 0 AND p = 0) AS tn FROM r)
 SELECT tp, fp, fn, tn, coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1 FROM c"""
+
+RULE_CLASSIFICATION_REPORT_SQL = f"""
+WITH r AS (SELECT default_flg AS y, CASE WHEN {_RULE} THEN 0 ELSE 1 END AS p FROM ({_ROWS})),
+c AS (SELECT count(*) FILTER (WHERE y = 1 AND p = 1) AS tp, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,
+             count(*) FILTER (WHERE y = 1 AND p = 0) AS fn, count(*) FILTER (WHERE y = 0 AND p = 0) AS tn FROM r),
+m AS (SELECT *, tp + fp + fn + tn AS n, tp + fn AS s1, tn + fp AS s0,
+             coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+             coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0 FROM c),
+f AS (SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1_1, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f1_0,
+             coalesce((tp + tn) / nullif(n, 0), 0) AS acc FROM m)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f1_0 AS f1, s0 AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1_1, s1 FROM f
+UNION ALL SELECT 'accuracy', acc, acc, acc, n FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n FROM f
+UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0), coalesce((r0 * s0 + r1 * s1) / nullif(n, 0), 0),
+                 coalesce((f1_0 * s0 + f1_1 * s1) / nullif(n, 0), 0), n FROM f"""

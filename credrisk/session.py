@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+def new_output_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder below :func:`work_path` that no earlier run has used.
+
+    Batch jobs write their tables into a fresh folder per call instead of
+    replacing an earlier run's output, so DataFrames read from earlier runs
+    stay valid and nothing made by another run is removed.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return work_path(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def path_key(base_dir: str) -> str:
     """A short stable key for an input folder, used to keep its models and checkpoints apart."""
     return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

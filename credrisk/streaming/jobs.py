@@ -1,10 +1,11 @@
 """Structured Streaming versions of the request and form jobs.
 
-Each job reads its table as a file stream, applies the same row-wise
-functions as the batch job, and writes through ``foreachBatch`` into folders
-keyed by the micro-batch id.  A batch replayed after a failure overwrites its
-own folder, so a restart from the checkpoint neither loses nor repeats
-output; readers see the union of the batch folders.
+Each job reads its table as a file stream and applies the same row-wise
+functions as the batch job.  Every input row is handled once per micro-batch
+and written, with a ``kind`` column saying which output it belongs to, to a
+Parquet file sink partitioned by that kind.  The file sink commits each batch
+in its own log, so a restart from the checkpoint neither loses nor repeats
+rows, and readers of the folder see committed batches only.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 
 from credrisk.operators.requests_volume import hourly_volume
 from credrisk.plans.intake import DEFAULT_SEED
-from credrisk.plans.scoring import score_form_requests, score_parsed_requests
+from credrisk.plans.scoring import bureau_struct, decide
 from credrisk.plans.training import served_model
-from credrisk.schema import FEATURES, TABLE_SCHEMAS
+from credrisk.schema import BUREAU_FIELDS, FEATURES, TABLE_SCHEMAS
 from credrisk.session import path_key, work_path
 from credrisk.sources import forms, requests
 
 
+BUREAU_NAMES = {n for n, _ in BUREAU_FIELDS}
+
+
 def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The table ``name`` under ``base_dir`` as a Parquet file stream.
 
@@ -34,57 +38,54 @@ def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-
+def run_to_files(stream: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Append everything available now to the Parquet sink ``folder``/data, then stop."""
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{folder}/data").option("checkpointLocation", f"{folder}/checkpoint")
+              .trigger(availableNow=True))
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.start().awaitTermination()
 
-def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now through ``handler(batch_df, batch_id)``, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
 
-
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).drop("batch_id")
+def read_kind(spark: SparkSession, folder: str, kind: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(f"{folder}/data").where(F.col("kind") == kind).select(*columns)
 
 
 def score_requests_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
-    """Score requests as they arrive; decisions and rejects go to append-only batch folders.
+    """Score requests as they arrive; decisions and rejects go to one append-only sink.
 
-    Returns every decision written so far.
+    Returns every decision committed so far; rejects are the rows of kind 'reject'.
     """
     model: PipelineModel = served_model(spark, base_dir, model_dir)
     target = out_dir or work_path(spark, "streams", "score_requests", path_key(base_dir))
-    keep = ["request_id", "received_at", "caller", "sent_at", "body"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = requests.parse_request_bodies(batch, "body", keep=keep).persist()
-        _write_batch(requests.invalid_requests(parsed).select("request_id", "received_at", "caller", "body", "errors"),
-                     f"{target}/rejects", batch_id)
-        _write_batch(score_parsed_requests(model, parsed), f"{target}/decisions", batch_id)
-        parsed.unpersist()
-
-    run_available(stream_source(spark, base_dir, "score_requests"), handle, f"{target}/checkpoint")
-    return read_batches(spark, f"{target}/decisions")
+    parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests"), "body",
+                                           keep=["request_id", "received_at", "caller", "body"])
+    valid = F.size("errors") == 0
+    scored = decide(model, parsed).select(
+        F.when(valid, F.lit("decision")).otherwise(F.lit("reject")).alias("kind"),
+        "request_id", "received_at", "caller",
+        F.when(valid, F.col("probability")).alias("probability"), F.when(valid, F.col("approved")).alias("approved"),
+        F.when(~valid, F.col("body")).alias("body"), "errors")
+    run_to_files(scored, target, "kind")
+    return read_kind(spark, target, "decision", ["request_id", "received_at", "caller", "probability", "approved"])
 
 
 def request_validation_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate requests as they arrive: typed valid rows to one sink, invalid ones to quarantine."""
-    target = out_dir or work_path(spark, "streams", "request_validation", path_key(base_dir))
-    keep = ["request_id", "received_at", "caller", "body"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = requests.parse_request_bodies(batch, "body", keep=keep).persist()
-        _write_batch(requests.invalid_requests(parsed).select("request_id", "received_at", "caller", "body", "errors"),
-                     f"{target}/quarantine", batch_id)
-        _write_batch(requests.valid_requests(parsed).select("request_id", "received_at", *FEATURES, "errors"),
-                     f"{target}/valid", batch_id)
-        parsed.unpersist()
+    """Validate requests as they arrive: typed valid rows and a quarantine of invalid ones with reasons.
 
-    run_available(stream_source(spark, base_dir, "score_requests"), handle, f"{target}/checkpoint")
-    return read_batches(spark, f"{target}/valid")
+    Returns the valid rows; the quarantine is the rows of kind 'quarantine'.
+    """
+    target = out_dir or work_path(spark, "streams", "request_validation", path_key(base_dir))
+    parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests"), "body",
+                                           keep=["request_id", "received_at", "caller", "body"])
+    valid = F.size("errors") == 0
+    out = parsed.select(F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("kind"),
+                        "request_id", "received_at", *FEATURES, "errors",
+                        F.when(~valid, F.col("caller")).alias("caller"), F.when(~valid, F.col("body")).alias("body"))
+    run_to_files(out, target, "kind")
+    return read_kind(spark, target, "valid", ["request_id", "received_at", *FEATURES, "errors"])
 
 
 def request_volume_by_caller_hour(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -92,8 +93,10 @@ def request_volume_by_caller_hour(spark: SparkSession, base_dir: str, out_dir: s
     """Hourly request, invalid and late counts per caller, kept up to date as requests arrive.
 
     A windowed aggregate in update mode with a watermark on ``received_at``
-    (``late_after`` behind the latest time seen); every batch writes the rows
-    it changed, and the reader keeps each window's newest version.
+    (``late_after`` behind the latest time seen).  Every batch appends the
+    rows it changed, tagged with its batch id; the reader keeps each window's
+    newest version.  A replayed batch appends the same rows again, which the
+    reader's choice absorbs.
     """
     target = out_dir or work_path(spark, "streams", "request_volume", path_key(base_dir))
     parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests"), "body",
@@ -101,29 +104,31 @@ def request_volume_by_caller_hour(spark: SparkSession, base_dir: str, out_dir: s
     counts = hourly_volume(parsed.withWatermark("received_at", late_after))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{target}/updates", batch_id)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{target}/updates")
 
-    run_available(counts, handle, f"{target}/checkpoint", output_mode="update")
+    (counts.writeStream.foreachBatch(handle).outputMode("update")
+     .option("checkpointLocation", f"{target}/checkpoint").trigger(availableNow=True).start().awaitTermination())
     updates = spark.read.parquet(f"{target}/updates")
-    latest = updates.groupBy("window_start", "caller").agg(F.max_by(F.struct("n_requests", "n_invalid", "n_late"),
-                                                                    F.col("batch_id")).alias("r"))
+    latest = updates.groupBy("window_start", "caller").agg(
+        F.max_by(F.struct("n_requests", "n_invalid", "n_late"), F.col("batch_id")).alias("r"))
     return latest.select("window_start", "caller", "r.n_requests", "r.n_invalid", "r.n_late")
 
 
 def score_form_answers_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None,
                               out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Score form submissions as they arrive, as the batch form scoring does."""
+    """Score form submissions as they arrive, as the batch form scoring does.
+
+    Answers with unmapped labels or missing fields are kept as kind 'set_aside'.
+    """
     model = served_model(spark, base_dir, model_dir)
     target = out_dir or work_path(spark, "streams", "form_answers", path_key(base_dir))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        built = forms.answers_to_requests(batch, seed).persist()
-        _write_batch(built.where(~F.col("ok")), f"{target}/set_aside", batch_id)
-        _write_batch(score_form_requests(model, built), f"{target}/decisions", batch_id)
-        built.unpersist()
-
-    run_available(stream_source(spark, base_dir, "form_answers"), handle, f"{target}/checkpoint")
-    return read_batches(spark, f"{target}/decisions")
+    built = forms.answers_to_requests(stream_source(spark, base_dir, "form_answers"), seed)
+    out = decide(model, built).select(
+        F.when(F.col("ok"), F.lit("decision")).otherwise(F.lit("set_aside")).alias("kind"),
+        "answer_id", F.when(F.col("ok"), F.col("approved")).alias("approved"), "generated", bureau_struct(),
+        *[F.col(c) for c in FEATURES if c not in BUREAU_NAMES])
+    run_to_files(out, target, "kind")
+    return read_kind(spark, target, "decision", ["answer_id", "approved", "generated", "bureau"])
 
 
 def first_delivery_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -136,9 +141,5 @@ def first_delivery_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     target = out_dir or work_path(spark, "streams", "first_delivery", path_key(base_dir))
     src = stream_source(spark, base_dir, "score_requests").where(F.col("request_id").isNotNull())
     firsts = src.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["request_id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{target}/firsts", batch_id)
-
-    run_available(firsts, handle, f"{target}/checkpoint")
-    return read_batches(spark, f"{target}/firsts")
+    run_to_files(firsts, target)
+    return spark.read.parquet(f"{target}/data")

@@ -59,3 +59,41 @@ def test_holdout_report_supports_match_split(spark, sf001):
     sizes = {str(r["default_flg"]): r["count"] for r in split}
     assert rep["0"]["support"] == sizes["0"] and rep["1"]["support"] == sizes["1"]
     assert rep["1"]["auc"] >= 0.68
+
+
+def test_unbalanced_model_quality(spark, sf001):
+    q = tr.train_unbalanced_logistic(spark, sf001).first()
+    assert q["test_auc"] >= 0.68
+
+
+def test_class_balance_after_oversampling(spark, sf001):
+    rows = {(r["stage"], r["default_flg"]): r for r in fs.class_balance_after_smote(spark, sf001).collect()}
+    majority = max(rows[("before", 0)]["n"], rows[("before", 1)]["n"])
+    assert rows[("after", 0)]["n"] == rows[("after", 1)]["n"] == majority
+    assert rows[("after", 1)]["share"] == 0.5
+
+
+def test_scoring_laws(spark, sf001):
+    from credrisk.plans import intake, scoring
+
+    decisions = scoring.score_requests_batch(spark, sf001)
+    valid = intake.parse_score_requests(spark, sf001).where(F.size("errors") == 0)
+    assert decisions.count() == valid.count()
+    assert decisions.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    assert decisions.where(F.col("approved") != (F.col("probability") <= 0.5)).count() == 0
+    by_caller = scoring.approval_rate_by_caller(spark, sf001)
+    assert by_caller.agg(F.sum("n_scored")).first()[0] == decisions.count()
+    book = scoring.score_application_table(spark, sf001)
+    assert book.count() == spark.read.parquet(f"{sf001}/application_info.parquet").count()
+
+
+def test_form_decisions_match_request_decisions(spark, sf0001):
+    from credrisk.plans import scoring
+    from credrisk.schema import FEATURES
+    from credrisk.sources import forms
+
+    model = tr.served_model(spark, sf0001)
+    built = forms.answers_to_requests(spark.read.parquet(f"{sf0001}/form_answers.parquet"), 42).where("ok")
+    direct = scoring.decide(model, built.select("answer_id", *FEATURES)).select("answer_id", "approved")
+    got = scoring.score_form_answers(spark, sf0001).select("answer_id", "approved")
+    assert sorted(got.collect()) == sorted(direct.collect())
