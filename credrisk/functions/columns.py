@@ -63,6 +63,27 @@ def sorted_names(flags: dict[str, Column]) -> Column:
     return F.when(joined == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(joined, "\u0001"))
 
 
+def bucketize(df: DataFrame, columns: dict[str, str], bounds: list[float]) -> DataFrame:
+    """Add integer bucket columns (output name -> input column): how many ``bounds`` are <= the value.
+
+    Spark ML's Bucketizer finds the bucket by binary search in the JVM, so
+    the cost per row grows with log(len(bounds)).  Equal values share a
+    bucket and buckets follow the value order.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    inner = sorted(set(float(b) for b in bounds))
+    if not inner:
+        return df.select("*", *[F.lit(0).alias(out) for out in columns])
+    splits = [float("-inf"), *inner, float("inf")]
+    ins = [f"_bin_{out}" for out in columns]
+    staged = df.select("*", *[F.col(src).cast("double").alias(tmp) for tmp, src in zip(ins, columns.values())])
+    tmp_out = [f"_bout_{out}" for out in columns]
+    done = Bucketizer(splitsArray=[splits] * len(ins), inputCols=ins, outputCols=tmp_out,
+                      handleInvalid="keep").transform(staged)
+    return done.select(*df.columns, *[F.col(t).cast("int").alias(out) for t, out in zip(tmp_out, columns)])
+
+
 def count_below(value: Column, bounds: list[Column]) -> Column:
     """How many of ``bounds`` are strictly below ``value`` (a bucket index), as plain comparisons."""
     total: Column = F.lit(0)

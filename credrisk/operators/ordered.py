@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credrisk.functions.columns import count_below
+from credrisk.functions.columns import bucketize, count_below
 from credrisk.session import partition_count
 
 
@@ -24,6 +24,10 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+# Most buckets per group when each group has its own bounds.
+GROUPED_BUCKETS_MAX = 64
+
+
 def _bucketed(df: DataFrame, order_col: str, groups: list[str], buckets: int) -> DataFrame:
     """Add ``_bucket``: the number of approximate quantile bounds below ``order_col`` in its group.
 
@@ -31,13 +35,16 @@ def _bucketed(df: DataFrame, order_col: str, groups: list[str], buckets: int) ->
     groups they arrive through a join on the group keys, which AQE broadcasts
     when the measured size allows.
     """
+    if groups:
+        # Per-group bounds are compared one by one, so their number is capped.
+        buckets = min(buckets, GROUPED_BUCKETS_MAX)
     probs = [i / buckets for i in range(1, buckets)]
     if not probs:
         return df.withColumn("_bucket", F.lit(0))
     sketch = F.percentile_approx(F.col(order_col), F.array(*[F.lit(p) for p in probs]), 10000).alias("_bounds")
     if not groups:
         bounds = df.agg(sketch).first()["_bounds"] or []
-        return df.withColumn("_bucket", count_below(F.col(order_col), [F.lit(float(x)) for x in bounds]))
+        return bucketize(df, {"_bucket": order_col}, bounds)
     keyed = df.join(df.groupBy(*groups).agg(sketch), groups, "left")
     bucket = count_below(F.col(order_col), [F.col("_bounds")[i] for i in range(len(probs))])
     return keyed.withColumn("_bucket", bucket).drop("_bounds")

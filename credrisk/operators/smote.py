@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credrisk.functions.columns import count_below, seeded_hash, seeded_int, seeded_uniform
+from credrisk.functions.columns import bucketize, seeded_hash, seeded_int, seeded_uniform
 from credrisk.operators.linalg import dot, principal_components
 from credrisk.operators.ordered import rank_rows
 
@@ -34,6 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEIGHBOURS = 5
 ROWS_PER_RANGE = 4000
+# Range bounds come to the driver; beyond this count ranges grow instead.
+RANGES_MAX = 100_000
 
 _CAND_SCHEMA = "q long, nb array<long>, nb_id array<long>, dist array<double>, radius double"
 
@@ -115,25 +117,22 @@ def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, rows_per_range: i
     m = points.count()
     mean, comps = principal_components(points, "features", 1)
     direction = comps[:, 0]
-    ranges = max(1, math.ceil(m / rows_per_range))
+    ranges = max(1, min(RANGES_MAX, math.ceil(m / rows_per_range)))
     proj = points.withColumn("_p", dot("features", direction, mean))
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         bounds = proj.agg(F.percentile_approx("_p", probs, 10000).alias("b")).first()["b"]
     else:
         bounds = []
-    def range_of(c):
-        return count_below(c, [F.lit(float(b)) for b in bounds])
-
-    proj = proj.withColumn("_range", range_of(F.col("_p")))
+    proj = bucketize(proj, {"_range": "_p"}, bounds)
     local = proj.groupBy("_range").applyInPandas(_local_knn(k), _CAND_SCHEMA)
     cands = local.select("q", "nb", "nb_id", "dist")
     if ranges > 1:
         reach = local.select("q", "radius").join(proj.select(F.col("_idx").alias("q"), "_p", "_range", "features", "id"), "q")
-        lo = F.when(F.col("radius") == float("inf"), F.lit(0)).otherwise(range_of(F.col("_p") - F.col("radius")))
-        hi = F.when(F.col("radius") == float("inf"), F.lit(ranges - 1)).otherwise(range_of(F.col("_p") + F.col("radius")))
+        reach = reach.withColumn("_p_lo", F.col("_p") - F.col("radius")).withColumn("_p_hi", F.col("_p") + F.col("radius"))
+        reach = bucketize(reach, {"_lo": "_p_lo", "_hi": "_p_hi"}, bounds)
         queries = (reach.select(F.col("q").alias("_idx"), "id", "features", "_range",
-                                F.explode(F.sequence(lo, hi)).alias("_target"))
+                                F.explode(F.sequence("_lo", "_hi")).alias("_target"))
                    .where(F.col("_target") != F.col("_range")).drop("_range"))
         cross = (queries.groupBy("_target")
                  .cogroup(proj.select("_idx", "id", "features", F.col("_range").alias("_target")).groupBy("_target"))
