@@ -11,7 +11,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credrisk.functions.columns import with_nan_as_null
 from credrisk.operators import models
+from credrisk.operators.segments import assign_bin, quantile_edges
 from credrisk.plans.intake import DEFAULT_SEED, parsed_requests
 from credrisk.plans.training import served_model
 from credrisk.schema import BUREAU_FIELDS
@@ -100,3 +102,30 @@ def score_form_answers(spark: SparkSession, base_dir: str, model_dir: str | None
     score_form_requests(model, built).write.parquet(f"{target}/decisions")
     return spark.read.parquet(f"{target}/decisions")
 
+
+
+def approval_rate_by_score_bin(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The served model's approvals across Score_bki quintiles of the application book.
+
+    Bins are the right-closed Score_bki quintiles of all applications with a
+    score (NaN counts as missing); per bin: bin, lower, upper, n, n_approved,
+    approval_rate and mean_probability.  Set beside the default rate per bin,
+    it shows how far the model follows the bureau score alone.
+    """
+    model = served_model(spark, base_dir, model_dir)
+    apps = with_nan_as_null(read_applications(spark, base_dir)).where(F.col("Score_bki").isNotNull())
+    edges = quantile_edges(apps, "Score_bki", 5)
+    bins = spark.createDataFrame([(i, edges[i - 1], edges[i]) for i in range(1, len(edges))],
+                                 "bin int, lower double, upper double")
+    if len(edges) < 2:
+        return bins.select("bin", "lower", "upper", F.lit(0).cast("long").alias("n"),
+                           F.lit(0).cast("long").alias("n_approved"), F.lit(None).cast("double").alias("approval_rate"),
+                           F.lit(None).cast("double").alias("mean_probability"))
+    scored = decide(model, apps).select(assign_bin("Score_bki", edges).alias("bin"), "probability", "approved")
+    agg = scored.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("approved")).alias("n_approved"),
+                                    F.avg("probability").alias("mean_probability"))
+    return (bins.join(agg, "bin", "left")
+            .select("bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+                    F.coalesce(F.col("n_approved"), F.lit(0)).cast("long").alias("n_approved"),
+                    F.try_divide(F.col("n_approved").cast("double"), F.col("n")).alias("approval_rate"),
+                    "mean_probability"))

@@ -97,3 +97,16 @@ def test_form_decisions_match_request_decisions(spark, sf0001):
     direct = scoring.decide(model, built.select("answer_id", *FEATURES)).select("answer_id", "approved")
     got = scoring.score_form_answers(spark, sf0001).select("answer_id", "approved")
     assert sorted(got.collect()) == sorted(direct.collect())
+
+
+def test_approval_by_score_bin_covers_the_book(spark, sf001):
+    from credrisk.plans import scoring
+
+    rows = scoring.approval_rate_by_score_bin(spark, sf001).orderBy("bin").collect()
+    apps = spark.read.parquet(f"{sf001}/application_info.parquet")
+    scored = apps.where(F.col("Score_bki").isNotNull() & ~F.isnan("Score_bki")).count()
+    assert sum(r["n"] for r in rows) == scored
+    assert all(0 <= r["approval_rate"] <= 1 for r in rows)
+    assert [r["bin"] for r in rows] == list(range(1, len(rows) + 1))
+    # Riskier scores are approved less often.
+    assert rows[0]["approval_rate"] > rows[-1]["approval_rate"]
