@@ -16,15 +16,21 @@ from credrisk.sources.tables import read_applications, read_table
 DEFAULT_SEED = 42
 
 
-def read_application_csv(spark: SparkSession, base_dir: str, reject_dir: str | None = None) -> DataFrame:
+def read_application_csv(spark: SparkSession, base_dir: str, reject_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
     """Typed applications from uploaded CSV lines.
 
     Lines set aside are written with file_name, line_no and a reason to
-    ``reject_dir`` (default: a new folder below ``rejects/application_lines`` in the shared folder).
+    ``reject_dir``, and accepted rows to ``out_dir`` (defaults: new folders
+    below ``rejects/application_lines`` and ``intake/application_lines`` in
+    the shared folder); the accepted rows are returned from there.
     """
-    parsed = csv_lines.parse_application_lines(read_table(spark, base_dir, "application_lines"))
+    parsed = csv_lines.parse_application_lines(read_table(spark, base_dir, "application_lines")).persist()
     csv_lines.rejected_lines(parsed).write.parquet(reject_dir or new_output_dir(spark, "rejects", "application_lines"))
-    return csv_lines.accepted_applications(parsed)
+    target = out_dir or new_output_dir(spark, "intake", "application_lines")
+    csv_lines.accepted_applications(parsed).write.parquet(target)
+    parsed.unpersist()
+    return spark.read.parquet(target)
 
 
 def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,16 +39,22 @@ def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
                                          keep=["request_id", "received_at", "caller", "sent_at", "body"])
 
 
-def parse_score_requests(spark: SparkSession, base_dir: str, reject_dir: str | None = None) -> DataFrame:
+def parse_score_requests(spark: SparkSession, base_dir: str, reject_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
     """The 15 typed fields of every request and the names of fields that make it invalid.
 
-    Invalid requests are written with their errors to ``reject_dir``
-    (default: a new folder below ``rejects/score_requests`` in the shared folder).
+    Bodies are parsed once: invalid requests are written with their errors to
+    ``reject_dir`` and every parsed row to ``out_dir`` (defaults: new folders
+    below ``rejects/score_requests`` and ``intake/score_requests`` in the
+    shared folder); the parsed rows are returned from there.
     """
-    parsed = parsed_requests(spark, base_dir)
+    parsed = parsed_requests(spark, base_dir).persist()
     (requests.invalid_requests(parsed).select("request_id", "received_at", "caller", "body", "errors")
      .write.parquet(reject_dir or new_output_dir(spark, "rejects", "score_requests")))
-    return parsed.select("request_id", "received_at", *[n for n, _ in FEATURE_COLUMNS], "errors")
+    target = out_dir or new_output_dir(spark, "intake", "score_requests")
+    parsed.select("request_id", "received_at", *[n for n, _ in FEATURE_COLUMNS], "errors").write.parquet(target)
+    parsed.unpersist()
+    return spark.read.parquet(target)
 
 
 def request_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
