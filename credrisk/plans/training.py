@@ -115,11 +115,16 @@ def train_served_model(spark: SparkSession, base_dir: str, model_dir: str | None
 
 
 def served_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> PipelineModel:
-    """The served model saved for ``base_dir``, trained and saved first when there is none.
+    """The served model to score with.
 
-    Run :func:`train_served_model` to replace it after the training data change.
+    A given ``model_dir`` is loaded as it is, and a missing one stops the job
+    with Spark's error.  Without one, the model saved for ``base_dir`` is
+    used, trained and saved first when there is none yet; run
+    :func:`train_served_model` to replace it after the training data change.
     """
-    path = model_dir or served_model_path(spark, "served", base_dir)
+    if model_dir:
+        return models.load_model(model_dir)
+    path = served_model_path(spark, "served", base_dir)
     try:
         return models.load_model(path)
     except Exception:

@@ -110,3 +110,10 @@ def test_approval_by_score_bin_covers_the_book(spark, sf001):
     assert [r["bin"] for r in rows] == list(range(1, len(rows) + 1))
     # Riskier scores are approved less often.
     assert rows[0]["approval_rate"] > rows[-1]["approval_rate"]
+
+
+def test_scoring_with_a_missing_model_stops(spark, sf0001):
+    from credrisk.plans import scoring
+
+    with pytest.raises(Exception):
+        scoring.score_requests_batch(spark, sf0001, model_dir=tr.served_model_path(spark, "missing-model"))
