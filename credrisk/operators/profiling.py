@@ -194,15 +194,38 @@ def infer_roles(schema: T.StructType, exclude: Sequence[str] = ()) -> list[tuple
 
 
 def profile(df: DataFrame) -> DataFrame:
-    """Per column: type, non-null and null counts, exact distinct count and numeric summary."""
+    """Per column: type, non-null and null counts, exact distinct count and numeric summary.
+
+    Counts and moments of every column come from one aggregate; quartiles
+    and distinct counts from the stacked (column, value) table.
+    """
     clean = with_nan_as_null(df)
     fields = clean.schema.fields
     numeric = [f.name for f in fields if is_numeric(f.dataType)]
-    info = column_info(df)
-    nulls = null_counts(df).select("column", "nulls")
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(fields):
+        aggs.append(F.count(F.col(f.name)).alias(f"_nn{i}"))
+        if f.name in numeric:
+            x = F.col(f.name).cast("double")
+            aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
+                     F.max(x).alias(f"_hi{i}")]
+    none = F.lit(None).cast("double")
+    items = []
+    for i, f in enumerate(fields):
+        num = f.name in numeric
+        items.append(F.struct(
+            F.lit(f.name).alias("column"), F.lit(spark_type_name(f.dataType)).alias("data_type"),
+            F.col(f"_nn{i}").alias("non_null"), (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
+            (F.col(f"_m{i}") if num else none).alias("mean"), (F.col(f"_s{i}") if num else none).alias("std"),
+            (F.col(f"_lo{i}") if num else none).alias("min"), (F.col(f"_hi{i}") if num else none).alias("max")))
+    base = _unpivot_one_row(clean.agg(*aggs), items)
+    qs = exact_quantiles(stacked(clean, numeric, as_double=True), "value", [0.25, 0.5, 0.75], ["column"])
+    wide = qs.groupBy("column").agg(
+        F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q25"),
+        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("q50"),
+        F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q75"))
     distinct = distinct_counts(clean, [f.name for f in fields]).withColumnRenamed("n_distinct", "distinct")
-    summary = describe_numeric(clean, numeric).drop("count")
-    return (info.join(nulls, "column").join(distinct, "column", "left").join(summary, "column", "left")
+    return (base.join(distinct, "column", "left").join(wide, "column", "left")
             .select("column", "data_type", "non_null", "nulls",
                     F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("distinct"),
                     "mean", "std", "min", "q25", "q50", "q75", "max"))
