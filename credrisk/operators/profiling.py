@@ -9,8 +9,11 @@ is pre-aggregated before any shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,26 +136,24 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair, from one aggregate of population moments.
+    """Pearson r for every ordered pair (a, b, r).
 
-    r is null when either column is constant; the diagonal is exactly 1 otherwise.
+    Spark ML builds the d x d matrix with a tree aggregate of per-task
+    Gramians, so only d x d numbers reach the driver.  r is null when either
+    column is constant; the diagonal is exactly 1 otherwise.
     """
-    aggs = [F.stddev_pop(F.col(c).cast("double")).alias(f"_sd{i}") for i, c in enumerate(columns)]
-    for i in range(len(columns)):
-        for j in range(i + 1, len(columns)):
-            aggs.append(F.covar_pop(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")).alias(f"_cv{i}_{j}"))
-    agg = df.agg(*aggs)
-    items = []
+    vec = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in columns])).alias("_v"))
+    spread = df.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(f"_sd{i}") for i, c in enumerate(columns)]).first()
+    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            sd_a, sd_b = F.col(f"_sd{i}"), F.col(f"_sd{j}")
-            if i == j:
-                r = F.when(sd_a > 0, F.lit(1.0))
-            else:
-                cv = F.col(f"_cv{min(i, j)}_{max(i, j)}")
-                r = F.when((sd_a > 0) & (sd_b > 0), F.try_divide(cv, sd_a * sd_b))
-            items.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.cast("double").alias("r")))
-    return _unpivot_one_row(agg, items)
+            varies = bool(spread[f"_sd{i}"]) and bool(spread[f"_sd{j}"])
+            r = None if not varies else (1.0 if i == j else float(matrix[i, j]))
+            if r is not None and math.isnan(r):
+                r = None
+            rows.append((a, b, r))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
 
 
 def label_correlation_ranking(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
