@@ -62,9 +62,10 @@ def safest_segments(rows: DataFrame, feature: str = "out_request_cnt", k: int =
     """The ``k`` values of ``feature`` with the lowest default rate (ties by value)."""
     agg = rows.groupBy(F.col(feature)).agg(F.count(F.lit(1)).alias("n"),
                                            F.avg(F.col(label).cast("double")).alias("default_rate"))
-    w = Window.orderBy(F.col("default_rate").asc(), F.col(feature).asc())
-    # One row per distinct value reaches the window, a small table.
-    return agg.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    order = [F.col("default_rate").asc(), F.col(feature).asc()]
+    # A top-k (TakeOrderedAndProject) first, so only k rows reach the ranking window.
+    top = agg.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def default_rate_crosstab(rows: DataFrame, a: str = "appl_rej_cnt", b: str = "region_rating",
