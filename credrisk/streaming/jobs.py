@@ -53,14 +53,15 @@ def read_kind(spark: SparkSession, folder: str, kind: str, columns: list[str]) -
 
 
 def score_requests_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Score requests as they arrive; decisions and rejects go to one append-only sink.
 
     Returns every decision committed so far; rejects are the rows of kind 'reject'.
+    ``max_files`` caps the new files read per micro-batch.
     """
     model: PipelineModel = served_model(spark, base_dir, model_dir)
     target = out_dir or work_path(spark, "streams", "score_requests", path_key(base_dir))
-    parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests"), "body",
+    parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests", max_files), "body",
                                            keep=["request_id", "received_at", "caller", "body"])
     valid = F.size("errors") == 0
     scored = decide(model, parsed).select(

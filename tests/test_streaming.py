@@ -40,3 +40,22 @@ def test_first_delivery_stream_keeps_each_request_once(spark, sf0001):
     assert stream.count() == batch.count()
     assert sorted(r[0] for r in stream.select("request_id").collect()) == sorted(
         r[0] for r in batch.select("request_id").collect())
+
+
+def test_request_stream_restart_after_new_files(spark, sf0001, tmp_path):
+    from credrisk.plans import training
+
+    training.served_model(spark, sf0001)
+    model_dir = training.served_model_path(spark, "served", sf0001)
+    source = spark.read.parquet(f"{sf0001}/score_requests.parquet")
+    parts = source.randomSplit([1.0, 1.0, 1.0], seed=3)
+    table = str(tmp_path / "in" / "score_requests.parquet")
+    out = str(tmp_path / "out")
+    parts[0].write.parquet(table)
+    parts[1].write.mode("append").parquet(table)
+    first = jobs.score_requests_stream(spark, str(tmp_path / "in"), model_dir, out, max_files=1).count()
+    parts[2].write.mode("append").parquet(table)
+    restarted = jobs.score_requests_stream(spark, str(tmp_path / "in"), model_dir, out, max_files=1)
+    batch = scoring.score_requests_batch(spark, str(tmp_path / "in"), model_dir, str(tmp_path / "batch"))
+    assert first < restarted.count()
+    assert sorted(restarted.collect()) == sorted(batch.select(*restarted.columns).collect())
