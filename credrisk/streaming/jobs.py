@@ -73,13 +73,14 @@ def score_requests_stream(spark: SparkSession, base_dir: str, model_dir: str | N
     return read_kind(spark, target, "decision", ["request_id", "received_at", "caller", "probability", "approved"])
 
 
-def request_validation_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def request_validation_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
     """Validate requests as they arrive: typed valid rows and a quarantine of invalid ones with reasons.
 
     Returns the valid rows; the quarantine is the rows of kind 'quarantine'.
     """
     target = out_dir or work_path(spark, "streams", "request_validation", path_key(base_dir))
-    parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests"), "body",
+    parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests", max_files), "body",
                                            keep=["request_id", "received_at", "caller", "body"])
     valid = F.size("errors") == 0
     out = parsed.select(F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("kind"),
@@ -90,7 +91,7 @@ def request_validation_stream(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def request_volume_by_caller_hour(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                  late_after: str = "2 hours") -> DataFrame:
+                                  late_after: str = "2 hours", max_files: int | None = None) -> DataFrame:
     """Hourly request, invalid and late counts per caller, kept up to date as requests arrive.
 
     A windowed aggregate in update mode with a watermark on ``received_at``
@@ -100,7 +101,7 @@ def request_volume_by_caller_hour(spark: SparkSession, base_dir: str, out_dir: s
     reader's choice absorbs.
     """
     target = out_dir or work_path(spark, "streams", "request_volume", path_key(base_dir))
-    parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests"), "body",
+    parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests", max_files), "body",
                                            keep=["request_id", "received_at", "caller", "sent_at"])
     counts = hourly_volume(parsed.withWatermark("received_at", late_after))
 
@@ -116,14 +117,15 @@ def request_volume_by_caller_hour(spark: SparkSession, base_dir: str, out_dir: s
 
 
 def score_form_answers_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None,
-                              out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+                              out_dir: str | None = None, seed: int = DEFAULT_SEED,
+                              max_files: int | None = None) -> DataFrame:
     """Score form submissions as they arrive, as the batch form scoring does.
 
     Answers with unmapped labels or missing fields are kept as kind 'set_aside'.
     """
     model = served_model(spark, base_dir, model_dir)
     target = out_dir or work_path(spark, "streams", "form_answers", path_key(base_dir))
-    built = forms.answers_to_requests(stream_source(spark, base_dir, "form_answers"), seed)
+    built = forms.answers_to_requests(stream_source(spark, base_dir, "form_answers", max_files), seed)
     out = decide(model, built).select(
         F.when(F.col("ok"), F.lit("decision")).otherwise(F.lit("set_aside")).alias("kind"),
         "answer_id", F.when(F.col("ok"), F.col("approved")).alias("approved"), "generated", bureau_struct(),
@@ -133,14 +135,14 @@ def score_form_answers_stream(spark: SparkSession, base_dir: str, model_dir: str
 
 
 def first_delivery_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          redelivery_window: str = "1 hour") -> DataFrame:
+                          redelivery_window: str = "1 hour", max_files: int | None = None) -> DataFrame:
     """Keep one delivery per request id as requests arrive; seen ids live in the checkpointed state.
 
     Redeliveries arrive within ``redelivery_window`` of the first delivery,
     which bounds the state kept per id.
     """
     target = out_dir or work_path(spark, "streams", "first_delivery", path_key(base_dir))
-    src = stream_source(spark, base_dir, "score_requests").where(F.col("request_id").isNotNull())
+    src = stream_source(spark, base_dir, "score_requests", max_files).where(F.col("request_id").isNotNull())
     firsts = src.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["request_id"])
     run_to_files(firsts, target)
     return spark.read.parquet(f"{target}/data")

@@ -59,3 +59,23 @@ def test_request_stream_restart_after_new_files(spark, sf0001, tmp_path):
     batch = scoring.score_requests_batch(spark, str(tmp_path / "in"), model_dir, str(tmp_path / "batch"))
     assert first < restarted.count()
     assert sorted(restarted.collect()) == sorted(batch.select(*restarted.columns).collect())
+
+
+def test_hourly_volume_restart_counts_each_row_once(spark, sf0001, tmp_path):
+    from credrisk.operators.requests_volume import hourly_volume
+
+    source = spark.read.parquet(f"{sf0001}/score_requests.parquet")
+    # Files arrive in time order, as requests do; each holds one third of the month.
+    lo, hi = source.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+    cut1, cut2 = lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3
+    t = F.unix_micros("received_at")
+    parts = [source.where(t <= cut1), source.where((t > cut1) & (t <= cut2)), source.where(t > cut2)]
+    table = str(tmp_path / "in" / "score_requests.parquet")
+    out = str(tmp_path / "out")
+    parts[0].write.parquet(table)
+    parts[1].write.mode("append").parquet(table)
+    jobs.request_volume_by_caller_hour(spark, str(tmp_path / "in"), out, max_files=1).count()
+    parts[2].write.mode("append").parquet(table)
+    got = jobs.request_volume_by_caller_hour(spark, str(tmp_path / "in"), out, max_files=1)
+    want = hourly_volume(intake.parsed_requests(spark, str(tmp_path / "in")))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
