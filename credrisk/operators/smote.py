@@ -108,13 +108,15 @@ def _cross_knn(k: int):
     return run
 
 
-def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, rows_per_range: int = ROWS_PER_RANGE,
+                       rows: int | None = None) -> DataFrame:
     """Exact k nearest other rows of every row: ``_idx``, ``nb`` (indices), ``nb_id``, ``dist``.
 
-    ``points`` has ``_idx`` (unique long), ``id`` and ``features`` (ARRAY<DOUBLE>).
-    Ties in distance are broken by id, then by index.
+    ``points`` has ``_idx`` (unique long), ``id`` and ``features`` (ARRAY<DOUBLE>);
+    ``rows`` is their number when the caller knows it.  Ties in distance are
+    broken by id, then by index.
     """
-    m = points.count()
+    m = rows if rows is not None else points.count()
     mean, comps = principal_components(points, "features", 1)
     direction = comps[:, 0]
     ranges = max(1, min(RANGES_MAX, math.ceil(m / rows_per_range)))
@@ -172,7 +174,7 @@ def smote(df: DataFrame, label: str = "default_flg", features: str = "features",
     ranked = rank_rows(base, [], "_h", ["id", features]).select(F.col("_rank").alias("_idx"), "id", features)
     # Reused by the neighbour search and both draw joins; a reliable checkpoint cuts the lineage.
     ranked = ranked.checkpoint()
-    nbs = nearest_neighbours(ranked, k)
+    nbs = nearest_neighbours(ranked, k, rows=m)
     spark = df.sparkSession
     parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(draws / 50_000)))
     d = spark.range(0, draws, numPartitions=parts).select(
