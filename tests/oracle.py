@@ -6,7 +6,8 @@ import os
 
 import duckdb
 
-TABLES = ["application_info", "default_flg", "application_lines", "score_requests", "form_answers"]
+TABLES = ["application_info", "default_flg", "application_lines", "score_requests", "form_answers", "request_outcomes",
+          "documents"]
 
 
 def duck(base_dir: str, sql: str):
