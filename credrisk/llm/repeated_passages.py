@@ -79,9 +79,12 @@ def _suffixes(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         offsets = at[some] - np.repeat(at[some][begins], sizes)
         data = b"" if repeats else windows[at[some]].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
         ends = np.concatenate([begins, [len(some)]]) * (0 if repeats else HASH_BYTES)
+        prefix = prefixes[chosen[some][begins]]
+        if repeats:  # settled already, so these rows need not meet under their prefix
+            prefix = mix(doc[some][begins].astype(np.uint64) + (start[some][begins].astype(np.uint64) << np.uint64(40)))
         contents = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(prefixes[chosen[some][begins]].view(np.int64)), pa.array(doc[some][begins]),
+            [pa.array(prefix.view(np.int64)), pa.array(doc[some][begins]),
              pa.array(start[some][begins].astype(np.int32)),
              pa.array(np.add.reduceat(1 << offsets, begins).astype(np.int32)), contents],
             ["prefix", "doc_id", "start", "windows", "contents"])

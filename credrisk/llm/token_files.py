@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from credrisk.llm.tables import read_documents, whole_text
+from credrisk.llm.tables import read_documents, stored, whole_text
 from credrisk.llm.words import pieces
 from credrisk.session import new_output_dir, partition_count
 
@@ -26,6 +26,13 @@ END_ID = 2
 REMEMBERED = 600_000
 
 
+def _plain_parts(word: str) -> int:
+    """Into how many parts the tokenizer cuts a word of letters, with or without a mark behind it; else 0."""
+    if word.isalpha():
+        return 1
+    return 2 if word[-1:] in tuple(".,;:!?") and word[:-1].isalpha() else 0
+
+
 class WordEncoder:
     """Encode texts with a tokenizer that drops white space, remembering the ids of each word.
 
@@ -38,6 +45,8 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.found: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -46,13 +55,25 @@ class WordEncoder:
         if len(self.found) + len(new) > REMEMBERED:
             self.found = {"": b""}
             new = list(set().union(*words).difference(self.found))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.found.update((word, np.asarray(e.ids, "<i4").tobytes()) for word, e in zip(part, encoded))
+        items = [(word, parts) for word in new if (parts := _plain_parts(word))]
+        for at in range(0, len(items), 1000):
+            self._remember(dict(items[at:at + 1000]))
+        for word in new:
+            if word not in self.found:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                self.found[word] = np.asarray(ids, "<i4").tobytes()
         found = self.found
         return [b"".join([found[word] for word in each]) for each in words]
 
+    def _remember(self, plain: dict[str, int]) -> None:
+        """Encode many words as one text, and tell them apart by the ids that end a word."""
+        ids = np.asarray(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<i4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        last = np.cumsum(list(plain.values()))
+        if len(ends) == last[-1]:
+            data, ends = ids.tobytes(), [0, *(ends[last - 1] * 4).tolist()]
+            self.found.update((word, data[a:b]) for word, a, b in zip(plain, ends[:-1], ends[1:]))
+
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -115,8 +136,8 @@ def document_positions(tokens: DataFrame) -> DataFrame:
                  pa.array(crc, pa.int64())], ["file", "doc_id", "n_tokens", "ids_crc32"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    rows = tokens.select("file", "doc_id", "ids").mapInArrow(
-        checksum, f"file string, doc_id {kind}, n_tokens long, ids_crc32 long")
+    rows = stored(tokens.select("file", "doc_id", "ids").mapInArrow(
+        checksum, f"file string, doc_id {kind}, n_tokens long, ids_crc32 long"), "token-counts")
     within = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_within", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
