@@ -23,7 +23,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Id that ends every document.
 END_ID = 2
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 
 
 def _plain_parts(word: str) -> int:
@@ -48,14 +48,16 @@ class WordEncoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.found: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
         new = list(set().union(*words).difference(self.found))
-        if len(self.found) + len(new) > REMEMBERED:
-            self.found = {"": b""}
+        if len(self.found) + len(new) > REMEMBERED:  # words still in use come back from the older half
+            self.older, self.found = self.found, {"": b""}
             new = list(set().union(*words).difference(self.found))
-        items = [(word, parts) for word in new if (parts := _plain_parts(word))]
+        self.found.update((word, self.older[word]) for word in new if word in self.older)
+        items = [(word, parts) for word in new if word not in self.found and (parts := _plain_parts(word))]
         for at in range(0, len(items), 1000):
             self._remember(dict(items[at:at + 1000]))
         for word in new:
