@@ -24,6 +24,8 @@ BUCKETS = 10_000
 #: Documents drawn, as a share of all.
 SHARE = 0.85
 SEED = 29
+#: Words from all texts that the target's counts start with.
+PRIOR = 100.0
 
 
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +57,13 @@ def count_grams(texts: DataFrame) -> np.ndarray:
 def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
     """doc_id and log_weight of every row of docs; target holds the doc_id of the texts to resemble.
 
-    Every bucket counts once more than seen. Without target texts all weights only reflect the smoothing.
-    A null or empty text weighs 0.
+    The target's model leans on the one of all texts as if it had PRIOR more words from them, so without
+    target texts all weights are 0. A null or empty text weighs 0.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    wanted, every = (count_grams(t) + 1 for t in (texts.join(target.select("doc_id"), "doc_id", "left_semi"), texts))
-    ratios = np.log(wanted / wanted.sum()) - np.log(every / every.sum())
+    wanted, every = (count_grams(t) for t in (texts.join(target.select("doc_id"), "doc_id", "left_semi"), texts))
+    share = (every + 1) / (every + 1).sum()
+    ratios = np.log((wanted + PRIOR * share) / (wanted.sum() + PRIOR)) - np.log(share)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -83,8 +83,8 @@ def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every character pair, secrets over ordinary strings, from labelled samples.
 
     samples needs sample and is_secret. Each task sends its pair counts, so at most two counts for each
-    pair of states reach the driver. Every pair counts half a time more, so that unseen ones and a class
-    without samples have a defined probability.
+    pair of states reach the driver. A pair's probability leans on how often its second character occurs at
+    all, and every character counts half a time more, so unseen pairs and a class without samples are defined.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,11 +98,13 @@ def train(samples: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(pair), pa.array(totals[kind, pair])],
                                          ["kind", "pair", "n"])
 
-    counts = np.full((2, STATES, STATES), 0.5)
+    counts = np.zeros((2, STATES, STATES))
     sums = samples.select("sample", "is_secret").mapInArrow(count, "kind long, pair long, n long")
     for kind, pair, n in sums.groupBy("kind", "pair").agg(F.sum("n")).collect():
         counts[kind, pair // STATES, pair % STATES] += n
-    ordinary, secret = np.log(counts / counts.sum(axis=2, keepdims=True))
+    characters = counts.sum(axis=1, keepdims=True) + 0.5
+    characters /= characters.sum(axis=2, keepdims=True)
+    ordinary, secret = np.log((counts + characters) / (counts.sum(axis=2, keepdims=True) + 1))
     return (secret - ordinary).reshape(-1)
 
 
