@@ -17,15 +17,19 @@ DEFAULT_SEED = 42
 
 
 def read_application_csv(spark: SparkSession, base_dir: str, reject_dir: str | None = None,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, header_dir: str | None = None) -> DataFrame:
     """Typed applications from uploaded CSV lines.
 
     Lines set aside are written with file_name, line_no and a reason to
     ``reject_dir``, and accepted rows to ``out_dir`` (defaults: new folders
     below ``rejects/application_lines`` and ``intake/application_lines`` in
-    the shared folder); the accepted rows are returned from there.
+    the shared folder); the accepted rows are returned from there.  Each file's
+    header is compared with the expected column names, and the result is
+    written to ``header_dir``.
     """
-    parsed = csv_lines.parse_application_lines(read_table(spark, base_dir, "application_lines")).persist()
+    lines = read_table(spark, base_dir, "application_lines")
+    csv_lines.header_report(lines).write.parquet(header_dir or new_output_dir(spark, "intake", "application_headers"))
+    parsed = csv_lines.parse_application_lines(lines).persist()
     csv_lines.rejected_lines(parsed).write.parquet(reject_dir or new_output_dir(spark, "rejects", "application_lines"))
     target = out_dir or new_output_dir(spark, "intake", "application_lines")
     csv_lines.accepted_applications(parsed).write.parquet(target)
@@ -60,7 +64,7 @@ def parse_score_requests(spark: SparkSession, base_dir: str, reject_dir: str | N
 def request_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected requests per caller and failing field, with the share of the caller's requests."""
     parsed = parsed_requests(spark, base_dir)
-    per_caller = parsed.groupBy("caller").agg(F.count(F.lit(1)).alias("_total"))
+    per_caller = read_table(spark, base_dir, "score_requests").groupBy("caller").agg(F.count(F.lit(1)).alias("_total"))
     errs = (parsed.select("caller", F.explode("errors").alias("error"))
             .groupBy("caller", "error").agg(F.count(F.lit(1)).alias("n_rows")))
     return (errs.join(per_caller, "caller")

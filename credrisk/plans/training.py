@@ -25,7 +25,7 @@ from credrisk.operators.profiling import infer_roles
 from credrisk.operators.sampling import stratified_folds as assign_folds, stratified_split as assign_split
 from credrisk.operators.smote import smote
 from credrisk.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SERVED_C
-from credrisk.session import path_key, work_path
+from credrisk.session import files_key, path_exists, path_key, work_path
 from credrisk.sources.tables import read_applications, read_labels
 
 SEED = 42
@@ -91,9 +91,17 @@ def _quality_row(spark: SparkSession, fm: FittedModel, test: DataFrame, n_train:
     return spark.createDataFrame([(n_train, n_test, f1, auc)], "n_train bigint, n_test bigint, test_f1 double, test_auc double")
 
 
-def served_model_path(spark: SparkSession, name: str = "served", base_dir: str | None = None) -> str:
-    """Where a model is saved by default: ``models/<name>[/<key of the input folder>]`` in the shared folder."""
-    return work_path(spark, "models", name, *([path_key(base_dir)] if base_dir else []))
+def served_model_path(spark: SparkSession, name: str = "served", base_dir: str | None = None, seed: int = SEED) -> str:
+    """Where a model is saved by default, below ``models/<name>`` in the shared folder.
+
+    The folder's name holds the seed of the split and a key of the training
+    files, so a model is never evaluated on rows it was trained on: another
+    seed or changed files lead to another folder.
+    """
+    if not base_dir:
+        return work_path(spark, "models", name)
+    files = [*read_applications(spark, base_dir).inputFiles(), *read_labels(spark, base_dir).inputFiles()]
+    return work_path(spark, "models", name, f"{path_key(base_dir)}-{files_key(spark, files)}-seed{seed}")
 
 
 def train_served(spark: SparkSession, base_dir: str, seed: int = SEED) -> tuple[FittedModel, DataFrame]:
@@ -110,26 +118,22 @@ def train_served_model(spark: SparkSession, base_dir: str, model_dir: str | None
     the L2 logistic fit with C = 0.03359818286283781.
     """
     fm, rows = train_served(spark, base_dir, seed)
-    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "served", base_dir))
+    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "served", base_dir, seed))
     return _quality_row(spark, fm, rows.where(F.col("split") == "test"), fm.n_train)
 
 
-def served_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> PipelineModel:
+def served_model(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED) -> PipelineModel:
     """The served model to score with.
 
-    A given ``model_dir`` is loaded as it is, and a missing one stops the job
-    with Spark's error.  Without one, the model saved for ``base_dir`` is
-    used, trained and saved first when there is none yet; run
-    :func:`train_served_model` to replace it after the training data change.
+    A given ``model_dir`` is loaded as it is, and a missing one stops the job.
+    Without one, the model saved for the files of ``base_dir`` and ``seed`` is
+    loaded.  Only when its folder is absent is it trained and saved first; a
+    damaged model or a storage error stops the job.
     """
-    if model_dir:
-        return models.load_model(model_dir)
-    path = served_model_path(spark, "served", base_dir)
-    try:
-        return models.load_model(path)
-    except Exception:
-        train_served_model(spark, base_dir, path)
-        return models.load_model(path)
+    path = model_dir or served_model_path(spark, "served", base_dir, seed)
+    if not model_dir and not path_exists(spark, path):
+        train_served_model(spark, base_dir, path, seed)
+    return models.load_model(path)
 
 
 def train_unbalanced_logistic(spark: SparkSession, base_dir: str, model_dir: str | None = None,

@@ -43,6 +43,22 @@ def path_key(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a storage error is raised, not taken for an absent file."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
+
+
+def files_key(spark: SparkSession, paths: list[str]) -> str:
+    """A short key of the files' names, sizes and times, which changes when their data do."""
+    parts = []
+    for path in sorted(paths):
+        file = spark._jvm.org.apache.hadoop.fs.Path(path)
+        status = file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file)
+        parts.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:12]
+
+
 def partition_count(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size bucketed steps."""
     try:

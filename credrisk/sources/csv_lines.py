@@ -2,8 +2,6 @@
 
 The text arrives as a table of (file_name, line_no, line) rows, so parsing is a
 projection over lines: every line is handled on its own and in parallel.
-Only the header check needs the file's first line, brought in by a join on
-file_name (a shuffle join that AQE can split when one file is huge).
 """
 
 from __future__ import annotations
@@ -57,19 +55,15 @@ def parse_application_lines(lines: DataFrame) -> DataFrame:
     """Typed application rows with ``reason`` (null for an accepted line).
 
     Header lines and blank lines yield nothing; every other line gives one
-    row.  A line is rejected when its file's header differs from the expected
-    column names, when it has other than 19 fields, or when a non-null cell
-    fails its type; the reason names the failing columns.
+    row.  A line is rejected when it has other than 19 fields, or when a
+    non-null cell fails its type; the reason names the failing columns.  The
+    header plays no part in that, see :func:`header_report`.
     """
     df = lines.select("file_name", "line_no", clean_line().alias("_l"))
-    headers = (df.where(F.col("line_no") == 1)
-               .select("file_name", (F.regexp_replace(F.col("_l"), " *, *", ",") == F.lit(EXPECTED_HEADER))
-                       .alias("_header_ok")))
     body = df.where((F.col("line_no") != 1) & (F.regexp_replace(F.col("_l"), " ", "") != ""))
-    body = (body.join(headers, "file_name", "left")
-            .select("file_name", "line_no", "_header_ok", F.split(F.col("_l"), ",", -1).alias("_f")))
+    body = body.select("file_name", "line_no", F.split(F.col("_l"), ",", -1).alias("_f"))
     texts = [cell_text(F.get(F.col("_f"), i)).alias(f"_s{i}") for i in range(len(APPLICATION_COLUMNS))]
-    body = body.select("file_name", "line_no", "_header_ok", F.size("_f").alias("_n"), *texts)
+    body = body.select("file_name", "line_no", F.size("_f").alias("_n"), *texts)
     values, bad = [], []
     for i, (name, dt) in enumerate(APPLICATION_COLUMNS):
         s = F.col(f"_s{i}")
@@ -77,12 +71,18 @@ def parse_application_lines(lines: DataFrame) -> DataFrame:
         values.append(v.cast(dt).alias(name))
         bad.append(F.when(s.isNotNull() & v.isNull(), F.lit(name)))
     failed = F.concat_ws(",", *bad)
-    reason = (F.when(F.col("_header_ok") == F.lit(False), F.lit("header_mismatch"))
-              .when(F.col("_n") != len(APPLICATION_COLUMNS), F.concat(F.lit("field_count:"), F.col("_n").cast("string")))
+    reason = (F.when(F.col("_n") != len(APPLICATION_COLUMNS), F.concat(F.lit("field_count:"), F.col("_n").cast("string")))
               .when(failed != F.lit(""), F.concat(F.lit("bad_value:"), failed)))
     return computed_once(body, ["file_name", "line_no"], [*values, reason.alias("reason")])
 
 
+def header_report(lines: DataFrame) -> DataFrame:
+    """Per file: file_name, header, and as_expected, whether it names the 19 columns in order."""
+    header = lines.where(F.col("line_no") == 1).select("file_name", clean_line().alias("header"))
+    names = F.regexp_replace(F.regexp_replace(F.trim("header"), '"', ""), " *, *", ",")
+    return header.withColumn("as_expected", names == F.lit(EXPECTED_HEADER))
+
+
 def accepted_applications(parsed: DataFrame) -> DataFrame:
     """Lines that parsed: file_name, line_no and the 19 typed application columns."""
     return parsed.where(F.col("reason").isNull()).drop("reason")

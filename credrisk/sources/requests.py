@@ -16,7 +16,9 @@ from credrisk.functions.columns import sorted_names
 from credrisk.schema import FEATURE_COLUMNS
 
 _INT_STRING = r"^\s*[+-]?[0-9]+\s*$"
+_WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?$"
 _NUMBER_STRING = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_END_MARK = "end of body"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -38,12 +40,12 @@ def typed_field(sub: Column, kind: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.StringType):
         return F.when(is_text, F.try_variant_get(sub, "$", "string"))
     if isinstance(dt, (T.IntegerType, T.LongType)):
-        dec = F.when(is_dec, F.try_variant_get(sub, "$", "decimal(38,10)"))
+        dec = F.when(is_dec, F.try_variant_get(sub, "$", "string"))
         flt = F.when(is_float, F.try_variant_get(sub, "$", "double"))
         txt = F.when(is_text, F.try_variant_get(sub, "$", "string"))
         whole = F.coalesce(
             F.when(is_int, F.try_variant_get(sub, "$", "bigint")),
-            F.when(dec == F.floor(dec), dec.try_cast("bigint")),
+            F.when(dec.rlike(_WHOLE_DECIMAL), F.substring_index(dec, ".", 1).try_cast("bigint")),
             F.when(flt == F.floor(flt), flt.try_cast("bigint")),
             F.when(txt.rlike(_INT_STRING), F.trim(txt).try_cast("bigint")))
         if isinstance(dt, T.IntegerType):
@@ -64,14 +66,17 @@ def parse_request_bodies(requests: DataFrame, body_col: str = "body", keep: list
     """
     keep = keep if keep is not None else [c for c in requests.columns if c != body_col]
     names = [n for n, _ in FEATURE_COLUMNS]
-    v = F.try_parse_json(F.col(body_col))
+    # The parser ignores text after a complete value.  So the body is parsed as the first of two array
+    # elements: only when it is one whole value does the mark come second, and nothing third.
+    v = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(f',"{_END_MARK}"]')))
     parsed = requests.select(*keep, F.col(body_col), v.alias("_v"))
-    # A body that parses and starts with '{' after white space is an object.
-    is_object = F.col("_v").isNotNull() & F.col(body_col).rlike(r"^\s*\{")
+    is_object = (F.col(body_col).rlike(r"^\s*\{") & (F.try_variant_get(F.col("_v"), "$[1]", "string") == F.lit(_END_MARK))
+                 & F.try_variant_get(F.col("_v"), "$[2]", "variant").isNull())
+    is_object = F.coalesce(is_object, F.lit(False))
     # One cast pulls the 15 fields out of the object; unknown fields are ignored.
     fields = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
     parsed = parsed.select(*keep, is_object.alias("_obj"),
-                           F.when(is_object, F.try_variant_get(F.col("_v"), "$", fields)).alias("_s"))
+                           F.when(is_object, F.try_variant_get(F.col("_v"), "$[0]", fields)).alias("_s"))
     parsed = parsed.select(*keep, "_obj", *[F.col("_s")[n].alias(f"_x{i}") for i, n in enumerate(names)])
     parsed = parsed.select(*keep, "_obj", *[F.col(f"_x{i}") for i in range(len(names))],
                            *[F.schema_of_variant(F.col(f"_x{i}")).alias(f"_k{i}") for i in range(len(names))])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credrisk.operators.requests_volume import hourly_volume
-from credrisk.plans.intake import DEFAULT_SEED
+from credrisk.plans.intake import DEFAULT_SEED, first_deliveries
 from credrisk.plans.scoring import bureau_struct, decide
 from credrisk.plans.training import served_model
 from credrisk.schema import BUREAU_FIELDS, FEATURES, TABLE_SCHEMAS
@@ -23,18 +23,19 @@ from credrisk.session import path_key, work_path
 from credrisk.sources import forms, requests
 
 
+#: New files read per micro-batch, so a backlog is worked off in steps.
+FILES_PER_BATCH = 500
+
 BUREAU_NAMES = {n for n, _ in BUREAU_FIELDS}
 
 
-def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The table ``name`` under ``base_dir`` as a Parquet file stream.
 
     The path is given as a glob matching exactly ``<name>.parquet``, which
     works both for a folder of arriving files and for a single file.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
@@ -53,11 +54,10 @@ def read_kind(spark: SparkSession, folder: str, kind: str, columns: list[str]) -
 
 
 def score_requests_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None,
-                          out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+                          out_dir: str | None = None, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Score requests as they arrive; decisions and rejects go to one append-only sink.
 
     Returns every decision committed so far; rejects are the rows of kind 'reject'.
-    ``max_files`` caps the new files read per micro-batch.
     """
     model: PipelineModel = served_model(spark, base_dir, model_dir)
     target = out_dir or work_path(spark, "streams", "score_requests", path_key(base_dir))
@@ -74,7 +74,7 @@ def score_requests_stream(spark: SparkSession, base_dir: str, model_dir: str | N
 
 
 def request_validation_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Validate requests as they arrive: typed valid rows and a quarantine of invalid ones with reasons.
 
     Returns the valid rows; the quarantine is the rows of kind 'quarantine'.
@@ -90,35 +90,40 @@ def request_validation_stream(spark: SparkSession, base_dir: str, out_dir: str |
     return read_kind(spark, target, "valid", ["request_id", "received_at", *FEATURES, "errors"])
 
 
+def run_to_batches(stream: DataFrame, folder: str, reduce) -> DataFrame:
+    """Append ``reduce(batch)`` of every micro-batch available now, with its ``batch_id``, and read all of them.
+
+    A batch that runs again after a failure appends the same rows again, so
+    readers must count the rows of one batch and key once.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{folder}/batches")
+
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return stream.sparkSession.read.parquet(f"{folder}/batches")
+
+
 def request_volume_by_caller_hour(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                  late_after: str = "2 hours", max_files: int | None = None) -> DataFrame:
+                                  max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Hourly request, invalid and late counts per caller, kept up to date as requests arrive.
 
-    A windowed aggregate in update mode with a watermark on ``received_at``
-    (``late_after`` behind the latest time seen).  Every batch appends the
-    rows it changed, tagged with its batch id; the reader keeps each window's
-    newest version.  A replayed batch appends the same rows again, which the
-    reader's choice absorbs.
+    Each micro-batch is counted by itself and its counts are kept; reading
+    adds them up.  So a request counts however late it arrives, and no state
+    has to be held for hours that may still get one.
     """
     target = out_dir or work_path(spark, "streams", "request_volume", path_key(base_dir))
     parsed = requests.parse_request_bodies(stream_source(spark, base_dir, "score_requests", max_files), "body",
                                            keep=["request_id", "received_at", "caller", "sent_at"])
-    counts = hourly_volume(parsed.withWatermark("received_at", late_after))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{target}/updates")
-
-    (counts.writeStream.foreachBatch(handle).outputMode("update")
-     .option("checkpointLocation", f"{target}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    updates = spark.read.parquet(f"{target}/updates")
-    latest = updates.groupBy("window_start", "caller").agg(
-        F.max_by(F.struct("n_requests", "n_invalid", "n_late"), F.col("batch_id")).alias("r"))
-    return latest.select("window_start", "caller", "r.n_requests", "r.n_invalid", "r.n_late")
+    key, counts = ["window_start", "caller"], ["n_requests", "n_invalid", "n_late"]
+    batches = run_to_batches(parsed, target, hourly_volume)
+    once = batches.groupBy("batch_id", *key).agg(*[F.max(c).alias(c) for c in counts])
+    return once.groupBy(*key).agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def score_form_answers_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None,
                               out_dir: str | None = None, seed: int = DEFAULT_SEED,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Score form submissions as they arrive, as the batch form scoring does.
 
     Answers with unmapped labels or missing fields are kept as kind 'set_aside'.
@@ -135,14 +140,13 @@ def score_form_answers_stream(spark: SparkSession, base_dir: str, model_dir: str
 
 
 def first_delivery_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          redelivery_window: str = "1 hour", max_files: int | None = None) -> DataFrame:
-    """Keep one delivery per request id as requests arrive; seen ids live in the checkpointed state.
+                          max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Keep one delivery per request id, the earliest received, as requests arrive.
 
-    Redeliveries arrive within ``redelivery_window`` of the first delivery,
-    which bounds the state kept per id.
+    Every micro-batch keeps its earliest delivery per id, and reading keeps
+    the earliest of those.  An original that arrives after its redelivery
+    still wins, however much later it comes.
     """
     target = out_dir or work_path(spark, "streams", "first_delivery", path_key(base_dir))
-    src = stream_source(spark, base_dir, "score_requests", max_files).where(F.col("request_id").isNotNull())
-    firsts = src.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["request_id"])
-    run_to_files(firsts, target)
-    return spark.read.parquet(f"{target}/data")
+    batches = run_to_batches(stream_source(spark, base_dir, "score_requests", max_files), target, first_deliveries)
+    return first_deliveries(batches.drop("batch_id"))

@@ -122,3 +122,30 @@ def test_csv_files_follow_the_line_rules(spark, tmp_path):
     assert rows[2]["reason"] == "bad_value:age"
     bad = [r for r in rows.values() if r["reason"] == "field_count"]
     assert len(bad) == 1
+
+
+def test_only_a_whole_json_object_is_a_body(spark):
+    from credrisk.schema import FEATURE_COLUMNS
+    from credrisk.sources.requests import parse_request_bodies
+
+    # Made-up bodies; every field is read from the same valid object.
+    fields = {"string": '"GRD"', "int": "30", "bigint": "30", "double": "-1.5"}
+    good = "{" + ",".join(f'"{n}":{fields[t.simpleString()]}' for n, t in FEATURE_COLUMNS) + "}"
+    whole = good.replace('"age":30', '"age":30.0')
+    nearly = good.replace('"age":30', '"age":30.00000000001')
+    bodies = {good: [], f" \n{whole}\t ": [], nearly: ["age"]}
+    bodies |= {b: ["body"] for b in (f"{good} xyz", f"{good}{good}", f"{good},", f'{good},"end of body"', f"{good}],[1", f"[{good}]", "", "null")}
+    df = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
+    got = {r["b"]: r["errors"] for r in parse_request_bodies(df.selectExpr("body", "body AS b"), "body", ["b"]).collect()}
+    assert got == bodies | {None: ["body"]}
+
+
+def test_a_differing_header_is_reported_and_loses_no_line(spark):
+    from credrisk.sources import csv_lines
+
+    row = "7,2024-01-02,train,GRD,F,30,Y,N,0,-1.5,1,50,1,1,1000,1,1,N,Y"
+    lines = [("a", 1, csv_lines.EXPECTED_HEADER + " "), ("a", 2, row), ("b", 1, "other," + csv_lines.EXPECTED_HEADER), ("b", 2, row)]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    parsed = csv_lines.parse_application_lines(df).collect()
+    assert {(r["file_name"], "header" in (r["reason"] or "")) for r in parsed} == {("a", False), ("b", False)}
+    assert {r["file_name"]: r["as_expected"] for r in csv_lines.header_report(df).collect()} == {"a": True, "b": False}

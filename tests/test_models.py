@@ -117,3 +117,37 @@ def test_scoring_with_a_missing_model_stops(spark, sf0001):
 
     with pytest.raises(Exception):
         scoring.score_requests_batch(spark, sf0001, model_dir=tr.served_model_path(spark, "missing-model"))
+
+
+def test_a_damaged_model_stops_scoring_and_is_not_replaced(spark, sf0001, tmp_path):
+    from credrisk.plans import scoring
+
+    (tmp_path / "metadata").mkdir()
+    with pytest.raises(Exception):
+        scoring.score_requests_batch(spark, sf0001, model_dir=str(tmp_path))
+    assert [p.name for p in tmp_path.iterdir()] == ["metadata"]
+
+
+def test_another_seed_has_its_own_model(spark, sf0001):
+    assert tr.served_model_path(spark, "served", sf0001, 1) != tr.served_model_path(spark, "served", sf0001, 2)
+    report = {r["label"]: r for r in ev.holdout_evaluation(spark, sf0001, seed=7).collect()}
+    split = tr.split_rows(spark, sf0001, 7).where("split = 'test'")
+    assert report["0"]["support"] + report["1"]["support"] == split.count()
+
+
+def test_rule_and_model_are_compared_on_the_same_rows(spark, sf001):
+    rows = {r["method"]: r for r in ev.rule_vs_model_comparison(spark, sf001).collect()}
+    assert set(rows) == {"rule", "model"} and rows["rule"]["n"] == rows["model"]["n"]
+    assert all(0 <= r[c] <= 1 for r in rows.values() for c in ("approved_share", "approved_default_rate", "f1"))
+
+
+def test_every_training_row_gets_a_prediction(spark, sf001):
+    got = ev.predict_default_probability(spark, sf001)
+    assert got.count() == tr.training_rows(spark, sf001).count()
+    assert got.where((F.col("probability") > 0.5) != (F.col("prediction") == 1)).count() == 0
+
+
+def test_balanced_jobs_have_equal_classes(spark, sf0001):
+    for job in (fs.smote_balance, fs.pca_balanced_projection):
+        sizes = [r["count"] for r in job(spark, sf0001).groupBy("default_flg").count().collect()]
+        assert len(sizes) == 2 and sizes[0] == sizes[1]

@@ -61,21 +61,30 @@ def test_request_stream_restart_after_new_files(spark, sf0001, tmp_path):
     assert sorted(restarted.collect()) == sorted(batch.select(*restarted.columns).collect())
 
 
-def test_hourly_volume_restart_counts_each_row_once(spark, sf0001, tmp_path):
+def arrive_in_any_order(spark, sf0001, tmp_path, job):
+    """Run a stream over one file per batch, days out of order, with a restart before the last files."""
+    source = spark.read.parquet(f"{sf0001}/score_requests.parquet")
+    day = F.pmod(F.dayofmonth("received_at") * 7, F.lit(5))
+    table, out = str(tmp_path / "in" / "score_requests.parquet"), str(tmp_path / "out")
+    for k in (3, 0, 4):
+        source.where(day == k).coalesce(1).write.mode("append").parquet(table)
+    first = job(spark, str(tmp_path / "in"), out, max_files=1).count()
+    for k in (1, 2):
+        source.where(day == k).coalesce(1).write.mode("append").parquet(table)
+    last = job(spark, str(tmp_path / "in"), out, max_files=1)
+    assert first < last.count()
+    return last
+
+
+def test_hourly_volume_counts_late_requests_and_restarts(spark, sf0001, tmp_path):
     from credrisk.operators.requests_volume import hourly_volume
 
-    source = spark.read.parquet(f"{sf0001}/score_requests.parquet")
-    # Files arrive in time order, as requests do; each holds one third of the month.
-    lo, hi = source.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
-    cut1, cut2 = lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3
-    t = F.unix_micros("received_at")
-    parts = [source.where(t <= cut1), source.where((t > cut1) & (t <= cut2)), source.where(t > cut2)]
-    table = str(tmp_path / "in" / "score_requests.parquet")
-    out = str(tmp_path / "out")
-    parts[0].write.parquet(table)
-    parts[1].write.mode("append").parquet(table)
-    jobs.request_volume_by_caller_hour(spark, str(tmp_path / "in"), out, max_files=1).count()
-    parts[2].write.mode("append").parquet(table)
-    got = jobs.request_volume_by_caller_hour(spark, str(tmp_path / "in"), out, max_files=1)
-    want = hourly_volume(intake.parsed_requests(spark, str(tmp_path / "in")))
+    got = arrive_in_any_order(spark, sf0001, tmp_path, jobs.request_volume_by_caller_hour)
+    want = hourly_volume(intake.parsed_requests(spark, sf0001))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_first_delivery_is_the_earliest_in_any_order(spark, sf0001, tmp_path):
+    got = arrive_in_any_order(spark, sf0001, tmp_path, jobs.first_delivery_stream)
+    want = intake.first_delivery_requests(spark, sf0001)
+    assert got.select(*want.columns).exceptAll(want).isEmpty() and got.count() == want.count()
