@@ -1,9 +1,10 @@
 """Documents with similar sets of word shingles, joined by PartEnum signatures.
 
 Two sets of a size band whose Jaccard similarity reaches the threshold differ in at most k shingles. The
-hash domain is cut into k // 2 + 1 groups of three partitions. At most k differences leave some group with
-no more than one partition touched, so the two sets agree on the other two. Each set therefore emits, for
-every group, one signature per pair of its partitions, and any two similar sets share a signature.
+hash domain is cut into groups of three partitions. With k // 2 + 1 groups, k differences leave some group
+with no more than one partition touched, so the two sets agree on the other two. Each set therefore emits, for
+every group, one signature per pair of its partitions, and any two similar sets share a signature. A few
+groups more, and they share as many more signatures, which tells them from sets that agree on a few by chance.
 
 Sets that share a signature are compared exactly, but not all with all. First each is compared with the
 smallest document of its signature. Documents found connected need no further comparison with each other;
@@ -28,6 +29,8 @@ from credrisk.llm.words import mix, pieces, runs, word_hashes
 SKETCH_LONGS = 8
 #: A size band ends at so many times its first size.
 BAND_WIDTH = 1.4
+#: One spare group of partitions for so many that similar sets need.
+SPARE = 6
 #: Largest set size for which bands are laid out.
 LARGEST = 1 << 40
 
@@ -66,6 +69,19 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
+def partition_groups(largest: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of partitions for sets of up to `largest` elements, and how many signatures similar ones share."""
+    most = 2 * largest * (100 - percent) // (100 + percent)  # elements in which similar sets can differ
+    needed = most // 2 + 1
+    return needed + needed // SPARE, 1 + needed // SPARE
+
+
+def least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures that a set shares at least with each similar set that isn't larger."""
+    starts = size_bands(percent)
+    return partition_groups(starts[np.searchsorted(starts, sizes, side="right")] - 1, percent)[1]
+
+
 def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of all sets, and the set each belongs to."""
     starts = size_bands(percent)
@@ -77,9 +93,7 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         takes = np.flatnonzero((sizes > 0) & (at > 0) & ((step == 0) | (100 * sizes >= percent * starts[at])))
         if not len(takes):
             continue
-        largest = starts[at[takes] + 1] - 1
-        most = 2 * largest * (100 - percent) // (100 + percent)  # shingles in which similar sets can differ
-        parts = 3 * (most // 2 + 1)
+        parts = 3 * partition_groups(starts[at[takes] + 1] - 1, percent)[0]
         begins = np.cumsum(parts) - parts
         n = sizes[takes]
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -116,13 +130,13 @@ def _profile(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 order = np.argsort(owners, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
+                    [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(least_shared(sizes, percent)), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_LONGS), pa.array(sketch)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(found[order].view(np.int64)))],
-                    ["doc_id", "n_shingles", "key0", "key1", "sketch", "signatures"])
+                    ["doc_id", "n_shingles", "least_shared", "key0", "key1", "sketch", "signatures"])
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
-        profile, "doc_id long, n_shingles long, key0 long, key1 long, sketch array<long>, signatures array<long>")
+        profile, "doc_id long, n_shingles long, least_shared long, key0 long, key1 long, sketch array<long>, signatures array<long>")
 
 
 def _sets(texts: DataFrame, length: int) -> DataFrame:
@@ -165,7 +179,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     # Equal sets form one class, for which its smallest document stands.
     classes = stored(some.groupBy("key0", "key1").agg(F.min("doc_id").alias("class_id")), "shingle-classes")
     sketches = stored(some.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-                      .select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "shingle-sketches")
+                      .select("doc_id", "n_shingles", "least_shared", "sketch").dropDuplicates(["doc_id"]), "shingle-sketches")
 
     same = Window.partitionBy("signature")
     shared = stored(some.select("doc_id", F.explode("signatures").alias("signature"))
@@ -175,8 +189,10 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                         .join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), length), "shingle-sets")
     near = _may_be_similar(percent)
 
-    stars = shared.where("doc_id <> pivot").select(F.col("pivot").alias("p"), F.col("doc_id").alias("q")).distinct()
-    stars = (stars.join(sketches.alias("a"), F.col("p") == F.col("a.doc_id")).join(sketches.alias("b"), (F.col("q") == F.col("b.doc_id")) & near)
+    enough = F.col("n") >= F.when(F.col("a.n_shingles") > F.col("b.n_shingles"), F.col("a.least_shared")).otherwise(F.col("b.least_shared"))
+
+    stars = shared.where("doc_id <> pivot").groupBy(F.col("pivot").alias("p"), F.col("doc_id").alias("q")).agg(F.count(F.lit(1)).alias("n"))
+    stars = (stars.join(sketches.alias("a"), F.col("p") == F.col("a.doc_id")).join(sketches.alias("b"), (F.col("q") == F.col("b.doc_id")) & near & enough)
              .select(F.col("p").alias("a"), F.col("q").alias("b")))
     links = stored(_similar(stars, sets, percent), "similar-pairs")
 
@@ -187,7 +203,10 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     open_rows = stored(labelled.join(split.select("signature"), "signature").join(sketches, "doc_id"), "open-signatures")
     rest = (open_rows.alias("a").join(open_rows.alias("b"), (F.col("a.signature") == F.col("b.signature"))
                                       & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label")) & near)
-            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+            .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("a.n_shingles") > F.col("b.n_shingles"), F.col("a.least_shared"))
+                                                     .otherwise(F.col("b.least_shared"))).alias("least"))
+            .where("n >= least").select("a", "b"))
     found = connected_components(links.union(_similar(rest, sets, percent)))
 
     roots = classes.join(found, F.col("class_id") == F.col("node"), "left").select(
