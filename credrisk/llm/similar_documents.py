@@ -14,6 +14,7 @@ only documents of different components that share a signature are compared in a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ SKETCH_LONGS = 8
 #: A size band ends at so many times its first size.
 BAND_WIDTH = 1.4
 #: One spare group of partitions for so many that similar sets need.
-SPARE = 6
+SPARE = 10
 #: Largest set size for which bands are laid out.
 LARGEST = 1 << 40
 
@@ -151,15 +152,18 @@ def _sets(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def _may_be_similar(percent: int) -> Column:
+def _may_be_similar(percent: int, longs: int = SKETCH_LONGS) -> Column:
     """Whether the sizes and sketches of a and b leave the threshold within reach."""
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    differing = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_LONGS)), F.lit(0))
+    differing = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(longs)), F.lit(0))
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * differing <= (100 - percent) * (a + b))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
+def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold, counted exactly."""
+    pairs = stored(pairs, "candidate-pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    sets = stored(_sets(texts.join(ids, "doc_id", "left_semi"), length), "candidate-sets")
     left, right = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set")) for end in ("a", "b"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(left, "a").join(right, "b")
@@ -174,7 +178,9 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     document itself included. Documents without words are linked with none, and neither are rows without a
     doc_id, whose component is null. Repeated rows get the same result. An empty table gives an empty one.
     """
-    profiles = stored(_profile(docs, length, percent), "shingle-profiles")
+    described = _profile(docs, length, percent)
+    # The signatures are many times larger than the rest, so they are computed again rather than stored.
+    profiles = stored(described.drop("signatures"), "shingle-profiles")
     some = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets form one class, for which its smallest document stands.
     classes = stored(some.groupBy("key0", "key1").agg(F.min("doc_id").alias("class_id")), "shingle-classes")
@@ -182,32 +188,36 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                       .select("doc_id", "n_shingles", "least_shared", "sketch").dropDuplicates(["doc_id"]), "shingle-sketches")
 
     same = Window.partitionBy("signature")
-    shared = stored(some.select("doc_id", F.explode("signatures").alias("signature"))
+    shared = stored(described.where("doc_id IS NOT NULL").select("doc_id", F.explode("signatures").alias("signature"))
                     .withColumn("pivot", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
                     .where("pivot < last").drop("last").join(sketches.select("doc_id"), "doc_id", "left_semi"), "shared-signatures")
-    sets = stored(_sets(docs.select("doc_id", whole_text().alias("text"))
-                        .join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), length), "shingle-sets")
+    texts = docs.select("doc_id", whole_text().alias("text"))
     near = _may_be_similar(percent)
 
-    enough = F.col("n") >= F.when(F.col("a.n_shingles") > F.col("b.n_shingles"), F.col("a.least_shared")).otherwise(F.col("b.least_shared"))
+    def promising(pairs: DataFrame) -> DataFrame:
+        """Of pairs (p, q, n) that share n signatures, those that the counts and sketches leave in question."""
+        larger = F.when(F.col("a.n_shingles") > F.col("b.n_shingles"), F.col("a.least_shared")).otherwise(F.col("b.least_shared"))
+        return (pairs.join(sketches.alias("a"), F.col("p") == F.col("a.doc_id"))
+                .join(sketches.alias("b"), (F.col("q") == F.col("b.doc_id")) & near & (F.col("n") >= larger))
+                .select(F.col("p").alias("a"), F.col("q").alias("b")))
 
-    stars = shared.where("doc_id <> pivot").groupBy(F.col("pivot").alias("p"), F.col("doc_id").alias("q")).agg(F.count(F.lit(1)).alias("n"))
-    stars = (stars.join(sketches.alias("a"), F.col("p") == F.col("a.doc_id")).join(sketches.alias("b"), (F.col("q") == F.col("b.doc_id")) & near & enough)
-             .select(F.col("p").alias("a"), F.col("q").alias("b")))
-    links = stored(_similar(stars, sets, percent), "similar-pairs")
+    stars = (shared.where("doc_id <> pivot").groupBy(F.col("pivot").alias("p"), F.col("doc_id").alias("q"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    links = stored(_similar(promising(stars), texts, length, percent), "similar-pairs")
 
     found = connected_components(links)
     labelled = (shared.join(found, F.col("doc_id") == F.col("node"), "left")
                 .select("signature", "doc_id", F.coalesce("root", "doc_id").alias("label")))
     split = labelled.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    open_rows = stored(labelled.join(split.select("signature"), "signature").join(sketches, "doc_id"), "open-signatures")
+    # Two longs of the sketch, folded, rule out most pairs before they leave the join.
+    folded = F.array(*[reduce(lambda x, y: x.bitwiseXOR(y), [F.col("sketch")[k] for k in range(start, SKETCH_LONGS, 2)]) for start in (0, 1)])
+    open_rows = stored(labelled.join(split.select("signature"), "signature")
+                       .join(sketches.select("doc_id", "n_shingles", folded.alias("sketch")), "doc_id"), "open-signatures")
     rest = (open_rows.alias("a").join(open_rows.alias("b"), (F.col("a.signature") == F.col("b.signature"))
-                                      & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label")) & near)
-            .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("a.n_shingles") > F.col("b.n_shingles"), F.col("a.least_shared"))
-                                                     .otherwise(F.col("b.least_shared"))).alias("least"))
-            .where("n >= least").select("a", "b"))
-    found = connected_components(links.union(_similar(rest, sets, percent)))
+                                      & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
+                                      & _may_be_similar(percent, 2))
+            .groupBy(F.col("a.doc_id").alias("p"), F.col("b.doc_id").alias("q")).agg(F.count(F.lit(1)).alias("n")))
+    found = connected_components(links.union(_similar(promising(rest), texts, length, percent)))
 
     roots = classes.join(found, F.col("class_id") == F.col("node"), "left").select(
         "key0", "key1", F.coalesce("root", "class_id").alias("component"))
