@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +27,12 @@ END_ID = 2
 REMEMBERED = 500_000
 
 
-def _plain_parts(word: str) -> int:
-    """Into how many parts the tokenizer cuts a word of letters, with or without a mark behind it; else 0."""
-    if word.isalpha():
-        return 1
-    return 2 if word[-1:] in tuple(".,;:!?") and word[:-1].isalpha() else 0
-
-
 class WordEncoder:
     """Encode texts with a tokenizer that drops white space, remembering the ids of each word.
 
     Such a tokenizer never joins characters across a space or a line end, so the ids of a text are those
-    of its parts between them. Ids are kept as little-endian 32-bit integers.
+    of its parts between them. It also cuts letters from the marks behind them, so a word of letters is
+    encoded once for all marks that follow it. Ids are kept as little-endian 32-bit integers.
     """
 
     def __init__(self, definition: str):
@@ -52,29 +47,40 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(self.found))
+        new = set().union(*words).difference(self.found)
         if len(self.found) + len(new) > REMEMBERED:  # words still in use come back from the older half
             self.older, self.found = self.found, {"": b""}
-            new = list(set().union(*words).difference(self.found))
-        self.found.update((word, self.older[word]) for word in new if word in self.older)
-        items = [(word, parts) for word in new if word not in self.found and (parts := _plain_parts(word))]
-        for at in range(0, len(items), 1000):
-            self._remember(dict(items[at:at + 1000]))
+            new = set().union(*words).difference(self.found)
+        found, cut = self.found, []
         for word in new:
-            if word not in self.found:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                self.found[word] = np.asarray(ids, "<i4").tobytes()
-        found = self.found
+            letters = word.rstrip(punctuation)
+            if word in self.older:
+                found[word] = self.older[word]
+            elif letters.isalpha():
+                cut.append((word, letters, word[len(letters):]))
+            else:
+                found[word] = self._alone(word)
+        self._remember(list({letters for _, letters, _ in cut}.difference(found)))
+        for word, letters, marks in cut:
+            if marks not in found:
+                found[marks] = self._alone(marks)
+            found[word] = found[letters] + found[marks]
         return [b"".join([found[word] for word in each]) for each in words]
 
-    def _remember(self, plain: dict[str, int]) -> None:
-        """Encode many words as one text, and tell them apart by the ids that end a word."""
-        ids = np.asarray(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<i4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        last = np.cumsum(list(plain.values()))
-        if len(ends) == last[-1]:
-            data, ends = ids.tobytes(), [0, *(ends[last - 1] * 4).tolist()]
-            self.found.update((word, data[a:b]) for word, a, b in zip(plain, ends[:-1], ends[1:]))
+    def _alone(self, word: str) -> bytes:
+        return np.asarray(self.tokenizer.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def _remember(self, letters: list[str]) -> None:
+        """Encode words of letters together, many as one text, and tell them apart by the ids that end a word."""
+        for at in range(0, len(letters), 1000):
+            some = letters[at:at + 1000]
+            ids = np.asarray(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<i4")
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                self.found.update((word, data[a:b]) for word, a, b in zip(some, [0, *ends], ends))
+            else:
+                self.found.update((word, self._alone(word)) for word in some)
 
 
 _encoders: dict[int, WordEncoder] = {}
