@@ -1,13 +1,12 @@
 """SMOTE: synthetic minority rows interpolated toward near minority neighbours.
 
-Neighbours are exact.  Minority rows are projected on their leading principal
-direction and cut into equal-count ranges of that projection.  Each range
-finds its rows' k nearest neighbours locally with NumPy (``applyInPandas``
-per range).  Since a projection never exceeds the true distance, a row whose
-k-th local distance r reaches past its range's edges is sent only to the
-ranges that overlap [p - r, p + r], where it searches again; merging the two
-candidate lists gives the exact k nearest.  No pair list is ever emitted:
-each task returns at most k candidates per row.
+Neighbours are exact.  A k-d tree, grown on a sample, puts every minority row
+into a box of similar rows; splits on one-hot slots part the categories and
+splits on numeric slots part the values.  Each box finds its rows' nearest
+neighbours locally with NumPy (``applyInPandas`` per box).  A row then searches
+only those other boxes that lie within the distance of its k-th local
+neighbour, and the merged lists give the exact k nearest.  No pair list is ever
+emitted: a task returns at most k + 1 candidates per row and box.
 
 New rows are drawn from ``spark.range``: each draw index is hashed with the
 seed into (row, neighbour, u), so the result does not depend on partitioning.
@@ -15,136 +14,185 @@ seed into (row, neighbour, u), so the result does not depend on partitioning.
 
 from __future__ import annotations
 
+import itertools
 import math
 import sys
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credrisk.functions.columns import bucketize, seeded_hash, seeded_int, seeded_uniform
-from credrisk.operators.linalg import dot, principal_components
+from credrisk.functions.columns import seeded_hash, seeded_int, seeded_uniform
 from credrisk.operators.ordered import rank_rows
 
-# The per-range search functions travel to executors by value, so workers need
+# The per-box search functions travel to executors by value, so workers need
 # only NumPy and pandas (shipping the package with --py-files works as well).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEIGHBOURS = 5
-ROWS_PER_RANGE = 4000
-# Range bounds come to the driver; beyond this count ranges grow instead.
-RANGES_MAX = 100_000
+ROWS_PER_BOX = 1000
+# The tree is grown on about this many rows, with at least 10 of them in a box.
+SAMPLE_ROWS = 100_000
+# Rows that search one box are split over tasks of this size.
+SEARCHES_PER_TASK = 20_000
 
-_CAND_SCHEMA = "q long, nb array<long>, nb_id array<long>, dist array<double>, radius double"
 
+def _grow(x: np.ndarray, size: float, numbers):
+    """A k-d tree over the rows of x: (slot, cut, tree up to the cut, tree above it), or a box number.
+
+    Slots of two values (categories) come first: their cut leaves a gap between the boxes on either side.
+    """
+    if len(x) > size:
+        two_values = ((x == x.min(axis=0)) | (x == x.max(axis=0))).all(axis=0)
+        slot = int(np.argmax(x.var(axis=0) * np.where(two_values, 100, 1)))
+        values = x[:, slot]
+        cut = float(np.median(values))
+        if cut >= values.max():
+            cut = float(values.mean())
+        low = values <= cut
+        if 0 < low.sum() < len(x):
+            return slot, cut, _grow(x[low], size, numbers), _grow(x[~low], size, numbers)
+    return next(numbers)
+
+
+def _boxes(tree, x: np.ndarray) -> np.ndarray:
+    """The box number of each row of x."""
+    out = np.zeros(len(x), np.int32)
+    todo = [(tree, np.arange(len(x)))]
+    while todo:
+        node, rows = todo.pop()
+        if isinstance(node, int):
+            out[rows] = node
+        else:
+            slot, cut, below, above = node
+            low = x[rows, slot] <= cut
+            todo += [(below, rows[low]), (above, rows[~low])]
+    return out
+
+
+def _outside(low: np.ndarray, high: np.ndarray, box_low: np.ndarray, box_high: np.ndarray) -> np.ndarray:
+    """Distance between boxes; a row is a box whose low and high corners are the same."""
+    gap = np.maximum(0.0, np.maximum(box_low - high, low - box_high))
+    return np.sqrt((gap * gap).sum(axis=-1))
 
-def _knn_block(queries: np.ndarray, q_idx: np.ndarray, points: np.ndarray, p_idx: np.ndarray, p_id: np.ndarray,
-               k: int, exclude_self: bool):
-    """For each query, its k nearest points ordered by (exact distance, id, index).
+
+def _nearest(queries: np.ndarray, within: np.ndarray, points: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k nearest points of each query up to a distance, ordered by (query, exact distance, id, index).
 
     Squared distances are first taken in the fast form |q|^2 + |p|^2 - 2 q.p
     (a matrix product).  Every point within the k-th fast distance plus a
     margin far above that form's rounding error is then measured exactly, so
     the shortlist always holds the true k nearest, ties included.
     """
-    out_nb, out_id, out_d = [], [], []
-    if len(points) == 0:
-        return [[] for _ in q_idx], [[] for _ in q_idx], [[] for _ in q_idx]
-    p_sq = np.einsum("ij,ij->i", points, points)
-    p_max = float(p_sq.max())
-    chunk = max(1, 8_000_000 // len(points))
+    points = points.sort_values(["id", "_idx"])
+    x = np.stack(points["features"])
+    x_sq = np.einsum("ij,ij->i", x, x)
+    last = min(k, len(x)) - 1
+    found = []
+    chunk = max(1, 8_000_000 // len(x))
     for start in range(0, len(queries), chunk):
-        qs = queries[start:start + chunk]
-        qi = q_idx[start:start + chunk]
-        q_sq = np.einsum("ij,ij->i", qs, qs)
-        fast = q_sq[:, None] + p_sq[None, :] - 2.0 * (qs @ points.T)
-        if exclude_self:
-            fast[qi[:, None] == p_idx[None, :]] = np.inf
-        margin = 1e-9 * (q_sq + p_max) + 1e-12
-        for r in range(len(qs)):
-            row = fast[r]
-            kk = min(k, int(np.isfinite(row).sum()))
-            if kk == 0:
-                out_nb.append([]), out_id.append([]), out_d.append([])
-                continue
-            kth = np.partition(row, kk - 1)[kk - 1]
-            cand = np.where(row <= kth + margin[r])[0]
-            diff = points[cand] - qs[r]
-            d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-            order = np.lexsort((p_idx[cand], p_id[cand], d))[:kk]
-            out_nb.append(p_idx[cand][order].tolist())
-            out_id.append(p_id[cand][order].tolist())
-            out_d.append(d[order].tolist())
-    return out_nb, out_id, out_d
-
-
-def _local_knn(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pts = np.stack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
-        idx = pdf["_idx"].to_numpy(dtype=np.int64)
-        ids = pdf["id"].fillna(np.iinfo(np.int64).max).to_numpy(dtype=np.int64)
-        nb, nb_id, dist = _knn_block(pts, idx, pts, idx, ids, k, exclude_self=True)
-        radius = [d[-1] if len(d) >= k else math.inf for d in dist]
-        return pd.DataFrame({"q": idx, "nb": nb, "nb_id": nb_id, "dist": dist, "radius": radius})
+        some = queries[start:start + chunk]
+        some_sq = np.einsum("ij,ij->i", some, some)
+        fast = some_sq[:, None] + x_sq[None, :] - 2.0 * (some @ x.T)
+        limit = np.minimum(np.partition(fast, last, axis=1)[:, last], within[start:start + chunk] ** 2)
+        query, point = np.nonzero(fast <= (limit + 1e-9 * (some_sq + x_sq.max()) + 1e-12)[:, None])
+        diff = x[point] - some[query]
+        dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+        order = np.lexsort((point, dist, query))
+        query, point, dist = query[order], point[order], dist[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append(pd.DataFrame({"at": query[best] + start, "dist": dist[best],
+                                   "nb_id": points["id"].to_numpy()[point[best]],
+                                   "nb": points["_idx"].to_numpy()[point[best]]}))
+    return pd.concat(found)
+
+
+def _search_own_box(k: int, low: np.ndarray, high: np.ndarray):
+    """Search each distinct vector's own box, and list the other boxes that may hold nearer rows."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        own = int(rows["_box"].iloc[0])
+        queries = rows[rows["_place"] == 1]
+        x = np.stack(queries["features"])
+        found = _nearest(x, np.full(len(x), math.inf), rows, k)
+        lists = {c: list(found[c].to_numpy().reshape(len(x), -1)) for c in ("dist", "nb_id", "nb")}
+        radius = np.array([d[-1] * (1 + 1e-9) if len(d) == k else math.inf for d in lists["dist"]])
+        others = np.flatnonzero(_outside(low[own], high[own], low, high) <= radius.max())
+        others = others[others != own]
+        hits = np.zeros((len(x), len(others)), bool)
+        for i, box in enumerate(others):
+            hits[:, i] = _outside(x, x, low[box], high[box]) <= radius
+        return pd.DataFrame({"q": queries["_idx"].to_numpy(), "features": queries["features"].to_numpy(), **lists,
+                             "radius": radius, "others": [others[hit] for hit in hits]})
     return run
 
 
-def _cross_knn(k: int):
-    def run(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
-        if len(queries) == 0:
-            return pd.DataFrame({"q": [], "nb": [], "nb_id": [], "dist": [], "radius": []})
-        qs = np.stack(queries["features"].to_numpy()).astype(float)
-        qi = queries["_idx"].to_numpy(dtype=np.int64)
-        if len(points):
-            pts = np.stack(points["features"].to_numpy()).astype(float)
-            pi = points["_idx"].to_numpy(dtype=np.int64)
-            pid = points["id"].fillna(np.iinfo(np.int64).max).to_numpy(dtype=np.int64)
-        else:
-            pts, pi, pid = np.zeros((0, qs.shape[1])), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        nb, nb_id, dist = _knn_block(qs, qi, pts, pi, pid, k, exclude_self=True)
-        return pd.DataFrame({"q": qi, "nb": nb, "nb_id": nb_id, "dist": dist, "radius": [math.inf] * len(qi)})
+def _search_other_box(k: int):
+    def run(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if not len(queries) or not len(rows):
+            return pd.DataFrame({"q": [], "dist": [], "nb_id": [], "nb": []})
+        found = _nearest(np.stack(queries["features"]), queries["radius"].to_numpy(), rows, k)
+        return found.assign(q=queries["q"].to_numpy()[found["at"]])[["q", "dist", "nb_id", "nb"]]
     return run
 
 
-def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, rows_per_range: int = ROWS_PER_RANGE,
+def search_boxes(points: DataFrame, k: int, rows_per_box: int, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Put rows into boxes and search each box for its own rows.
+
+    Returns the boxed rows, and per distinct vector its k nearest rows in its box (itself included) with
+    the other boxes left to search.  Of equal vectors only the first k rows by (id, index) can be among
+    anyone's k nearest, so the others are not searched.
+    """
+    first = Window.partitionBy("features").orderBy("id", "_idx")
+    few = (points.select("_idx", F.coalesce("id", F.lit(2 ** 63 - 1)).alias("id"), "features")
+           .withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k))
+    share = min(1.0, SAMPLE_ROWS / rows)
+    sample = [r["features"] for r in points.select("features").sample(share, seed=0).collect()]
+    tree = _grow(np.array(sample), max(10, rows_per_box * share), itertools.count()) if sample else 0
+
+    def place(batches):
+        for batch in batches:
+            yield batch.assign(_box=_boxes(tree, np.stack(batch["features"])) if len(batch) else [])
+
+    boxed = few.mapInPandas(place, "_idx long, id long, features array<double>, _place int, _box int").checkpoint()
+    slots = [F.col("features")[i] for i in range(len(points.select("features").first()[0]))]
+    corners = boxed.groupBy("_box").agg(F.array(*map(F.min, slots)).alias("low"),
+                                        F.array(*map(F.max, slots)).alias("high")).collect()
+    low = np.full((max(r["_box"] for r in corners) + 1, len(slots)), np.inf)  # a box without rows is never near
+    high = low.copy()
+    for r in corners:
+        low[r["_box"]], high[r["_box"]] = r["low"], r["high"]
+    found = boxed.groupBy("_box").applyInPandas(
+        _search_own_box(k, low, high), "q long, features array<double>, dist array<double>, nb_id array<long>, "
+                                       "nb array<long>, radius double, others array<int>")
+    return boxed, found.checkpoint()
+
+
+def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, rows_per_box: int = ROWS_PER_BOX,
                        rows: int | None = None) -> DataFrame:
-    """Exact k nearest other rows of every row: ``_idx``, ``nb`` (indices), ``nb_id``, ``dist``.
+    """Exact k nearest other rows of every row: ``_idx``, ``nb`` (their indices), ``dist``.
 
     ``points`` has ``_idx`` (unique long), ``id`` and ``features`` (ARRAY<DOUBLE>);
     ``rows`` is their number when the caller knows it.  Ties in distance are
     broken by id, then by index.
     """
-    m = rows if rows is not None else points.count()
-    mean, comps = principal_components(points, "features", 1)
-    direction = comps[:, 0]
-    ranges = max(1, min(RANGES_MAX, math.ceil(m / rows_per_range)))
-    proj = points.withColumn("_p", dot("features", direction, mean))
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = proj.agg(F.percentile_approx("_p", probs, 10000).alias("b")).first()["b"]
-    else:
-        bounds = []
-    proj = bucketize(proj, {"_range": "_p"}, bounds)
-    local = proj.groupBy("_range").applyInPandas(_local_knn(k), _CAND_SCHEMA)
-    cands = local.select("q", "nb", "nb_id", "dist")
-    if ranges > 1:
-        reach = local.select("q", "radius").join(proj.select(F.col("_idx").alias("q"), "_p", "_range", "features", "id"), "q")
-        reach = reach.withColumn("_p_lo", F.col("_p") - F.col("radius")).withColumn("_p_hi", F.col("_p") + F.col("radius"))
-        reach = bucketize(reach, {"_lo": "_p_lo", "_hi": "_p_hi"}, bounds)
-        queries = (reach.select(F.col("q").alias("_idx"), "id", "features", "_range",
-                                F.explode(F.sequence("_lo", "_hi")).alias("_target"))
-                   .where(F.col("_target") != F.col("_range")).drop("_range"))
-        cross = (queries.groupBy("_target")
-                 .cogroup(proj.select("_idx", "id", "features", F.col("_range").alias("_target")).groupBy("_target"))
-                 .applyInPandas(_cross_knn(k), _CAND_SCHEMA))
-        cands = cands.unionByName(cross.select("q", "nb", "nb_id", "dist"))
-    flat = cands.select("q", F.explode(F.arrays_zip("dist", "nb_id", "nb")).alias("c"))
-    best = flat.groupBy("q").agg(F.slice(F.array_sort(F.collect_list(F.struct("c.dist", "c.nb_id", "c.nb"))), 1, k)
-                                 .alias("top"))
-    return best.select(F.col("q").alias("_idx"), F.col("top.nb").alias("nb"), F.col("top.nb_id").alias("nb_id"),
-                       F.col("top.dist").alias("dist"))
+    boxed, own = search_boxes(points, k + 1, rows_per_box, rows if rows is not None else points.count())
+    searches = own.select("q", "features", "radius", F.explode("others").alias("_box"))
+    # One row per box, and the tree has at most SAMPLE_ROWS / 10 boxes.
+    parts = F.broadcast(searches.groupBy("_box").agg(F.ceil(F.count("q") / SEARCHES_PER_TASK).alias("_parts")))
+    searches = searches.join(parts, "_box").withColumn("_part", F.pmod(F.xxhash64("q"), "_parts")).drop("_parts")
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
+    targets = boxed.join(parts, "_box").withColumn("_part", every_part).drop("_parts")
+    others = (searches.groupBy("_box", "_part").cogroup(targets.groupBy("_box", "_part"))
+              .applyInPandas(_search_other_box(k + 1), "q long, dist double, nb_id long, nb long"))
+    near = (own.select("q", F.inline(F.arrays_zip("dist", "nb_id", "nb"))).unionByName(others)
+            .select("q", F.struct("dist", "nb_id", "nb").alias("c"))
+            .groupBy("q").agg(F.slice(F.array_sort(F.collect_list("c")), 1, k + 1).alias("near")))
+    by_vector = own.select("q", "features").join(near, "q").select("features", "near")
+    top = F.slice(F.filter("near", lambda c: c["nb"] != F.col("_idx")), 1, k)
+    return (points.select("_idx", "features").join(by_vector, "features").select("_idx", top.alias("top"))
+            .select("_idx", F.col("top.nb").alias("nb"), F.col("top.dist").alias("dist")))
 
 
 def smote(df: DataFrame, label: str = "default_flg", features: str = "features", seed: int = 42,

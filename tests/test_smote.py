@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from credrisk.operators.smote import nearest_neighbours, smote
+from credrisk.operators.smote import nearest_neighbours, search_boxes, smote
 
 
 def brute_neighbours(x, ids, k=5):
@@ -54,17 +54,34 @@ def test_synthetic_rows_lie_between_a_row_and_a_near_neighbour(spark):
         assert found
 
 
-@pytest.mark.parametrize("per_range", [10_000, 15])
-def test_neighbours_are_exact_across_ranges(spark, per_range):
+@pytest.mark.parametrize("per_box", [10_000, 15])
+def test_neighbours_are_exact_across_boxes(spark, per_box):
     rng = np.random.default_rng(7)
-    pts = rng.normal(size=(120, 4)).round(2)
+    pts = np.hstack([rng.normal(size=(160, 3)).round(1), np.eye(3)[rng.integers(0, 3, 160)]])
     pts[10] = pts[11]
-    rows = [(i, int(i // 3), pts[i].tolist()) for i in range(len(pts))]
+    pts[100:140] = pts[100]  # many equal rows
+    rows = [(i, None if i == 5 else int(i // 3), pts[i].tolist()) for i in range(len(pts))]
     df = spark.createDataFrame(rows, "_idx long, id long, features array<double>")
-    got = {r["_idx"]: r["nb"] for r in nearest_neighbours(df, 5, rows_per_range=per_range).collect()}
-    ids = np.array([r[1] for r in rows])
+    got = {r["_idx"]: r["nb"] for r in nearest_neighbours(df, 5, rows_per_box=per_box).collect()}
+    ids = np.array([2 ** 63 - 1 if r[1] is None else r[1] for r in rows])
+    assert len(got) == len(pts)
     for i in range(len(pts)):
-        d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        diff = pts - pts[i]
+        d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
         d[i] = np.inf
         want = np.lexsort((np.arange(len(pts)), ids, d))[:5].tolist()
         assert got[i] == want, i
+
+
+def test_a_larger_class_is_searched_to_a_smaller_share(spark):
+    shares = []
+    for n in (500, 8000):
+        rng = np.random.default_rng(3)
+        pts = np.hstack([rng.normal(size=(n, 2)), np.eye(4)[rng.integers(0, 4, n)]])
+        df = spark.createDataFrame([(i, i, p.tolist()) for i, p in enumerate(pts)],
+                                   "_idx long, id long, features array<double>")
+        boxed, own = search_boxes(df, 6, 100, n)
+        sizes = {r["_box"]: r["count"] for r in boxed.groupBy("_box").count().collect()}
+        visited = sum(sizes[box] for r in own.select("others").collect() for box in r["others"])
+        shares.append(visited / n ** 2)
+    assert shares[1] < shares[0] / 4 and shares[1] < 0.05
