@@ -83,3 +83,18 @@ def test_pca_matches_numpy(spark, sf0001):
     assert abs(proj["pc1"].mean()) < 1e-9 and abs(proj["pc2"].mean()) < 1e-9
     assert proj["pc1"].var() == pytest.approx(vals[0], rel=1e-6)
     assert proj["pc2"].var() == pytest.approx(vals[1], rel=1e-6)
+
+
+def test_balanced_table_keeps_every_row_and_evens_the_classes(spark, sf0001):
+    before = fs.encode_features(spark, sf0001).toPandas()
+    after = fs.smote_balance(spark, sf0001).toPandas()
+    assert sorted(after.loc[~after["synthetic"], "id"]) == sorted(before["id"])
+    assert after["default_flg"].value_counts().nunique() == 1
+    assert after.loc[after["synthetic"], "id"].isna().all()
+
+
+def test_balanced_projection_is_centred_on_even_classes(spark, sf0001):
+    rows = fs.pca_balanced_projection(spark, sf0001).toPandas()
+    assert rows["default_flg"].value_counts().nunique() == 1
+    assert abs(rows["pc1"].mean()) < 1e-9 and abs(rows["pc2"].mean()) < 1e-9
+    assert rows["pc1"].var() >= rows["pc2"].var() > 0

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from credrisk.operators import models
 from credrisk.operators.metrics import classification_report
 from credrisk.plans import evaluation as ev
 from credrisk.plans import feature_study as fs
@@ -151,3 +152,32 @@ def test_balanced_jobs_have_equal_classes(spark, sf0001):
     for job in (fs.smote_balance, fs.pca_balanced_projection):
         sizes = [r["count"] for r in job(spark, sf0001).groupBy("default_flg").count().collect()]
         assert len(sizes) == 2 and sizes[0] == sizes[1]
+
+
+def test_probabilities_cover_every_row_and_follow_the_features(spark, sf001):
+    table = tr.training_rows(spark, sf001)
+    rows = ev.predict_default_probability(spark, sf001).toPandas()
+    assert sorted(rows["id"]) == sorted(r["id"] for r in table.select("id").collect())
+    assert rows["probability"].between(0, 1).all()
+    assert (rows["prediction"] == (rows["probability"] > 0.5)).all()
+    ranks = rows["probability"].rank()
+    late = rows["default_flg"] == 1
+    auc = (ranks[late].sum() - late.sum() * (late.sum() + 1) / 2) / (late.sum() * (~late).sum())
+    assert auc >= 0.68
+    features = [c for c in table.columns if c not in ("id", "default_flg")]
+    twice = table.unionByName(table.limit(5)).select("id", "default_flg", *features)
+    scored = models.score(tr.served_model(spark, sf001), twice)
+    assert scored.groupBy(*features).agg(F.count_distinct("probability_default").alias("n")).where("n > 1").isEmpty()
+
+
+def test_rule_row_is_fixed_by_the_split(spark, sf001):
+    got = {r["method"]: r for r in ev.rule_vs_model_comparison(spark, sf001).collect()}
+    test = tr.split_rows(spark, sf001, tr.SEED).where("split = 'test'").toPandas()
+    approved = ((test["Score_bki"] <= -1.7) & (test["appl_rej_cnt"] == 0) & (test["out_request_cnt"] <= 3)
+                & (test["region_rating"] >= 50))
+    late = test["default_flg"] == 1
+    assert set(got) == {"rule", "model"} and got["rule"]["n"] == got["model"]["n"] == len(test)
+    assert got["rule"]["approved_share"] == pytest.approx(approved.mean())
+    assert got["rule"]["approved_default_rate"] == pytest.approx(late[approved].mean())
+    assert got["rule"]["f1"] == pytest.approx(2 * (late & ~approved).sum() / (late.sum() + (~approved).sum()))
+    assert 0 < got["model"]["approved_default_rate"] < late.mean()
