@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEIGHBOURS = 5
 ROWS_PER_BOX = 1000
-# The tree is grown on about this many rows, with at least 10 of them in a box.
+# The tree is grown on about this many rows; a box with 10 of them or fewer is not cut again.
 SAMPLE_ROWS = 100_000
 # Rows that search one box are split over tasks of this size.
 SEARCHES_PER_TASK = 20_000
@@ -179,7 +179,7 @@ def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, rows_per_box: int
     """
     boxed, own = search_boxes(points, k + 1, rows_per_box, rows if rows is not None else points.count())
     searches = own.select("q", "features", "radius", F.explode("others").alias("_box"))
-    # One row per box, and the tree has at most SAMPLE_ROWS / 10 boxes.
+    # One row per box, and there are no more boxes than sampled rows.
     parts = F.broadcast(searches.groupBy("_box").agg(F.ceil(F.count("q") / SEARCHES_PER_TASK).alias("_parts")))
     searches = searches.join(parts, "_box").withColumn("_part", F.pmod(F.xxhash64("q"), "_parts")).drop("_parts")
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
