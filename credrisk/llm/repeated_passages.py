@@ -6,6 +6,9 @@ suffix stands for several windows, and about one word in eight starts an indexed
 shuffled by prefix. Under each prefix, windows of equal content form an inner node of the tree at window depth,
 and all its leaves but the earliest repeat it.
 
+Prefixes vary in length. One with more suffixes than a task should hold at once, such as a common phrase in
+ever different surroundings, grows to the whole window: each of its windows is shuffled by its own content.
+
 Each task first settles the repeats among its own texts, so a passage that very many documents share reaches
 the shuffle once per task and batch, not once per document.
 """
@@ -17,6 +20,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,10 @@ WINDOW = 20
 PREFIX = 6
 #: Bytes kept of a window's hash; together with its prefix's hash they identify its content.
 HASH_BYTES = 6
+#: Suffixes from which a prefix counts as crowded and is lengthened.
+CROWDED = 2_000
+#: Crowded prefixes are found from one in so many suffixes.
+SAMPLED = 16
 
 _SUFFIX = "prefix long, doc_id long, start int, windows int, contents binary"
 _REPEAT = ["doc_id", "start", "windows"]
@@ -56,8 +64,11 @@ def _later(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     return later
 
 
-def _suffixes(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Indexed suffixes of a batch with the windows they stand for; without contents, windows known to repeat."""
+def _suffixes(texts: pa.RecordBatch, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Indexed suffixes of a batch with the windows they stand for; without contents, windows known to repeat.
+
+    Under a crowded prefix every window is a suffix of its own, and its prefix is the whole window.
+    """
     texts = texts.take(pa.array(np.argsort(np.asarray(texts.column("doc_id")), kind="stable")))
     words, first = word_hashes(texts.column("text"))
     counts = np.diff(first)
@@ -76,10 +87,17 @@ def _suffixes(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             continue
         begins = np.concatenate([[0], np.flatnonzero(np.diff(chosen[some])) + 1])
         sizes = np.diff(np.concatenate([begins, [len(some)]]))
+        split = np.isin(prefixes[chosen[some][begins]], crowded) & (not repeats)
+        if split.any():
+            single = np.repeat(split, sizes)
+            single[begins] = True
+            split, begins = np.repeat(split, sizes)[single], np.flatnonzero(single)
+            sizes = np.diff(np.concatenate([begins, [len(some)]]))
         offsets = at[some] - np.repeat(at[some][begins], sizes)
         data = b"" if repeats else windows[at[some]].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
         ends = np.concatenate([begins, [len(some)]]) * (0 if repeats else HASH_BYTES)
         prefix = prefixes[chosen[some][begins]]
+        prefix = np.where(split, mix(windows[at[some][begins]] + mix(prefix)), prefix)
         if repeats:  # settled already, so these rows need not meet under their prefix
             prefix = mix(doc[some][begins].astype(np.uint64) + (start[some][begins].astype(np.uint64) << np.uint64(40)))
         contents = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
@@ -116,21 +134,39 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = found != 0
         yield pa.RecordBatch.from_arrays([pa.array(doc[some]), pa.array(start[some]), pa.array(found[some].astype(np.int32))], _REPEAT)
         if len(prefix):
-            last = np.concatenate([np.full(carried, bool(prefix[0] == prefix[-1])), prefix[owner] == prefix[-1]]) & ~later
+            last = np.flatnonzero(np.concatenate([np.full(carried, bool(prefix[0] == prefix[-1])), prefix[owner] == prefix[-1]]) & ~later)
+            last = last[np.unique(keys[last], return_index=True)[1]]
             seen = keys[last], docs[last], starts[last]
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Windows of docs that repeat an earlier one: doc_id, start (a word), windows (bit i: start + i repeats)."""
+def indexed_suffixes(docs: DataFrame) -> DataFrame:
+    """The suffixes of all docs, of which no prefix has many more than CROWDED with differing windows."""
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch):
+                for found in _suffixes(part, np.zeros(0, np.uint64)):
+                    place = np.asarray(found.column("doc_id")).astype(np.uint64) + (np.asarray(found.column("start")).astype(np.uint64) << np.uint64(40))
+                    some = (mix(place) % np.uint64(SAMPLED) == 0) & (np.asarray(pc.binary_length(found.column("contents"))) > 0)
+                    yield pa.RecordBatch.from_arrays([found.column("prefix").filter(pa.array(some))], ["prefix"])
+
+    # At most one prefix for CROWDED suffixes, 8 bytes each.
+    many = (texts.mapInArrow(sample, "prefix long").groupBy("prefix").count()
+            .where(F.col("count") >= CROWDED / SAMPLED).select("prefix").toArrow())
+    crowded = docs.sparkSession.sparkContext.broadcast(np.asarray(many["prefix"]).astype(np.int64).view(np.uint64))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
-                yield from _suffixes(part)
+                yield from _suffixes(part, crowded.value)
+
+    return texts.mapInArrow(suffixes, _SUFFIX)
 
-    indexed = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-               .mapInArrow(suffixes, _SUFFIX))
-    return (indexed.repartition("prefix").sortWithinPartitions("prefix", "doc_id", "start")
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Windows of docs that repeat an earlier one: doc_id, start (a word), windows (bit i: start + i repeats)."""
+    return (indexed_suffixes(docs).repartition("prefix").sortWithinPartitions("prefix", "doc_id", "start")
             .mapInArrow(_repeats, "doc_id long, start int, windows int"))
 
 
