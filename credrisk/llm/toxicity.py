@@ -1,10 +1,15 @@
 """Toxicity by two Kneser-Ney models, one of toxic and one of ordinary texts.
 
-Each model estimates words by absolute discounting. What the discount frees goes to a word's leading
-letters, and what is discounted there to counts that both classes share: in how many words a beginning
-occurs at all. So an unseen form of a toxic word still speaks for its class, and a word that is merely rare
-speaks for neither. A text's score comes from the length-normalised difference of its two log-likelihoods,
-over the whole text and over its most toxic word.
+Each model estimates a word from the word before it by absolute discounting. What the discount frees goes to
+the word alone, then to its leading letters, and there to counts that both classes share: after how many
+different words a word occurs, and in how many words a beginning. So a phrase of ordinary words can be toxic,
+an unseen form of a toxic word still speaks for its class, and a word that is merely rare speaks for neither.
+A text's score comes from the length-normalised difference of its two log-likelihoods, over the whole text and
+over its most toxic word, each with the words in context and alone.
+
+A word's log-likelihood ratio is a sum of what is known of the pair, the word before, the word and its
+beginning. These terms form a table that grows with the corpus. N-grams that no class has seen more often than
+the discount add exactly nothing and are not in it. The most frequent terms go to every task, and the others are joined.
 """
 
 from __future__ import annotations
@@ -14,117 +19,179 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credrisk.functions.columns import seeded_hash
 from credrisk.llm.tables import read_documents, stored, whole_text
-from credrisk.llm.words import pieces, word_hashes
+from credrisk.llm.words import pieces, word_beginnings, word_hashes
 
-#: Words, and word beginnings, are counted in so many hashed buckets each; bounds the model's size.
-BUCKETS = 1 << 20
-#: Leading bytes of a word that form its beginning.
-BEGINNING = 4
-#: Taken off every count: a word seen once or twice in one class says nothing yet.
+#: Taken off every count: an n-gram seen once or twice in one class says nothing yet.
 DISCOUNT = 2.0
-#: Labelled rows that fit the two weights of the score. The word counts come from all labelled rows.
+#: Terms that are sent to every task, 12 bytes each.
+FREQUENT = 2_000_000
+#: Labelled rows that fit the weights of the score. The word counts come from all labelled rows.
 CALIBRATION_ROWS = 20_000
 #: Score from which a text is predicted toxic.
 THRESHOLD = 0.3
 
+#: Tell apart the keys of beginnings, of words as context, and of pairs.
+_BEGINNING, _CONTEXT, _PAIR = 0x2545F4914F6CDD1D, 0x1B03738712FAD5C9, 0x5851F42D4C957F2D
+
 
 @dataclass
 class ToxicityModel:
-    """Estimates per bucket of words and of beginnings, for ordinary (0) and toxic (1) texts."""
+    """Terms (key, value, n) of the log-likelihood ratio, its value without any term, and the score's weights."""
 
-    direct: np.ndarray
-    backoff: np.ndarray
-    shared: np.ndarray
+    terms: DataFrame
+    base: float
     weights: np.ndarray
 
-    def features(self, column: pa.Array) -> np.ndarray:
-        """Mean log-likelihood ratio of each text's words, and that of its most toxic word; 0 without words."""
-        words, beginnings, first = _buckets(column)
-        toxic, ordinary = (self.direct[k][words] + self.backoff[k][beginnings] * self.shared[words] for k in (1, 0))
-        ratios = np.log(toxic / ordinary)
-        lengths = np.diff(first)
-        found = np.zeros((len(column), 2))
-        some = lengths > 0
-        if some.any():
-            begins = first[:-1][some]
-            found[some, 0] = np.add.reduceat(ratios, begins) / lengths[some]
-            found[some, 1] = np.maximum.reduceat(ratios, begins)
-        return found
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        return _logistic(self.features(column) @ self.weights[1:] + self.weights[0])
+@dataclass
+class _Lookup:
+    """The frequent terms by key, and a bitmap of the other keys' low bits (empty if there are none)."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    others: np.ndarray
+    base: float
+
+    def ratios(self, keys: np.ndarray) -> np.ndarray:
+        """What the frequent terms tell of every word: its log-likelihood ratio alone, and what its context adds."""
+        total = np.zeros((keys.shape[1], 2))
+        total[:, 0] = self.base
+        if len(self.keys):
+            for k, own in enumerate(keys):
+                at = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
+                total[:, k // 2] += np.where(self.keys[at] == own, self.values[at], 0)
+        return total
+
+    def open(self, keys: np.ndarray) -> np.ndarray:
+        """Whether a key may be one of the other terms."""
+        low = keys & (8 * len(self.others) - 1)
+        return (self.others[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word, the word before it (0 for a text's first), and the index of each text's first word."""
     words, first = word_hashes(column, fold_case=True)
-    beginnings, _ = word_hashes(column, fold_case=True, prefix=BEGINNING)
-    return (words % np.uint64(BUCKETS)).astype(np.int64), (beginnings % np.uint64(BUCKETS)).astype(np.int64), first
-
-
-def count_words(samples: DataFrame) -> DataFrame:
-    """Counts per bucket over rows of (text, toxic): word, beginning, ordinary, toxic.
-
-    Each task adds up its texts first, so a very common word costs a task one row.
+    words = words.view(np.int64)
+    before = np.concatenate([np.zeros(1, np.int64), words])[:len(words)]
+    before[first[:-1][np.diff(first) > 0]] = 0
+    return words, before, first
+
+
+def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The four keys of every word's terms, and the index of each text's first word."""
+    words, before, first = _ngrams(column)
+    turned = before.view(np.uint64)
+    turned = ((turned << np.uint64(21)) | (turned >> np.uint64(43))).view(np.int64)
+    return np.stack([words, word_beginnings(column).astype(np.int64) ^ _BEGINNING, before ^ _CONTEXT, turned ^ words ^ _PAIR]), first
+
+
+def _features(ratios: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Mean and largest log-likelihood ratio of each text's words, in context and then alone; 0 without words."""
+    lengths = np.diff(first)
+    found = np.zeros((len(lengths), 4))
+    some = lengths > 0
+    if some.any():
+        begins = first[:-1][some]
+        for k, of in enumerate((ratios.sum(axis=1), ratios[:, 0])):
+            found[some, 2 * k] = np.add.reduceat(of, begins) / lengths[some]
+            found[some, 2 * k + 1] = np.maximum.reduceat(of, begins)
+    return found
+
+
+def count_ngrams(samples: DataFrame) -> DataFrame:
+    """Counts over rows of (text, toxic): before, word, beginning, ordinary, toxic, and after_ordinary and after_toxic.
+
+    Rows without before count a word alone; the last two say after how many different words it occurs. Pairs are
+    listed if a class has more of them than the discount takes off.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
-        beginning_of = np.zeros(BUCKETS, np.int64)
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch):
-                words, beginnings, first = _buckets(part.column("text"))
+            for part in pieces(batch, 2 << 20):
+                words, before, first = _ngrams(part.column("text"))
                 toxic = np.repeat(np.asarray(part.column("toxic")), np.diff(first))
-                for k in (0, 1):
-                    counts[k] += np.bincount(words[toxic == k], minlength=BUCKETS)
-                np.maximum.at(beginning_of, words, beginnings)
-        seen = np.flatnonzero(counts.sum(axis=0))
-        for at in range(0, len(seen), 100_000):
-            word = seen[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(word.astype(np.int32)), pa.array(beginning_of[word].astype(np.int32)),
-                 pa.array(counts[0][word]), pa.array(counts[1][word])], ["word", "beginning", "ordinary", "toxic"])
-
-    return (samples.select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInArrow(count, "word int, beginning int, ordinary long, toxic long")
-            .groupBy("word").agg(F.max("beginning").alias("beginning"), F.sum("ordinary").alias("ordinary"),
-                                 F.sum("toxic").alias("toxic")))
-
-
-def _estimate(counts: pa.Table) -> ToxicityModel:
-    word, beginning = np.asarray(counts["word"]), np.asarray(counts["beginning"])
-    words = np.zeros((2, BUCKETS))
-    words[:, word] = np.asarray(counts["ordinary"]), np.asarray(counts["toxic"])
-    begun = np.stack([np.bincount(beginning, words[k][word], BUCKETS) for k in (0, 1)])
-    # Shared by both classes: in how many words a beginning occurs, and which share of its uses a word has.
-    forms = np.bincount(beginning, minlength=BUCKETS) + 0.5
-    direct, backoff = np.empty((2, BUCKETS), np.float32), np.empty((2, BUCKETS), np.float32)
-    for k in (0, 1):
-        total = max(1.0, words[k].sum())
-
-        def freed(of: np.ndarray) -> float:
-            return max(1.0, np.minimum(of, DISCOUNT).sum()) / total
-
-        start = np.maximum(begun[k] - DISCOUNT, 0) / total + freed(begun[k]) * forms / forms.sum()
-        direct[k] = np.maximum(words[k] - DISCOUNT, 0) / total
-        backoff[k] = freed(words[k]) * start / (begun.sum(axis=0) + 1)
-    return ToxicityModel(direct, backoff, (words.sum(axis=0) + 0.5).astype(np.float32), np.zeros(3))
+                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(words), pa.array(word_beginnings(part.column("text"))),
+                                                  pa.array(toxic.astype(np.int32))], ["before", "word", "beginning", "toxic"])
+
+    pairs = (samples.select("text", F.col("toxic").cast("int").alias("toxic"))
+             .mapInArrow(ngrams, "before long, word long, beginning int, toxic int")
+             .groupBy("before", "word").agg(F.max("beginning").alias("beginning"), F.sum(1 - F.col("toxic")).alias("ordinary"),
+                                            F.sum("toxic").alias("toxic")))
+    return (pairs.selectExpr(f"""inline(array_compact(array(
+                named_struct('before', CAST(NULL AS long), 'word', word, 'beginning', beginning, 'ordinary', ordinary, 'toxic', toxic, 'after_ordinary', least(ordinary, 1L), 'after_toxic', least(toxic, 1L)),
+                IF(before <> 0 AND greatest(ordinary, toxic) > {DISCOUNT},
+                   named_struct('before', before, 'word', word, 'beginning', beginning, 'ordinary', ordinary, 'toxic', toxic, 'after_ordinary', least(ordinary, 1L), 'after_toxic', least(toxic, 1L)), NULL))))""")
+            .groupBy("before", "word").agg(F.max("beginning").alias("beginning"), *[F.sum(c).alias(c) for c in ("ordinary", "toxic", "after_ordinary", "after_toxic")]))
+
+
+def _kept(count: str) -> Column:
+    return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
+
+
+def _estimate(counts: DataFrame) -> tuple[DataFrame, float]:
+    """The terms of the log-likelihood ratio, and its value for a word of which nothing is known."""
+    classes = ("ordinary", "toxic")
+    # A word alone counts once for each word that it follows, so copied passages don't weigh more than their text.
+    words = counts.where("before IS NULL").select("word", "beginning", *[F.col(c).alias(f"seen_{c}") for c in classes],
+                                                  *[F.col(f"after_{c}").alias(c) for c in classes])
+    begun = stored(words.groupBy("beginning").agg(*[F.sum(c).alias(f"begun_{c}") for c in classes], F.count(F.lit(1)).alias("forms")),
+                   "word-beginnings")
+
+    def sums(df: DataFrame, prefix: str) -> dict:
+        row = df.agg(*[F.sum(prefix + c).alias(f"total_{c}") for c in classes],
+                     *[F.sum(F.least(F.col(prefix + c), F.lit(DISCOUNT))).alias(f"freed_{c}") for c in classes], F.count(F.lit(1)).alias("n")).first()
+        return {k: float(v or 0) for k, v in row.asDict().items()}
+
+    of_words, of_begun = sums(words, ""), sums(begun, "begun_")
+    total = {c: max(1.0, of_words[f"total_{c}"]) for c in classes}
+    freed, freed_begun = ({c: max(1.0, of[f"freed_{c}"]) / total[c] for c in classes} for of in (of_words, of_begun))
+    forms = of_words["n"] + 0.5 * (of_begun["n"] + 1)
+    base = float(np.log(freed["toxic"] * freed_begun["toxic"] / freed["ordinary"] / freed_begun["ordinary"]))
+
+    begun = begun.select("*", *[(freed[c] * (_kept(f"begun_{c}") / total[c] + freed_begun[c] * (F.col("forms") + 0.5) / forms)).alias(f"start_{c}")
+                                for c in classes]).withColumn("start", F.log(F.col("start_toxic") / F.col("start_ordinary")))
+    share = (F.col("ordinary") + F.col("toxic") + 0.5) / (F.col("begun_ordinary") + F.col("begun_toxic") + 1)
+    # Only words and beginnings that a class has seen more often than the discount have terms of their own.
+    known = (words.where(F.greatest("seen_ordinary", "seen_toxic") > DISCOUNT).join(begun, "beginning")
+             .select("word", "start", "seen_ordinary", "seen_toxic", *[(_kept(c) / total[c] + F.col(f"start_{c}") * share).alias(f"p_{c}") for c in classes]))
+    known = stored(known.withColumn("alone", F.log(F.col("p_toxic") / F.col("p_ordinary"))), "word-estimates")
+    pairs = counts.where("before IS NOT NULL").select("before", "word", *[F.col(c).alias(f"pair_{c}") for c in classes])
+    # What a word leaves to words that it seldom precedes; the end of a text counts among these.
+    left = [(1 - F.col(f"followed_{c}") / F.greatest(F.col(f"seen_{c}"), F.lit(1))).alias(f"left_{c}") for c in classes]
+    contexts = stored(pairs.groupBy("before").agg(*[F.sum(_kept(f"pair_{c}")).alias(f"followed_{c}") for c in classes])
+                      .join(known.select(F.col("word").alias("before"), "seen_ordinary", "seen_toxic"), "before")
+                      .select("before", *[F.col(f"seen_{c}").alias(f"before_{c}") for c in classes], *left)
+                      .withColumn("context", F.log(F.col("left_toxic") / F.col("left_ordinary"))), "word-contexts")
+    after = [_kept(f"pair_{c}") / F.greatest(F.col(f"before_{c}"), F.lit(1)) + F.col(f"left_{c}") * F.col(f"p_{c}") for c in classes]
+    turned = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43))
+
+    def terms(df: DataFrame, key: Column, value: Column, prefix: str) -> DataFrame:
+        return df.select(key.alias("key"), value.cast("float").alias("value"), (F.col(f"{prefix}ordinary") + F.col(f"{prefix}toxic")).alias("n"))
+
+    return (terms(known, F.col("word"), F.col("alone") - F.col("start"), "seen_")
+            .union(terms(begun.where(F.greatest("begun_ordinary", "begun_toxic") > DISCOUNT),
+                         F.col("beginning").cast("long").bitwiseXOR(F.lit(_BEGINNING)), F.col("start") - base, "begun_"))
+            .union(terms(contexts, F.col("before").bitwiseXOR(F.lit(_CONTEXT)), F.col("context"), "before_"))
+            .union(terms(pairs.join(known, "word").join(contexts, "before"), turned.bitwiseXOR(F.col("word")).bitwiseXOR(F.lit(_PAIR)),
+                         F.log(after[1] / after[0]) - F.col("context") - F.col("alone"), "pair_"))), base
 
 
 def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps with a slight ridge; a single class gives its constant score."""
     if not 0 < toxic.sum() < len(toxic):
-        return np.array([30.0 if toxic.any() else -30.0, 0, 0])
+        return np.array([30.0 if toxic.any() else -30.0, 0, 0, 0, 0])
     x = np.column_stack([np.ones(len(features)), features])
-    weights, ridge = np.zeros(3), np.diag([1e-6, 0.1, 0.1])
+    weights, ridge = np.zeros(5), np.diag([1e-6, 0.1, 0.1, 0.1, 0.1])
     for _ in range(50):
         p = _logistic(x @ weights)
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - toxic) + ridge @ weights)
@@ -134,38 +201,78 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _with_features(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """docs with the column _features, an array of four numbers computed from text."""
+    n, others, bits = model.terms.count(), None, np.zeros(0, np.uint8)
+    frequent = model.terms
+    if n > FREQUENT:
+        least = model.terms.agg(F.percentile_approx("n", F.lit(1 - FREQUENT / n), F.lit(10_000))).first()[0]
+        frequent, others = model.terms.where(F.col("n") > least), model.terms.where(F.col("n") <= least)
+        bits = np.zeros(max(4096, 1 << (n - 1).bit_length()), np.uint8)
+        low = F.col("key").bitwiseAND(F.lit(8 * len(bits) - 1)) + 1
+        for row in (others.groupBy(F.bitmap_bucket_number(low).alias("block"))
+                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position(low)).alias("bits")).toLocalIterator()):
+            bits[(row["block"] - 1) * 4096:row["block"] * 4096] = np.frombuffer(row["bits"], np.uint8)
+    table = frequent.select("key", "value").toArrow()
+    keys, values = np.asarray(table["key"]).astype(np.int64), np.asarray(table["value"]).astype(np.float32)
+    order = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast(_Lookup(keys[order], values[order], bits, model.base))
+
+    def rows(found: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * 4), pa.array(found.reshape(-1)))
+
+    if others is None:
+        @F.arrow_udf("array<double>")
+        def features(text: pa.Array) -> pa.Array:
+            keys, first = _keys(text)
+            return rows(_features(shared.value.ratios(keys), first))
+
+        return docs.withColumn("_features", features(whole_text()))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch):
+                keys, first = _keys(part.column("text"))
+                owner = np.repeat(np.arange(part.num_rows), np.diff(first))
+                kind, at = np.nonzero(may := shared.value.open(keys))
+                yield pa.RecordBatch.from_arrays([part.column("text_key").take(pa.array(owner[at])), pa.array(2 * (at - first[owner[at]]) + kind // 2),
+                                                  pa.array(keys[may])], ["text_key", "place", "key"])
+
+    @F.arrow_udf("array<double>")
+    def all_features(text: pa.Array, places: pa.Array, values: pa.Array) -> pa.Array:
+        keys, first = _keys(text)
+        ratios = shared.value.ratios(keys)
+        counts = np.asarray(pc.list_value_length(places).fill_null(0))
+        np.add.at(ratios.reshape(-1), 2 * np.repeat(first[:-1], counts) + np.asarray(places.flatten()), np.asarray(values.flatten()))
+        return rows(_features(ratios, first))
+
+    text_key = F.xxhash64(whole_text())
+    found = (docs.select(text_key.alias("text_key"), whole_text().alias("text")).mapInArrow(look_up, "text_key long, place long, key long").distinct()
+             .join(others.select("key", "value"), "key").groupBy(F.col("text_key").alias("_text_key"))
+             .agg(F.collect_list("place").alias("_places"), F.collect_list("value").alias("_values")))
+    return (docs.join(found, text_key == F.col("_text_key"), "left")
+            .withColumn("_features", all_features(whole_text(), "_places", "_values")).drop("_text_key", "_places", "_values"))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from docs (doc_id, text) and labels (doc_id, toxic as 0 or 1; other rows are left out)."""
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    model = _estimate(count_words(texts.join(known, "doc_id").select("text", "toxic")).toArrow())
-    sample = known.orderBy(seeded_hash(5, "calibration", "doc_id")).limit(CALIBRATION_ROWS)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch):
-                found = shared.value.features(part.column("text"))
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), part.column("toxic")],
-                                                 ["mean", "most", "toxic"])
-
-    # The sample has at most CALIBRATION_ROWS rows of two numbers.
-    rows = (texts.join(F.broadcast(stored(sample, "toxicity-sample")), "doc_id").select("text", "toxic")
-            .mapInArrow(features, "mean double, most double, toxic int").toArrow())
-    model.weights = _fit_weights(np.column_stack([np.asarray(rows["mean"]), np.asarray(rows["most"])]),
-                                 np.asarray(rows["toxic"]))
+    terms, base = _estimate(stored(count_ngrams(texts.join(known, "doc_id").select("text", "toxic")), "ngram-counts"))
+    model = ToxicityModel(stored(terms, "toxicity-terms"), base, np.zeros(5))
+    sample = stored(known.orderBy(seeded_hash(5, "calibration", "doc_id")).limit(CALIBRATION_ROWS), "toxicity-sample")
+    # The sample has at most CALIBRATION_ROWS rows of four numbers.
+    rows = _with_features(texts.join(F.broadcast(sample), "doc_id"), model).select(
+        *[F.col("_features")[k].alias(f"x{k}") for k in range(4)], "toxic").toArrow()
+    model.weights = _fit_weights(np.column_stack([np.asarray(rows[f"x{k}"]) for k in range(4)]), np.asarray(rows["toxic"]))
     return model
 
 
-def toxicity(model: ToxicityModel, spark: SparkSession) -> Column:
-    """Score of the column text, 0 to 1; a null or empty text scores as one without any evidence."""
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(text: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(text), pa.float64())
-
-    return score(whole_text())
+def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """docs with the score of the column text, 0 to 1; a null or empty text scores as one without any evidence."""
+    w = [float(x) for x in model.weights]
+    z = sum((w[k + 1] * F.col("_features")[k] for k in range(4)), F.lit(w[0]))
+    return _with_features(docs, model).withColumn(name, 1 / (1 + F.exp(-F.greatest(F.least(z, F.lit(30.0)), F.lit(-30.0))))).drop("_features")
 
 
 def is_held_out() -> Column:
@@ -184,10 +291,10 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     A table without toxic labels scores 0 throughout. Repeated rows score alike.
     """
     docs = read_documents(spark, base_dir)
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), toxicity(_train_on(docs, base_dir), spark).alias("score"))
+    scored = with_toxicity(docs, _train_on(docs, base_dir), "score").select("doc_id", is_held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that aren't predicted toxic, with all their columns."""
-    return docs.where(toxicity(_train_on(docs, base_dir), spark) < THRESHOLD)
+    return with_toxicity(docs, _train_on(docs, base_dir), "_toxicity").where(F.col("_toxicity") < THRESHOLD).drop("_toxicity")

@@ -82,6 +82,17 @@ def word_hashes(column: pa.Array, fold_case: bool = False, prefix: int | None =
     return mix(hashes + lengths.astype(np.uint64)), first
 
 
+def word_beginnings(column: pa.Array) -> np.ndarray:
+    """The first four bytes of every word as one number, with A-Z as a-z; a shorter word ends in zeros."""
+    raw, offsets = text_bytes(column)
+    starts, ends, _ = word_spans(raw, offsets)
+    found = np.zeros(len(starts), np.uint32)
+    for k in range(4):
+        letters = _FOLDED[raw[np.minimum(starts + k, len(raw) - 1)]]
+        found = (found << np.uint32(8)) | np.where(starts + k < ends, letters, 0).astype(np.uint32)
+    return found.view(np.int32)
+
+
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """Order-dependent hash of every run of `length` consecutive words, runs across texts included."""
     total = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
