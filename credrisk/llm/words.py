@@ -7,16 +7,19 @@ empty texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes hashed at a time; bounds the temporary arrays for very long texts.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text in a slice whose temporary arrays stay in the processor's cache.
+IN_CACHE = 1 << 19
+#: Longer words, in bytes, are hashed one by one.
+LONG_WORD = 64
 
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: 1 for every byte of a word, 0 for white space.
+_IS_WORD = bytes(int(b != 0x20 and not 0x09 <= b <= 0x0D) for b in range(256))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,9 +34,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return h
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
-_FOLDED = np.arange(256)
-_FOLDED[ord("A"):ord("Z") + 1] += 32
+#: Every byte with A-Z as a-z.
+_FOLDED = bytes(range(256)).lower()
+#: Masks of the lowest 0 to 8 bytes.
+_LOWEST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +51,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte offsets at which words start and end, and the index of each text's first word."""
-    inside = _IS_WORD[raw]
+    inside = np.frombuffer(raw.tobytes().translate(_IS_WORD), bool)
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -58,37 +62,36 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(column: pa.Array, fold_case: bool = False, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and the index of each text's first word (one more entry than texts).
 
-    With fold_case, A-Z count as a-z; other letters stay as they are. With prefix, only so many leading
-    bytes of a word count.
+    With fold_case, A-Z count as a-z; other letters stay as they are. Words are read eight bytes at a time.
     """
     raw, offsets = text_bytes(column)
     starts, ends, first = word_spans(raw, offsets)
-    values = _BYTE_VALUES[_FOLDED] if fold_case else _BYTE_VALUES
-    lengths = ends - starts if prefix is None else np.minimum(ends - starts, prefix)
-    powers = np.cumprod(np.full(int(lengths.max(initial=1)), _MULTIPLIER))
-    hashes = np.empty(len(starts), np.uint64)
-    done = np.concatenate([[0], np.cumsum(lengths)])
-    at = 0
-    while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(done, done[at] + BLOCK_BYTES, side="right")) - 1)
-        begins = done[at:to] - done[at]
-        within = np.arange(done[to] - done[at]) - np.repeat(begins, lengths[at:to])
-        places = within + np.repeat(starts[at:to], lengths[at:to])
-        hashes[at:to] = np.add.reduceat(values[raw[places]] * powers[within], begins)
-        at = to
-    return mix(hashes + lengths.astype(np.uint64)), first
+    data = raw.tobytes().translate(_FOLDED if fold_case else None) + bytes(8)
+    eights = np.ndarray(len(raw) + 1, "<u8", data, strides=(1,))  # the eight bytes from every place on
+    lengths = ends - starts
+    hashes = lengths.astype(np.uint64) * _MULTIPLIER
+    some = np.flatnonzero(lengths <= LONG_WORD)
+    at, left = starts[some], lengths[some]
+    while len(some):
+        hashes[some] = mix(hashes[some] * _MULTIPLIER + (eights[at] & _LOWEST[np.minimum(left, 8)]))
+        more = left > 8
+        some, at, left = some[more], at[more] + 8, left[more] - 8
+    for k in np.flatnonzero(lengths > LONG_WORD):
+        hashes[k] = int.from_bytes(blake2b(data[starts[k]:ends[k]], digest_size=8).digest(), "little")
+    return hashes, first
 
 
 def word_beginnings(column: pa.Array) -> np.ndarray:
     """The first four bytes of every word as one number, with A-Z as a-z; a shorter word ends in zeros."""
     raw, offsets = text_bytes(column)
     starts, ends, _ = word_spans(raw, offsets)
+    folded = np.frombuffer(raw.tobytes().translate(_FOLDED), np.uint8)
     found = np.zeros(len(starts), np.uint32)
     for k in range(4):
-        letters = _FOLDED[raw[np.minimum(starts + k, len(raw) - 1)]]
+        letters = folded[np.minimum(starts + k, len(raw) - 1)]
         found = (found << np.uint32(8)) | np.where(starts + k < ends, letters, 0).astype(np.uint32)
     return found.view(np.int32)
 
