@@ -6,6 +6,8 @@ tiny result whatever the number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,20 +65,22 @@ def classification_report(df: DataFrame, label_col: str, prediction_col: str) ->
     return c.select(F.inline(rows))
 
 
-def roc_auc(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
-    """Exact area under the ROC curve; a tied score counts one half.
+def roc_auc(df: DataFrame, score_col: str, label_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Exact area under the ROC curve, of all rows or per group; a tied score counts one half.
 
-    One row: n_pos, n_neg, auc (null when a class is absent).  Scores are
-    counted per distinct value, then the negatives below each score come from
+    One row (per group that has a scored row of a known class): n_pos, n_neg, auc (null when a class is
+    absent).  Scores are counted per distinct value, then the negatives below each score come from
     bucketed running totals, so no task ever holds the whole score range.
     """
+    groups = list(group_cols)
     s, y = F.col(score_col).cast("double"), F.col(label_col)
-    per_score = (df.where(s.isNotNull() & y.isin(0, 1)).groupBy(s.alias("_s"))
+    per_score = (df.where(s.isNotNull() & y.isin(0, 1)).groupBy(*groups, s.alias("_s"))
                  .agg(F.count_if(y == 1).cast("double").alias("_pos"), F.count_if(y == 0).cast("double").alias("_neg")))
-    rt = running_totals(per_score, "_s", ["_neg"])
+    rt = running_totals(per_score, "_s", ["_neg"], groups)
     won = F.col("_pos") * (F.col("_neg_cum") - F.col("_neg")) + F.lit(0.5) * F.col("_pos") * F.col("_neg")
-    agg = rt.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("q"), F.sum(won).alias("w"))
+    agg = rt.groupBy(*groups).agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("q"), F.sum(won).alias("w"))
     return agg.select(
+        *groups,
         F.coalesce(F.col("p"), F.lit(0.0)).cast("long").alias("n_pos"),
         F.coalesce(F.col("q"), F.lit(0.0)).cast("long").alias("n_neg"),
         F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("w") / (F.col("p") * F.col("q"))).alias("auc"),

@@ -7,11 +7,13 @@ joins them on ``id`` and keeps complete labelled rows (NaN counts as null).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from credrisk.operators import metrics, segments
+from credrisk.operators import metrics, rule_search, segments
 from credrisk.operators.cleaning import analysis_rows, join_labels
 from credrisk.plans.reference_sql import ANALYSIS_ROWS_SQL as _ROWS
 from credrisk.plans.reference_sql import RULE_SQL as _RULE
+from credrisk.schema import LABEL
 from credrisk.session import new_output_dir
 from credrisk.sources.tables import read_applications, read_labels
 
@@ -36,6 +38,14 @@ def rule_approved_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.rule_approved(analysis_table(spark, base_dir))
 
 
+def approval_rule_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The thresholds of the approval rule that no others beat on both approvals and default rate."""
+    rows = analysis_table(spark, base_dir).select("Score_bki", "appl_rej_cnt", "out_request_cnt", "region_rating", LABEL).checkpoint()
+    best = rule_search.unbeaten(rule_search.rule_outcomes(rows))
+    return best.select("max_score", "max_rejections", "max_enquiries", "min_region", "n_pass",
+                       (F.col("n_pass") / F.lit(max(1, rows.count()))).alias("pass_share"), "default_rate")
+
+
 def default_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default rate per value of past rejections, enquiries and region rating, lowest first."""
     return segments.default_rate_by(analysis_table(spark, base_dir))
@@ -209,3 +219,18 @@ UNION ALL SELECT 'accuracy', acc, acc, acc, n FROM f
 UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n FROM f
 UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0), coalesce((r0 * s0 + r1 * s1) / nullif(n, 0), 0),
                  coalesce((f1_0 * s0 + f1_1 * s1) / nullif(n, 0), 0), n FROM f"""
+
+APPROVAL_RULE_SEARCH_SQL = f"""
+WITH rows AS ({_ROWS}),
+rules AS (
+  SELECT s AS max_score, j AS max_rejections, q AS max_enquiries, g AS min_region, count(*) AS n_pass,
+         avg(CAST(default_flg AS DOUBLE)) AS default_rate
+  FROM (SELECT CAST(-i AS DOUBLE) / 10 AS s FROM range(5, 31) t(i)), (SELECT CAST(j AS INTEGER) AS j FROM range(6) t(j)),
+       (SELECT CAST(q AS INTEGER) AS q FROM range(6) t(q)), (SELECT CAST(g AS INTEGER) AS g FROM range(20, 81, 10) t(g)), rows
+  WHERE Score_bki <= s AND appl_rej_cnt <= j AND out_request_cnt <= q AND region_rating >= g
+  GROUP BY ALL)
+SELECT max_score, max_rejections, max_enquiries, min_region, n_pass, n_pass / (SELECT count(*) FROM rows) AS pass_share, default_rate
+FROM rules r WHERE NOT EXISTS (
+  SELECT 1 FROM rules o WHERE o.n_pass >= r.n_pass AND o.default_rate <= r.default_rate
+                          AND (o.n_pass > r.n_pass OR o.default_rate < r.default_rate))
+"""

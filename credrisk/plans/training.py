@@ -122,18 +122,25 @@ def train_served_model(spark: SparkSession, base_dir: str, model_dir: str | None
     return _quality_row(spark, fm, rows.where(F.col("split") == "test"), fm.n_train)
 
 
+def saved_model(spark: SparkSession, base_dir: str, name: str, train, seed: int = SEED) -> PipelineModel:
+    """The model saved as ``name`` for the files of ``base_dir`` and ``seed``, with its preprocessing.
+
+    Only when its folder is absent is it trained first, by ``train(spark, base_dir, path, seed)``, which saves
+    it; a damaged model or a storage error stops the job.
+    """
+    path = served_model_path(spark, name, base_dir, seed)
+    if not path_exists(spark, path):
+        train(spark, base_dir, path, seed)
+    return models.load_model(path)
+
+
 def served_model(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED) -> PipelineModel:
     """The served model to score with.
 
     A given ``model_dir`` is loaded as it is, and a missing one stops the job.
-    Without one, the model saved for the files of ``base_dir`` and ``seed`` is
-    loaded.  Only when its folder is absent is it trained and saved first; a
-    damaged model or a storage error stops the job.
+    Without one, it is the model saved for ``base_dir``, as :func:`saved_model` finds it.
     """
-    path = model_dir or served_model_path(spark, "served", base_dir, seed)
-    if not model_dir and not path_exists(spark, path):
-        train_served_model(spark, base_dir, path, seed)
-    return models.load_model(path)
+    return models.load_model(model_dir) if model_dir else saved_model(spark, base_dir, "served", train_served_model, seed)
 
 
 def train_unbalanced_logistic(spark: SparkSession, base_dir: str, model_dir: str | None = None,
@@ -141,7 +148,7 @@ def train_unbalanced_logistic(spark: SparkSession, base_dir: str, model_dir: str
     """The earlier model: same preprocessing, no oversampling, C = 1.0, up to 1,000 iterations; saved."""
     rows = split_rows(spark, base_dir, seed)
     fm = fit_pipeline(rows.where(F.col("split") == "train"), _served_factory(1.0, 1000), oversample=False, seed=seed)
-    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "unbalanced", base_dir))
+    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "unbalanced", base_dir, seed))
     return _quality_row(spark, fm, rows.where(F.col("split") == "test"), fm.n_train)
 
 
@@ -205,28 +212,36 @@ def train_tuned_logistic(spark: SparkSession, base_dir: str, model_dir: str | No
     scores = cross_validated_f1(train, draw_grid(seed), 5, seed, numeric, categorical, max_iter=1000)
     best_c, cv_f1 = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[0]
     fm = fit_pipeline(train, _served_factory(best_c, 1000), True, seed, numeric, categorical)
-    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "tuned", base_dir))
+    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, "tuned", base_dir, seed))
     q = _quality_row(spark, fm, rows.where(F.col("split") == "test"), fm.n_train).first()
     return spark.createDataFrame([(best_c, cv_f1, q["n_train"], q["n_test"], q["test_f1"], q["test_auc"])],
                                  "best_c double, cv_f1 double, n_train bigint, n_test bigint, test_f1 double, test_auc double")
 
 
-def _tree_preset(spark: SparkSession, base_dir: str, factory, weights: bool = False, seed: int = SEED) -> DataFrame:
+#: Settings of the tree models.
+BOOSTED_DEEP = {"depth": 9, "rate": 0.05, "trees": 300}
+BOOSTED_BINNED = {"depth": 6, "rate": 0.03, "trees": 500, "bins": 128}
+FOREST = {"trees": 300, "depth": 12, "min_leaf": 1, "features": "sqrt", "bootstrap": True, "weight": "_w"}
+
+
+def _tree_preset(spark: SparkSession, base_dir: str, name: str, factory, model_dir: str | None, seed: int,
+                 weights: bool = False) -> DataFrame:
     rows = split_rows(spark, base_dir, seed)
     fm = fit_pipeline(rows.where(F.col("split") == "train"), factory, True, seed, weights=weights)
+    fm.pipeline.write().overwrite().save(model_dir or served_model_path(spark, name, base_dir, seed))
     return _quality_row(spark, fm, rows.where(F.col("split") == "test"), fm.n_fitted)
 
 
-def boosted_trees_deep_preset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gradient-boosted trees: depth 9, rate 0.05, 300 trees, on the oversampled training part."""
-    return _tree_preset(spark, base_dir, lambda n: models.boosted_trees(9, 0.05, 300))
+def boosted_trees_deep_preset(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """Gradient-boosted trees: depth 9, rate 0.05, 300 trees, on the oversampled training part; saved."""
+    return _tree_preset(spark, base_dir, "boosted-deep", lambda n: models.boosted_trees(**BOOSTED_DEEP), model_dir, seed)
 
 
-def boosted_trees_binned_preset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gradient-boosted trees: depth 6, rate 0.03, 500 trees, 128 bins, on the oversampled training part."""
-    return _tree_preset(spark, base_dir, lambda n: models.boosted_trees(6, 0.03, 500, 128))
+def boosted_trees_binned_preset(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """Gradient-boosted trees: depth 6, rate 0.03, 500 trees, 128 bins, on the oversampled training part; saved."""
+    return _tree_preset(spark, base_dir, "boosted-binned", lambda n: models.boosted_trees(**BOOSTED_BINNED), model_dir, seed)
 
 
-def random_forest_balanced(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Class-weighted random forest: 300 trees, depth 12, square-root features, bootstrap."""
-    return _tree_preset(spark, base_dir, lambda n: models.random_forest(300, 12, 1, "sqrt", True, "_w"), weights=True)
+def random_forest_balanced(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """Class-weighted random forest: 300 trees, depth 12, square-root features, bootstrap; saved."""
+    return _tree_preset(spark, base_dir, "forest", lambda n: models.random_forest(**FOREST), model_dir, seed, weights=True)

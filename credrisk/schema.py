@@ -72,11 +72,18 @@ FORM_ANSWERS_SCHEMA = T.StructType([
     T.StructField("bureau", BUREAU_STRUCT, True),
 ])
 
+REQUEST_OUTCOMES_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType(), True),
+    T.StructField("reported_at", T.TimestampType(), True),
+    T.StructField(LABEL, T.IntegerType(), True),
+])
+
 TABLE_SCHEMAS = {
     "application_info": APPLICATION_SCHEMA,
     "default_flg": LABEL_SCHEMA,
     "application_lines": APPLICATION_LINES_SCHEMA,
     "score_requests": SCORE_REQUESTS_SCHEMA,
+    "request_outcomes": REQUEST_OUTCOMES_SCHEMA,
     "form_answers": FORM_ANSWERS_SCHEMA,
 }
 

@@ -18,7 +18,6 @@ from credrisk.schema import FEATURE_COLUMNS
 _INT_STRING = r"^\s*[+-]?[0-9]+\s*$"
 _WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?$"
 _NUMBER_STRING = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_END_MARK = "end of body"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -67,10 +66,12 @@ def parse_request_bodies(requests: DataFrame, body_col: str = "body", keep: list
     keep = keep if keep is not None else [c for c in requests.columns if c != body_col]
     names = [n for n, _ in FEATURE_COLUMNS]
     # The parser ignores text after a complete value.  So the body is parsed as the first of two array
-    # elements: only when it is one whole value does the mark come second, and nothing third.
-    v = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(f',"{_END_MARK}"]')))
+    # elements: only when it is one whole value does the mark come second, and nothing third.  The mark is the
+    # body's own digest, which no body can hold.
+    mark = F.md5(F.col(body_col))
+    v = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(',"'), mark, F.lit('"]')))
     parsed = requests.select(*keep, F.col(body_col), v.alias("_v"))
-    is_object = (F.col(body_col).rlike(r"^\s*\{") & (F.try_variant_get(F.col("_v"), "$[1]", "string") == F.lit(_END_MARK))
+    is_object = (F.col(body_col).rlike(r"^\s*\{") & (F.try_variant_get(F.col("_v"), "$[1]", "string") == mark)
                  & F.try_variant_get(F.col("_v"), "$[2]", "variant").isNull())
     is_object = F.coalesce(is_object, F.lit(False))
     # One cast pulls the 15 fields out of the object; unknown fields are ignored.

@@ -134,7 +134,7 @@ def test_only_a_whole_json_object_is_a_body(spark):
     whole = good.replace('"age":30', '"age":30.0')
     nearly = good.replace('"age":30', '"age":30.00000000001')
     bodies = {good: [], f" \n{whole}\t ": [], nearly: ["age"]}
-    bodies |= {b: ["body"] for b in (f"{good} xyz", f"{good}{good}", f"{good},", f'{good},"end of body"', f"{good}],[1", f"[{good}]", "", "null")}
+    bodies |= {b: ["body"] for b in (f"{good} xyz", f"{good}{good}", f"{good},", f'{good},"end of body"', f'{good},"end of body"]', f'{good},"x"]{good}', f'{good}] more', f"{good}],[1", f"[{good}]", "", "null")}
     df = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
     got = {r["b"]: r["errors"] for r in parse_request_bodies(df.selectExpr("body", "body AS b"), "body", ["b"]).collect()}
     assert got == bodies | {None: ["body"]}

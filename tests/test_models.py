@@ -181,3 +181,9 @@ def test_rule_row_is_fixed_by_the_split(spark, sf001):
     assert got["rule"]["approved_default_rate"] == pytest.approx(late[approved].mean())
     assert got["rule"]["f1"] == pytest.approx(2 * (late & ~approved).sum() / (late.sum() + (~approved).sum()))
     assert 0 < got["model"]["approved_default_rate"] < late.mean()
+
+
+def test_cross_validation_scores_each_penalty_on_unseen_folds(spark, sf0001):
+    train = tr.split_rows(spark, sf0001).where("split = 'train'").drop("split")
+    scores = tr.cross_validated_f1(train, [1e-9, 0.03], k=2)
+    assert set(scores) == {1e-9, 0.03} and all(0 <= f1 <= 1 for f1 in scores.values())

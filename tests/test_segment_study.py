@@ -16,6 +16,7 @@ CASES = [
     (s.default_rate_crosstab, s.DEFAULT_RATE_CROSSTAB_SQL),
     (s.default_rate_by_application_month, s.DEFAULT_RATE_BY_APPLICATION_MONTH_SQL),
     (s.score_bki_auc, s.SCORE_BKI_AUC_SQL),
+    (s.approval_rule_search, s.APPROVAL_RULE_SEARCH_SQL),
     (s.rule_f1, s.RULE_F1_SQL),
     (s.rule_classification_report, s.RULE_CLASSIFICATION_REPORT_SQL),
 ]
