@@ -8,8 +8,9 @@ A text's score comes from the length-normalised difference of its two log-likeli
 over its most toxic word, each with the words in context and alone.
 
 A word's log-likelihood ratio is a sum of what is known of the pair, the word before, the word and its
-beginning. These terms form a table that grows with the corpus. N-grams that no class has seen more often than
-the discount add exactly nothing and are not in it. The most frequent terms go to every task, and the others are joined.
+beginning. N-grams that no class has seen more often than the discount add exactly nothing, so the terms are far
+fewer than the words counted. The models are fitted on a bounded number of labelled texts, so their terms fit into
+one table that every task gets.
 """
 
 from __future__ import annotations
@@ -19,20 +20,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credrisk.functions.columns import seeded_hash
 from credrisk.llm.tables import read_documents, stored, whole_text
-from credrisk.llm.words import pieces, word_beginnings, word_hashes
+from credrisk.llm.words import IN_CACHE, pieces, word_beginnings, word_hashes
 
 #: Taken off every count: an n-gram seen once or twice in one class says nothing yet.
 DISCOUNT = 2.0
-#: Terms that are sent to every task, 12 bytes each.
-FREQUENT = 2_000_000
-#: Labelled rows that fit the weights of the score. The word counts come from all labelled rows.
-CALIBRATION_ROWS = 20_000
+#: Labelled texts that the models are fitted on, at most.
+LABELLED_ROWS = 20_000
 #: Score from which a text is predicted toxic.
 THRESHOLD = 0.3
 
@@ -42,37 +40,28 @@ _BEGINNING, _CONTEXT, _PAIR = 0x2545F4914F6CDD1D, 0x1B03738712FAD5C9, 0x5851F42D
 
 @dataclass
 class ToxicityModel:
-    """Terms (key, value, n) of the log-likelihood ratio, its value without any term, and the score's weights."""
-
-    terms: DataFrame
-    base: float
-    weights: np.ndarray
-
-
-@dataclass
-class _Lookup:
-    """The frequent terms by key, and a bitmap of the other keys' low bits (empty if there are none)."""
+    """Terms of the log-likelihood ratio by sorted key, its value without any term, and the score's weights."""
 
     keys: np.ndarray
     values: np.ndarray
-    others: np.ndarray
     base: float
+    weights: np.ndarray
+
+    def __post_init__(self) -> None:
+        # Most keys have no term; a look at their low bits tells, without a search.
+        self.present = np.zeros(1 << max(10, (8 * len(self.keys)).bit_length()), bool)
+        self.present[self.keys & (len(self.present) - 1)] = True
 
     def ratios(self, keys: np.ndarray) -> np.ndarray:
-        """What the frequent terms tell of every word: its log-likelihood ratio alone, and what its context adds."""
+        """The log-likelihood ratio of every word alone, and what its context adds, from the four keys of each."""
         total = np.zeros((keys.shape[1], 2))
         total[:, 0] = self.base
-        if len(self.keys):
-            for k, own in enumerate(keys):
-                at = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
-                total[:, k // 2] += np.where(self.keys[at] == own, self.values[at], 0)
+        for k, own in enumerate(keys):
+            some = np.flatnonzero(self.present[own & (len(self.present) - 1)])
+            at = np.minimum(np.searchsorted(self.keys, own[some]), len(self.keys) - 1)
+            total[some, k // 2] += np.where(self.keys[at] == own[some], self.values[at], 0)
         return total
 
-    def open(self, keys: np.ndarray) -> np.ndarray:
-        """Whether a key may be one of the other terms."""
-        low = keys & (8 * len(self.others) - 1)
-        return (self.others[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1
-
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -117,7 +106,7 @@ def count_ngrams(samples: DataFrame) -> DataFrame:
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, 2 << 20):
+            for part in pieces(batch, IN_CACHE):
                 words, before, first = _ngrams(part.column("text"))
                 toxic = np.repeat(np.asarray(part.column("toxic")), np.diff(first))
                 yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(words), pa.array(word_beginnings(part.column("text"))),
@@ -175,15 +164,15 @@ def _estimate(counts: DataFrame) -> tuple[DataFrame, float]:
     after = [_kept(f"pair_{c}") / F.greatest(F.col(f"before_{c}"), F.lit(1)) + F.col(f"left_{c}") * F.col(f"p_{c}") for c in classes]
     turned = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43))
 
-    def terms(df: DataFrame, key: Column, value: Column, prefix: str) -> DataFrame:
-        return df.select(key.alias("key"), value.cast("float").alias("value"), (F.col(f"{prefix}ordinary") + F.col(f"{prefix}toxic")).alias("n"))
+    def terms(df: DataFrame, key: Column, value: Column) -> DataFrame:
+        return df.select(key.alias("key"), value.cast("float").alias("value"))
 
-    return (terms(known, F.col("word"), F.col("alone") - F.col("start"), "seen_")
+    return (terms(known, F.col("word"), F.col("alone") - F.col("start"))
             .union(terms(begun.where(F.greatest("begun_ordinary", "begun_toxic") > DISCOUNT),
-                         F.col("beginning").cast("long").bitwiseXOR(F.lit(_BEGINNING)), F.col("start") - base, "begun_"))
-            .union(terms(contexts, F.col("before").bitwiseXOR(F.lit(_CONTEXT)), F.col("context"), "before_"))
+                         F.col("beginning").cast("long").bitwiseXOR(F.lit(_BEGINNING)), F.col("start") - base))
+            .union(terms(contexts, F.col("before").bitwiseXOR(F.lit(_CONTEXT)), F.col("context")))
             .union(terms(pairs.join(known, "word").join(contexts, "before"), turned.bitwiseXOR(F.col("word")).bitwiseXOR(F.lit(_PAIR)),
-                         F.log(after[1] / after[0]) - F.col("context") - F.col("alone"), "pair_"))), base
+                         F.log(after[1] / after[0]) - F.col("context") - F.col("alone")))), base
 
 
 def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -201,78 +190,49 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _with_features(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """docs with the column _features, an array of four numbers computed from text."""
-    n, others, bits = model.terms.count(), None, np.zeros(0, np.uint8)
-    frequent = model.terms
-    if n > FREQUENT:
-        least = model.terms.agg(F.percentile_approx("n", F.lit(1 - FREQUENT / n), F.lit(10_000))).first()[0]
-        frequent, others = model.terms.where(F.col("n") > least), model.terms.where(F.col("n") <= least)
-        bits = np.zeros(max(4096, 1 << (n - 1).bit_length()), np.uint8)
-        low = F.col("key").bitwiseAND(F.lit(8 * len(bits) - 1)) + 1
-        for row in (others.groupBy(F.bitmap_bucket_number(low).alias("block"))
-                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position(low)).alias("bits")).toLocalIterator()):
-            bits[(row["block"] - 1) * 4096:row["block"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    table = frequent.select("key", "value").toArrow()
-    keys, values = np.asarray(table["key"]).astype(np.int64), np.asarray(table["value"]).astype(np.float32)
-    order = np.argsort(keys)
-    shared = docs.sparkSession.sparkContext.broadcast(_Lookup(keys[order], values[order], bits, model.base))
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Columns row (the columns of docs), features (four numbers computed from text) and score."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def rows(found: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * 4), pa.array(found.reshape(-1)))
+    @F.arrow_udf("array<double>")
+    def features(text: pa.Array) -> pa.Array:
+        found = [np.zeros((0, 4))]
+        for part in pieces(pa.RecordBatch.from_arrays([text], ["text"]), IN_CACHE):
+            keys, first = _keys(part.column("text"))
+            found.append(_features(shared.value.ratios(keys), first))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * 4), pa.array(np.concatenate(found).reshape(-1)))
 
-    if others is None:
-        @F.arrow_udf("array<double>")
-        def features(text: pa.Array) -> pa.Array:
-            keys, first = _keys(text)
-            return rows(_features(shared.value.ratios(keys), first))
+    z = sum((float(w) * F.col("features")[k] for k, w in enumerate(model.weights[1:])), F.lit(float(model.weights[0])))
+    return (docs.select(F.struct("*").alias("row"), features(whole_text()).alias("features"))
+            .withColumn("score", 1 / (1 + F.exp(-F.greatest(F.least(z, F.lit(30.0)), F.lit(-30.0))))))
 
-        return docs.withColumn("_features", features(whole_text()))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch):
-                keys, first = _keys(part.column("text"))
-                owner = np.repeat(np.arange(part.num_rows), np.diff(first))
-                kind, at = np.nonzero(may := shared.value.open(keys))
-                yield pa.RecordBatch.from_arrays([part.column("text_key").take(pa.array(owner[at])), pa.array(2 * (at - first[owner[at]]) + kind // 2),
-                                                  pa.array(keys[may])], ["text_key", "place", "key"])
+def train(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityModel:
+    """Learn from docs (doc_id, text) and labels (doc_id, toxic as 0 or 1; other rows are left out).
 
-    @F.arrow_udf("array<double>")
-    def all_features(text: pa.Array, places: pa.Array, values: pa.Array) -> pa.Array:
-        keys, first = _keys(text)
-        ratios = shared.value.ratios(keys)
-        counts = np.asarray(pc.list_value_length(places).fill_null(0))
-        np.add.at(ratios.reshape(-1), 2 * np.repeat(first[:-1], counts) + np.asarray(places.flatten()), np.asarray(values.flatten()))
-        return rows(_features(ratios, first))
-
-    text_key = F.xxhash64(whole_text())
-    found = (docs.select(text_key.alias("text_key"), whole_text().alias("text")).mapInArrow(look_up, "text_key long, place long, key long").distinct()
-             .join(others.select("key", "value"), "key").groupBy(F.col("text_key").alias("_text_key"))
-             .agg(F.collect_list("place").alias("_places"), F.collect_list("value").alias("_values")))
-    return (docs.join(found, text_key == F.col("_text_key"), "left")
-            .withColumn("_features", all_features(whole_text(), "_places", "_values")).drop("_text_key", "_places", "_values"))
-
-
-def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from docs (doc_id, text) and labels (doc_id, toxic as 0 or 1; other rows are left out)."""
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    terms, base = _estimate(stored(count_ngrams(texts.join(known, "doc_id").select("text", "toxic")), "ngram-counts"))
-    model = ToxicityModel(stored(terms, "toxicity-terms"), base, np.zeros(5))
-    sample = stored(known.orderBy(seeded_hash(5, "calibration", "doc_id")).limit(CALIBRATION_ROWS), "toxicity-sample")
-    # The sample has at most CALIBRATION_ROWS rows of four numbers.
-    rows = _with_features(texts.join(F.broadcast(sample), "doc_id"), model).select(
-        *[F.col("_features")[k].alias(f"x{k}") for k in range(4)], "toxic").toArrow()
-    model.weights = _fit_weights(np.column_stack([np.asarray(rows[f"x{k}"]) for k in range(4)]), np.asarray(rows["toxic"]))
+    At most `rows` labels take part, chosen by a hash of their doc_id. They are sent to the texts, so no text is
+    shuffled. Without toxic labels, every text scores 0.
+    """
+    known = stored(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+                   .orderBy(seeded_hash(5, "toxicity", "doc_id")).limit(rows), "toxicity-labels")
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(known), "doc_id").select("text", "toxic")
+    terms, base = _estimate(stored(count_ngrams(texts), "ngram-counts"))
+    table = terms.select("key", "value").toArrow()
+    keys, values = np.asarray(table["key"]).astype(np.int64), np.asarray(table["value"]).astype(np.float32)
+    order = np.argsort(keys)
+    model = ToxicityModel(keys[order], values[order], base, np.zeros(5))
+    # One row of four numbers for each labelled text.
+    fitted = _scored(texts, model).select(*[F.col("features")[k].alias(f"x{k}") for k in range(4)], F.col("row.toxic").alias("toxic")).toArrow()
+    model.weights = _fit_weights(np.column_stack([np.asarray(fitted[f"x{k}"]) for k in range(4)]), np.asarray(fitted["toxic"]))
     return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """docs with the score of the column text, 0 to 1; a null or empty text scores as one without any evidence."""
-    w = [float(x) for x in model.weights]
-    z = sum((w[k + 1] * F.col("_features")[k] for k in range(4)), F.lit(w[0]))
-    return _with_features(docs, model).withColumn(name, 1 / (1 + F.exp(-F.greatest(F.least(z, F.lit(30.0)), F.lit(-30.0))))).drop("_features")
+    """docs with the score of the column text, 0 to 1; a null or empty text scores as one without any evidence.
+
+    An existing column of this name is replaced.
+    """
+    return _scored(docs, model).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != name], F.col("score").alias(name))
 
 
 def is_held_out() -> Column:
@@ -296,5 +256,9 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that aren't predicted toxic, with all their columns."""
-    return with_toxicity(docs, _train_on(docs, base_dir), "_toxicity").where(F.col("_toxicity") < THRESHOLD).drop("_toxicity")
+    """The documents that aren't predicted toxic, with all their columns, whatever these are called.
+
+    Null and empty texts stay unless most labelled texts are toxic. Repeated rows share their fate, and an empty
+    table gives an empty result.
+    """
+    return _scored(docs, _train_on(docs, base_dir)).where(F.col("score") < THRESHOLD).select("row.*")
