@@ -13,21 +13,24 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from credrisk.llm.tables import read_documents, whole_text
-from credrisk.llm.words import pieces
+from credrisk.llm.words import IN_CACHE, pieces
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segments and piece pairs that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+#: Longer segments, which seldom come again, are encoded anew; so the memory has a bound in bytes.
+LONGEST_REMEMBERED = 64
 
 
 class MergeEncoder:
@@ -140,10 +143,13 @@ class MergeEncoder:
             if len(found) >= REMEMBERED:  # segments still in use come back from the older half
                 self.older, self.segments = found, {}
                 found = self.segments
+            ids: list[int] = []
             for s in segments:
-                if s not in found:
-                    found[s] = self.older.get(s) or self._segment(s)
-            return list(chain.from_iterable([found[s] for s in segments]))
+                own = found.get(s) or self.older.get(s) or self._segment(s)
+                if len(s) <= LONGEST_REMEMBERED:
+                    found[s] = own
+                ids.extend(own)
+            return ids
 
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids) if ids else ""
@@ -161,26 +167,27 @@ def _encoder(model: bytes) -> MergeEncoder:
     return _encoders[key]
 
 
-def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
-    """Per row of docs: doc_id, ids (array of int) and decoded, the text that the ids give back.
+def encode_and_decode(docs: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row of docs: the columns to keep, ids (array of int) and decoded, the text that the ids give back.
 
-    docs needs doc_id and text. A null or empty text has no ids and decodes to an empty text. Every row is
-    encoded by itself, repeated ones too; an empty table gives an empty result.
+    docs needs text and the columns to keep. A null or empty text has no ids and decodes to an empty text. Every
+    row is encoded by itself, repeated ones too; an empty table gives an empty result.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in batches:
-            for part in pieces(batch, 4 << 20):
-                ids = [encoder.encode(text) for text in part.column("text").to_pylist()]
+            for part in pieces(batch, IN_CACHE, column="_text"):
+                ids = [encoder.encode(text) for text in part.column("_text").to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                     pa.array(map(encoder.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
+                    [*[part.column(c) for c in keep], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                     pa.array(map(encoder.decode, ids), pa.string())], [*keep, "ids", "decoded"])
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
+    kept = docs.select(*keep)
+    schema = StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return docs.select(*keep, whole_text().alias("_text")).mapInArrow(encode, schema)
 
 
 def read_model(folder: str | None = None) -> bytes:
@@ -190,12 +197,18 @@ def read_model(folder: str | None = None) -> bytes:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Length and digests of every document's ids and of the text they decode to."""
-    coded = encode_and_decode(docs, read_model())
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+    """The token ids to train on: doc_id, source, n_tokens and ids of every row of docs.
+
+    Documents that a mix repeats stay repeated. Null and empty texts have no ids. Other columns are left out.
+    """
+    return encode_and_decode(docs, read_model(), ["doc_id", "source"]).select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    return encode_documents(spark, read_documents(spark, base_dir), base_dir)
+    """Per document: its number of tokens, and digests of its ids and of the text they decode to.
+
+    Null and empty texts have no tokens. Repeated rows have equal results, and an empty table has none.
+    """
+    return encode_and_decode(read_documents(spark, base_dir), read_model()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
