@@ -14,7 +14,6 @@ only documents of different components that share a signature are compared in a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from credrisk.llm.components import connected_components
 from credrisk.llm.tables import read_documents, stored, whole_text, with_decision
-from credrisk.llm.words import mix, pieces, runs, word_hashes
+from credrisk.llm.words import IN_CACHE, mix, pieces, runs, word_hashes
 
 #: Longs of a set's parity sketch: the bits in which two sketches differ never exceed the differing shingles.
 SKETCH_LONGS = 8
@@ -117,7 +116,7 @@ def _profile(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, 4 << 20):
+            for part in pieces(batch, IN_CACHE):
                 hashes, first = shingles(part.column("text"), length)
                 sizes = np.diff(first)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -143,7 +142,7 @@ def _profile(docs: DataFrame, length: int, percent: int) -> DataFrame:
 def _sets(texts: DataFrame, length: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, 4 << 20):
+            for part in pieces(batch, IN_CACHE):
                 hashes, first = shingles(part.column("text"), length)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))],
@@ -152,10 +151,10 @@ def _sets(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def _may_be_similar(percent: int, longs: int = SKETCH_LONGS) -> Column:
+def _may_be_similar(percent: int) -> Column:
     """Whether the sizes and sketches of a and b leave the threshold within reach."""
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    differing = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(longs)), F.lit(0))
+    differing = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_LONGS)), F.lit(0))
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * differing <= (100 - percent) * (a + b))
 
 
@@ -209,15 +208,14 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     labelled = (shared.join(found, F.col("doc_id") == F.col("node"), "left")
                 .select("signature", "doc_id", F.coalesce("root", "doc_id").alias("label")))
     split = labelled.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    # Two longs of the sketch, folded, rule out most pairs before they leave the join.
-    folded = F.array(*[reduce(lambda x, y: x.bitwiseXOR(y), [F.col("sketch")[k] for k in range(start, SKETCH_LONGS, 2)]) for start in (0, 1)])
-    open_rows = stored(labelled.join(split.select("signature"), "signature")
-                       .join(sketches.select("doc_id", "n_shingles", folded.alias("sketch")), "doc_id"), "open-signatures")
+    # The whole sketches are compared inside the join, so that hardly any pair leaves it that isn't similar.
+    open_rows = stored(labelled.join(split.select("signature"), "signature").join(sketches, "doc_id"), "open-signatures")
+    larger = F.when(F.col("a.n_shingles") > F.col("b.n_shingles"), F.col("a.least_shared")).otherwise(F.col("b.least_shared"))
     rest = (open_rows.alias("a").join(open_rows.alias("b"), (F.col("a.signature") == F.col("b.signature"))
-                                      & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
-                                      & _may_be_similar(percent, 2))
-            .groupBy(F.col("a.doc_id").alias("p"), F.col("b.doc_id").alias("q")).agg(F.count(F.lit(1)).alias("n")))
-    found = connected_components(links.union(_similar(promising(rest), texts, length, percent)))
+                                      & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label")) & near)
+            .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+            .agg(F.count(F.lit(1)).alias("n"), F.first(larger).alias("least")).where("n >= least").select("a", "b"))
+    found = connected_components(links.union(_similar(rest, texts, length, percent)))
 
     roots = classes.join(found, F.col("class_id") == F.col("node"), "left").select(
         "key0", "key1", F.coalesce("root", "class_id").alias("component"))

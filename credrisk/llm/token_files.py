@@ -10,6 +10,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across a space or a line end, so the ids of a text are those
     of its parts between them. It also cuts letters from the marks behind them, so a word of letters is
-    encoded once for all marks that follow it. Ids are kept as little-endian 32-bit integers.
+    encoded once for all marks that follow it, unless normalising turns it into letters and accents (as it does
+    with a capital dotted i), which would join the marks. Ids are kept as little-endian 32-bit integers.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +58,7 @@ class WordEncoder:
             letters = word.rstrip(punctuation)
             if word in self.older:
                 found[word] = self.older[word]
-            elif letters.isalpha():
+            elif letters.isalpha() and (letters.isascii() or normalize("NFC", letters).lower().isalpha()):
                 cut.append((word, letters, word[len(letters):]))
             else:
                 found[word] = self._alone(word)
@@ -147,7 +149,9 @@ def document_positions(tokens: DataFrame) -> DataFrame:
     rows = stored(tokens.select("file", "doc_id", "ids").mapInArrow(
         checksum, f"file string, doc_id {kind}, n_tokens long, ids_crc32 long"), "token-counts")
     within = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Spark numbers the files in the order of their rows, with five digits or more.
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
+    before = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_within", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
     files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("_all"))
              .select("file", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_before")))
