@@ -6,6 +6,10 @@ with no more than one partition touched, so the two sets agree on the other two.
 every group, one signature per pair of its partitions, and any two similar sets share a signature. A few
 groups more, and they share as many more signatures, which tells them from sets that agree on a few by chance.
 
+Signatures over few shingles, or over a passage that many texts quote, are common to many sets that aren't similar.
+So each set leaves out its most frequent signatures, though fewer than similar sets share. Both sets of a pair order
+signatures alike, so the rarest ones that they share stay in both.
+
 Sets that share a signature are compared exactly, but not all with all. First each is compared with the
 smallest document of its signature. Documents found connected need no further comparison with each other;
 only documents of different components that share a signature are compared in a second round.
@@ -27,10 +31,12 @@ from credrisk.llm.words import IN_CACHE, mix, pieces, runs, word_hashes
 
 #: Longs of a set's parity sketch: the bits in which two sketches differ never exceed the differing shingles.
 SKETCH_LONGS = 8
+#: Sets of more than LONG_SET elements would fill that sketch, so they also have a longer one.
+LONG_SET, LONG_SKETCH_LONGS = 800, 16
 #: A size band ends at so many times its first size.
 BAND_WIDTH = 1.4
 #: One spare group of partitions for so many that similar sets need.
-SPARE = 10
+SPARE = 5
 #: Largest set size for which bands are laid out.
 LARGEST = 1 << 40
 
@@ -69,21 +75,24 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def partition_groups(largest: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Groups of partitions for sets of up to `largest` elements, and how many signatures similar ones share."""
+def partition_groups(largest: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For sets of up to `largest` elements: groups of partitions, how many of its most frequent signatures each set
+    leaves out, and how many signatures similar sets share after that."""
     most = 2 * largest * (100 - percent) // (100 + percent)  # elements in which similar sets can differ
     needed = most // 2 + 1
-    return needed + needed // SPARE, 1 + needed // SPARE
+    shared = 1 + needed // SPARE
+    left_out = 2 * shared // 3
+    return needed + needed // SPARE, left_out, shared - left_out
 
 
-def least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures that a set shares at least with each similar set that isn't larger."""
+def signature_limits(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many signatures each set leaves out, and how many it then still shares with each similar set that isn't larger."""
     starts = size_bands(percent)
-    return partition_groups(starts[np.searchsorted(starts, sizes, side="right")] - 1, percent)[1]
+    return partition_groups(starts[np.searchsorted(starts, sizes, side="right")] - 1, percent)[1:]
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of all sets, and the set each belongs to."""
+    """PartEnum signatures of all sets, and the set each belongs to. The lowest bit tells a set's two bands apart."""
     starts = size_bands(percent)
     sizes = np.diff(first)
     band = np.searchsorted(starts, sizes, side="right") - 1
@@ -104,39 +113,52 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         pairs = np.repeat(sums.reshape(-1, 3).sum(axis=1, dtype=np.uint64), 3) - sums
         number = np.arange(len(sums)) - np.repeat(begins, parts)
         tag = mix((np.repeat(at[takes], parts) * (1 << 32) + number).astype(np.uint64))
-        found.append(mix(pairs + tag))
+        found.append((mix(pairs + tag) & ~np.uint64(1)) | np.repeat(at[takes] & 1, parts).astype(np.uint64))
         owners.append(np.repeat(takes, parts))
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(found), np.concatenate(owners)
 
 
+def _parity(hashes: np.ndarray, owner: np.ndarray, sets: int, longs: int) -> pa.Array:
+    """A sketch for each of `sets` sets: for every bit, whether an odd number of the set's hashes fall on it."""
+    bits = 64 * longs
+    odd = np.bincount(owner * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=sets * bits) % 2
+    return pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64))
+
+
 def _profile(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per row: doc_id, size of its set, a 128-bit key and a parity sketch of the set, and its signatures."""
+    """Per row: doc_id, size of its set, a 128-bit key and parity sketches of the set, and its signatures."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, IN_CACHE):
                 hashes, first = shingles(part.column("text"), length)
                 sizes = np.diff(first)
+                left_out, least_shared = signature_limits(sizes, percent)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 keys = np.zeros((2, len(sizes)), np.uint64)
                 for k in (0, 1):
                     np.add.at(keys[k], owner, mix(hashes + np.uint64(k + 1)))
-                bits = 64 * SKETCH_LONGS
-                parity = np.bincount(owner * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=len(sizes) * bits) % 2
-                sketch = np.packbits(parity.astype(np.uint8)).view(np.int64)
+                is_long = sizes > LONG_SET
+                of_long = np.repeat(is_long, sizes)
+                long_sketch = _parity(hashes[of_long], np.repeat(np.arange(is_long.sum()), sizes[is_long]), is_long.sum(), LONG_SKETCH_LONGS)
+                long_ends = np.concatenate([[0], np.cumsum(is_long)]).astype(np.int32) * LONG_SKETCH_LONGS
                 found, owners = signatures(hashes, first, percent)
                 order = np.argsort(owners, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(least_shared(sizes, percent)), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_LONGS), pa.array(sketch)),
+                    [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(left_out), pa.array(least_shared),
+                     pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_LONGS),
+                                                _parity(hashes, owner, len(sizes), SKETCH_LONGS)),
+                     pa.ListArray.from_arrays(pa.array(long_ends), long_sketch),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(found[order].view(np.int64)))],
-                    ["doc_id", "n_shingles", "least_shared", "key0", "key1", "sketch", "signatures"])
+                    ["doc_id", "n_shingles", "left_out", "least_shared", "key0", "key1", "sketch", "long_sketch", "signatures"])
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
-        profile, "doc_id long, n_shingles long, least_shared long, key0 long, key1 long, sketch array<long>, signatures array<long>")
+        profile, "doc_id long, n_shingles long, left_out long, least_shared long, key0 long, key1 long, sketch array<long>, "
+                 "long_sketch array<long>, signatures array<long>")
 
 
 def _sets(texts: DataFrame, length: int) -> DataFrame:
@@ -154,8 +176,13 @@ def _sets(texts: DataFrame, length: int) -> DataFrame:
 def _may_be_similar(percent: int) -> Column:
     """Whether the sizes and sketches of a and b leave the threshold within reach."""
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    differing = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_LONGS)), F.lit(0))
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * differing <= (100 - percent) * (a + b))
+
+    def in_reach(sketch: str, longs: int) -> Column:
+        differing = sum((F.bit_count(F.get(f"a.{sketch}", F.lit(k)).bitwiseXOR(F.get(f"b.{sketch}", F.lit(k)))) for k in range(longs)), F.lit(0))
+        return (100 + percent) * differing <= (100 - percent) * (a + b)
+
+    return ((100 * F.least(a, b) >= percent * F.greatest(a, b)) & in_reach("sketch", SKETCH_LONGS)
+            & ((F.least(a, b) <= LONG_SET) | in_reach("long_sketch", LONG_SKETCH_LONGS)))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -184,12 +211,16 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     # Equal sets form one class, for which its smallest document stands.
     classes = stored(some.groupBy("key0", "key1").agg(F.min("doc_id").alias("class_id")), "shingle-classes")
     sketches = stored(some.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-                      .select("doc_id", "n_shingles", "least_shared", "sketch").dropDuplicates(["doc_id"]), "shingle-sketches")
+                      .select("doc_id", "n_shingles", "least_shared", "sketch", "long_sketch").dropDuplicates(["doc_id"]), "shingle-sketches")
 
+    # Only one document of each class has its signatures dealt out, so many copies don't meet in one task.
     same = Window.partitionBy("signature")
-    shared = stored(described.where("doc_id IS NOT NULL").select("doc_id", F.explode("signatures").alias("signature"))
-                    .withColumn("pivot", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
-                    .where("pivot < last").drop("last").join(sketches.select("doc_id"), "doc_id", "left_semi"), "shared-signatures")
+    frequent_first = Window.partitionBy("doc_id", F.col("signature").bitwiseAND(F.lit(1))).orderBy(F.desc("sets"), "signature")
+    shared = stored(described.select("doc_id", "left_out", "signatures").join(sketches.select("doc_id"), "doc_id", "left_semi")
+                    .select("doc_id", "left_out", F.explode("signatures").alias("signature"))
+                    .withColumn("pivot", F.min("doc_id").over(same)).withColumn("sets", F.count(F.lit(1)).over(same))
+                    .where("sets > 1").withColumn("place", F.row_number().over(frequent_first)).where("place > left_out")
+                    .select("signature", "doc_id", "pivot"), "shared-signatures")
     texts = docs.select("doc_id", whole_text().alias("text"))
     near = _may_be_similar(percent)
 

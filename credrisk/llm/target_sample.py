@@ -100,7 +100,7 @@ def score_documents(docs: DataFrame, gains: np.ndarray, longest: int = LONGEST_R
     return weighed.withColumn("score", F.col("weight") + noise)
 
 
-def _ascending_keys(rows: DataFrame) -> DataFrame:
+def ascending_keys(rows: DataFrame) -> DataFrame:
     """The keys (score, doc) of all rows in sorted blocks of bytes, so that ascending order is the order of the draw."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +218,7 @@ def draw_like_target(docs: DataFrame, target: DataFrame, percent: int = PERCENT,
     last = None
     if wanted:
         keys = keyed.where(long_enough).select(F.col("_score").alias("score"), F.col("_doc").alias("doc"))
-        last = key_at_rank(stored(_ascending_keys(keys), "draw-keys"), wanted)
+        last = key_at_rank(stored(ascending_keys(keys), "draw-keys"), wanted)
     result = ["doc_id", "n_features", "weight", "score"]
     if last is None:
         return rows.select(*result, F.lit(None).cast("long").alias("rank"))

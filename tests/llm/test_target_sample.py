@@ -63,7 +63,7 @@ def test_a_key_is_selected_by_its_exact_rank(spark, monkeypatch):
     keys = sorted(zip(rng.integers(-5, 5, 900).tolist(), rng.integers(0, 40, 900).tolist()))
     df = spark.createDataFrame(keys, "score long, doc long").repartition(4)
     path = new_output_dir(spark, "keys")
-    target_sample._ascending_keys(df).write.parquet(path)
+    target_sample.ascending_keys(df).write.parquet(path)
     blocks = spark.read.parquet(path)
     for rank in (1, 2, 450, 899, 900):
         assert target_sample.key_at_rank(blocks, rank) == keys[rank - 1]
