@@ -145,33 +145,3 @@ def rank_rows(df: DataFrame, partition_cols: Sequence[str], hash_col: str, tiebr
     offsets = totals.select(*parts, "_bucket", F.coalesce(F.sum("_bt").over(wo), F.lit(0)).alias("_off"))
     out = keyed.join(F.broadcast(offsets), [*parts, "_bucket"], "left")
     return out.withColumn("_rank", (F.col("_local") + F.col("_off")).cast("long")).drop("_bucket", "_local", "_off")
-
-
-#: Most distinct values that a rank search brings to the driver at its end.
-_LAST_VALUES = 10_000
-
-
-def value_at_rank(df: DataFrame, value_col: str, rank: int) -> float | None:
-    """The value at a 1-based rank in ascending order, exactly; nulls are left out.
-
-    A sketch gives a narrow interval around the rank, and a count of the rows below and in it tells where
-    the rank lies. This repeats until few distinct values are left, usually once or twice. None when the
-    column has fewer values than ``rank``.
-    """
-    value = F.col(value_col).cast("double")
-    inside = df.where(value.isNotNull()).select(value.alias("v"))
-    while True:
-        n, distinct = inside.agg(F.count("v"), F.approx_count_distinct("v")).first()
-        if not 1 <= rank <= n:
-            return None
-        if distinct <= _LAST_VALUES // 2:
-            for v, count in sorted(tuple(r) for r in inside.groupBy("v").count().collect()):
-                rank -= count
-                if rank <= 0:
-                    return v
-        accuracy = 10_000
-        shares = [max(0.0, (rank - 1) / n - 2 / accuracy), min(1.0, rank / n + 2 / accuracy)]
-        low, high = inside.agg(F.percentile_approx("v", shares, accuracy)).first()[0]
-        below = inside.where(F.col("v") < low).count()
-        inside = inside.where(F.col("v").between(low, high))
-        rank -= below

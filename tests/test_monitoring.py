@@ -5,11 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from credrisk.operators import vintages
 from credrisk.operators.calibration import fit_calibration, with_calibration
 from credrisk.operators.drift import category_drift, number_drift
 from credrisk.operators.metrics import roc_auc
 from credrisk.plans import evaluation, intake, monitoring, scoring, training
 from credrisk.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from tests.oracle import assert_matches
 
 
 def pair_auc(p, y):
@@ -121,3 +123,18 @@ def test_calibration_covers_the_test_part(spark, sf0001):
     steps = evaluation.calibrate_default_probability(spark, sf0001).agg(F.sum("n"), F.sum("n_default")).first()
     test = training.split_rows(spark, sf0001).where("split = 'test'").agg(F.count("*"), F.sum("default_flg")).first()
     assert tuple(steps) == tuple(test)
+
+
+def test_vintages_match_a_lookup_per_request_and_age(spark, sf0001):
+    assert_matches(monitoring.default_vintages(spark, sf0001), sf0001, monitoring.DEFAULT_VINTAGES_SQL)
+
+
+def test_a_correction_changes_only_later_ages(spark):
+    requests = spark.sql("SELECT id AS request_id, timestamp'2025-03-03 00:00:00Z' AS received_at FROM range(3)")
+    outcomes = spark.sql("""SELECT * FROM VALUES
+        (0L, timestamp'2025-04-02 00:00:00Z', 1), (0L, timestamp'2025-05-10 00:00:00Z', 0), (1L, timestamp'2025-04-02 00:00:01Z', 1),
+        (1L, timestamp'2025-04-20 00:00:00Z', NULL), (9L, timestamp'2025-07-08 00:00:00Z', 1), (NULL, NULL, 1)
+        AS t(request_id, reported_at, default_flg)""")
+    got = [tuple(r)[1:5] for r in vintages.default_vintages(requests, outcomes).orderBy("months").collect()]
+    assert got == [(1, 3, 1, 1), (2, 3, 2, 2), (3, 3, 2, 1), (4, 3, 2, 1)]
+    assert vintages.default_vintages(requests, outcomes.limit(0)).count() == 0
