@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,19 +52,20 @@ def analysis_rows(joined: DataFrame) -> DataFrame:
     return df.dropna(how="any", subset=JOINED_COLUMNS).withColumn(LABEL, F.col(LABEL).cast("int"))
 
 
-def modelling_table(joined: DataFrame, missing: str = "drop") -> DataFrame:
+def modelling_table(joined: DataFrame, missing: str = "drop", extra: Sequence[str] = ()) -> DataFrame:
     """The training table: id, the 15 features and the integer label.
 
     ``application_dt``, ``sample_cd`` and ``gender_cd`` are dropped and NaN
     is treated as null.  With ``missing="drop"`` (the default) a row with a
     null in any kept column is removed; with ``missing="impute"`` only rows
     without an id or label are removed and the encoder fills the features.
-    Values stay as stored.
+    Values stay as stored.  Columns named in ``extra`` are kept as well; a
+    null in them removes no row.
     """
     if missing not in ("drop", "impute"):
         raise ValueError(f"missing must be 'drop' or 'impute', not {missing!r}")
-    keep = [c for c in joined.columns if c == "_rk"]
-    dropped = drop_unknown_checked(joined, [c for c in UNUSED_COLUMNS if c != KEY])
+    keep = [*extra, *[c for c in joined.columns if c == "_rk"]]
+    dropped = drop_unknown_checked(joined, [c for c in UNUSED_COLUMNS if c != KEY and c not in extra])
     df = with_nan_as_null(dropped.select(*MODELLING_COLUMNS, *keep))
     subset = MODELLING_COLUMNS if missing == "drop" else [KEY, LABEL]
     return df.dropna(how="any", subset=subset).withColumn(LABEL, F.col(LABEL).cast("int"))

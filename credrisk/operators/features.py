@@ -40,6 +40,8 @@ class EncoderState:
     mode_counts: dict[str, int] = field(default_factory=dict)
     levels: dict[str, list[str]] = field(default_factory=dict)
     numeric_categorical: list[str] = field(default_factory=list)
+    #: Mean of every slot over the training rows, which explanations compare with; set when a model is fitted.
+    slot_means: list[float] = field(default_factory=list)
 
     def scale(self, c: str) -> float:
         s = self.stds.get(c)
@@ -51,6 +53,14 @@ class EncoderState:
             names += [f"cat__{c}_{lvl}" for lvl in self.levels[c]]
         return names
 
+    def feature_slots(self) -> dict[str, range]:
+        """Which slots of the encoded vector each feature takes."""
+        slots, at = {}, 0
+        for c in [*self.numeric, *self.categorical]:
+            width = len(self.levels[c]) if c in self.categorical else 1
+            slots[c], at = range(at, at + width), at + width
+        return slots
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
 

@@ -1,4 +1,4 @@
-"""Stratified train/test splits and cross-validation folds of exact size.
+"""Stratified train/test splits and cross-validation folds of exact size, and splits by time.
 
 Each row gets a pseudo-random position within its class from a seeded hash
 of its row key; the first ``quota`` positions of each class form the test
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credrisk.functions.columns import seeded_hash
-from credrisk.operators.ordered import rank_rows
+from credrisk.operators.ordered import rank_rows, running_totals
 
 
 def _row_hash(df: DataFrame, seed: int, salt: str) -> Column:
@@ -64,3 +64,29 @@ def stratified_folds(df: DataFrame, label: str, k: int, seed: int = 42) -> DataF
     """Add ``fold`` in 0..k-1; each class puts floor or ceil(n_c / k) rows in every fold."""
     return (_ranked(df, label, seed, "fold").withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int"))
             .drop("_rank"))
+
+
+def _value_at(values: DataFrame, column: str, position: int) -> tuple[int, int]:
+    """The value at a 1-based position of the ascending order, and how many rows lie below that value."""
+    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    reached = running_totals(counts, column, ["n"]).where(F.col("n_cum") >= position)
+    row = reached.orderBy(column).first()
+    return row[column], row["n_cum"] - row["n"]
+
+
+def latest_split(df: DataFrame, time: str, key: str, test_fraction: float = 0.2) -> DataFrame:
+    """Add ``split``: the latest ceil(f * n) rows are 'test', all earlier ones 'train'.
+
+    Rows of equal ``time`` are ordered by the integer ``key``, which must be
+    unique among them.  Neither column may be null.  The first test row is
+    found by its exact position, so nothing is sorted in one task.
+    """
+    n = df.count()
+    if not n:
+        return df.withColumn("split", F.lit("train"))
+    first = n - math.ceil(Fraction(str(test_fraction)) * n) + 1
+    moment = F.unix_micros(time)
+    at, below = _value_at(df.select(moment.alias("moment")), "moment", first)
+    same, _ = _value_at(df.where(moment == at).select(F.col(key).alias("key")), "key", first - below)
+    late = (moment > at) | ((moment == at) & (F.col(key) >= same))
+    return df.withColumn("split", F.when(late, F.lit("test")).otherwise(F.lit("train")))

@@ -11,10 +11,12 @@ shared folder, which cuts their lineage and survives executor loss.
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +36,18 @@ TEST_FRACTION = 0.2
 C_GRID = [10 ** (-4 + 6 * i / 19) for i in range(20)]
 
 
-def training_rows(spark: SparkSession, base_dir: str, missing: str = "drop") -> DataFrame:
+def training_rows(spark: SparkSession, base_dir: str, missing: str = "drop", extra: Sequence[str] = ()) -> DataFrame:
     """The training table with the ``_rk`` row key; ``missing="impute"`` keeps incomplete feature rows."""
     joined = join_labels(read_applications(spark, base_dir, row_key=True), read_labels(spark, base_dir, row_key=True))
-    return modelling_table(joined, missing)
+    return modelling_table(joined, missing, extra)
 
 
-def split_rows(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
-    """Training rows with ``split`` ('train' / 'test'), checkpointed."""
-    return assign_split(training_rows(spark, base_dir), LABEL, TEST_FRACTION, seed).checkpoint()
+def split_rows(spark: SparkSession, base_dir: str, seed: int = SEED, extra: Sequence[str] = ()) -> DataFrame:
+    """Training rows with ``split`` ('train' / 'test'), checkpointed.
+
+    ``extra`` application columns go along; they change neither the rows nor their split.
+    """
+    return assign_split(training_rows(spark, base_dir, extra=extra), LABEL, TEST_FRACTION, seed).checkpoint()
 
 
 def encode(df: DataFrame, state: EncoderState) -> DataFrame:
@@ -68,7 +73,8 @@ def fit_pipeline(train: DataFrame, estimator_factory, oversample: bool = True, s
     """
     state = fit_encoder(train, numeric, categorical)
     encoded = encode(train, state)
-    n_train = encoded.count()
+    seen = models.with_vectors(encoded).select(Summarizer.metrics("count", "mean").summary(F.col(models.VECTOR)).alias("s")).first()["s"]
+    n_train, state.slot_means = seen["count"], seen["mean"].toArray().tolist()
     fitted = smote(encoded, LABEL, "features", seed) if oversample else encoded.withColumn("synthetic", F.lit(False))
     fitted = models.with_vectors(fitted)
     if weights:
@@ -104,11 +110,15 @@ def served_model_path(spark: SparkSession, name: str = "served", base_dir: str |
     return work_path(spark, "models", name, f"{path_key(base_dir)}-{files_key(spark, files)}-seed{seed}")
 
 
+def fit_served(train: DataFrame, seed: int = SEED) -> FittedModel:
+    """Fit the served model's preprocessing, oversampling and regression to training rows."""
+    return fit_pipeline(train, _served_factory(), oversample=True, seed=seed)
+
+
 def train_served(spark: SparkSession, base_dir: str, seed: int = SEED) -> tuple[FittedModel, DataFrame]:
     """Fit the served model on the stratified 80% part; returns it with the split table."""
     rows = split_rows(spark, base_dir, seed)
-    fm = fit_pipeline(rows.where(F.col("split") == "train"), _served_factory(), oversample=True, seed=seed)
-    return fm, rows
+    return fit_served(rows.where(F.col("split") == "train"), seed), rows
 
 
 def train_served_model(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED) -> DataFrame:
