@@ -6,6 +6,7 @@ string whose log-likelihood is higher by a margin under the first is reported as
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credrisk.llm.tables import read_documents, whole_text
+from credrisk.llm.words import pieces
 
 #: Name, pattern, the group whose length counts, and its least length. The order breaks ties of spans.
 KNOWN_FORMS = (
@@ -23,12 +25,21 @@ KNOWN_FORMS = (
     ("hex", r"[0-9a-f]+", 0, 16),
 )
 _ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
-#: Strings of at least 16 characters that the models judge.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+#: Strings of at least 16 characters that the models judge; a line of marks alone is none.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Strings that teach what is ordinary: words, numbers and identifiers.
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,}"
 #: Log-likelihood ratio in favour of a random string, in nats, from which one is reported.
-MARGIN = 12.0
+MARGIN = 25.0
+#: Share of characters that may follow any other, in both models.
+ANY_CHARACTER = 0.01
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
+#: Letters and digits, base64 and its form for addresses, base32, lower-case letters and digits, and hex digits.
+SECRET_ALPHABETS = (ALPHABET[:62], ALPHABET[:64], ALPHABET[:62] + "_-", ALPHABET[:26] + "234567", ALPHABET[26:62], "0123456789abcdef",
+                    "0123456789ABCDEF")
+#: Random strings drawn from each of them.
+SAMPLES = 2000
 _CODE = np.full(129, len(ALPHABET), dtype=np.int64)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 #: Characters outside the alphabet share one state; the last state stands before a string's first character.
@@ -37,6 +48,7 @@ STATES = len(ALPHABET) + 2
 _known = [(name, re.compile(pattern), group, least) for name, pattern, group, least in KNOWN_FORMS]
 _hex = re.compile(r"[0-9a-f]{16,}")  # the same matches as [0-9a-f]+ with 16 characters or more
 _candidate = re.compile(CANDIDATE)
+_ordinary = re.compile(ORDINARY)
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -62,21 +74,42 @@ def _pairs(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return before * STATES + states, np.repeat(np.arange(len(strings)), lengths)
 
 
+def random_strings(number: int = SAMPLES, length: int = 32, seed: int = 11) -> list[str]:
+    """Random strings over each alphabet that keys and passwords are commonly written in, number of each."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices(letters, k=length)) for letters in SECRET_ALPHABETS for _ in range(number)]
+
+
+def as_identifiers(words: list[str]) -> list[str]:
+    """The words of a text, a sixth of them as they are and the others joined in the ways that identifiers are.
+
+    Prose holds few identifiers, but those that it will meet are made of words like its own.
+    """
+    plain, snake, kebab, path, camel, constant = (words[k::6] for k in range(6))
+    return [*plain, "_".join(snake), "-".join(kebab), "/".join(path), "".join(map(str.capitalize, camel)), "_".join(constant).upper()]
+
+
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Training samples from every text: candidate strings, and whether they lie in a known form of secret."""
+    """Training samples: random strings as secrets, and the words of every text, also joined as identifiers, as ordinary ones.
+
+    Strings that touch a known form of secret are in neither class: most are hex digits, which would teach the
+    model that all secrets are.
+    """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            strings, secret = [], []
-            for text in batch.column("text").to_pylist():
-                spans = known_spans(text)
-                for m in _candidate.finditer(text):
-                    strings.append(m.group())
-                    secret.append(any(m.start() < end and start < m.end() for start, _, end in spans))
-            yield pa.RecordBatch.from_arrays([pa.array(strings, pa.string()), pa.array(secret, pa.bool_())],
-                                             ["sample", "is_secret"])
+            for part in pieces(batch, 4 << 20):
+                strings = []
+                for text in part.column("text").to_pylist():
+                    spans = known_spans(text)
+                    words = _ordinary.findall(text) if not spans else [
+                        m.group() for m in _ordinary.finditer(text) if not any(m.start() < end and start < m.end() for start, _, end in spans)]
+                    strings += as_identifiers(words)
+                yield pa.RecordBatch.from_arrays([pa.array(strings, pa.string())], ["sample"])
 
-    return docs.select(whole_text().alias("text")).mapInArrow(sample, "sample string, is_secret boolean")
+    ordinary = docs.select(whole_text().alias("text")).mapInArrow(sample, "sample string").withColumn("is_secret", F.lit(False))
+    secrets = docs.sparkSession.createDataFrame([(s, True) for s in random_strings()], "sample string, is_secret boolean")
+    return ordinary.union(secrets)
 
 
 def train(samples: DataFrame) -> np.ndarray:
@@ -85,6 +118,8 @@ def train(samples: DataFrame) -> np.ndarray:
     samples needs sample and is_secret. Each task sends its pair counts, so at most two counts for each
     pair of states reach the driver. A pair's probability leans on how often its second character occurs at
     all, and every character counts half a time more, so unseen pairs and a class without samples are defined.
+    A small share goes to all characters alike, so that a joint that the texts never show, as in snake_case or
+    camelCase, doesn't make an identifier of ordinary words look random.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +139,8 @@ def train(samples: DataFrame) -> np.ndarray:
         counts[kind, pair // STATES, pair % STATES] += n
     characters = counts.sum(axis=1, keepdims=True) + 0.5
     characters /= characters.sum(axis=2, keepdims=True)
-    ordinary, secret = np.log((counts + characters) / (counts.sum(axis=2, keepdims=True) + 1))
+    pairs = (counts + characters) / (counts.sum(axis=2, keepdims=True) + 1)
+    ordinary, secret = np.log((1 - ANY_CHARACTER) * pairs + ANY_CHARACTER / STATES)
     return (secret - ordinary).reshape(-1)
 
 
