@@ -9,11 +9,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from string import punctuation
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +24,9 @@ from credrisk.session import new_output_dir, partition_count
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Id that ends every document.
 END_ID = 2
+#: Marks at the end of a word, behind a letter that stays a letter when it is normalised. None starts with a bracket or
+#: bar that may close a special token.
+MARKS_BEHIND = r"([A-Za-z\p{Ll}])([!-/:-=?@\[\\^-`{}~][!-/:-@\[-`{-~]*)( |$)"
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -32,9 +35,10 @@ class WordEncoder:
     """Encode texts with a tokenizer that drops white space, remembering the ids of each word.
 
     Such a tokenizer never joins characters across a space or a line end, so the ids of a text are those
-    of its parts between them. It also cuts letters from the marks behind them, so a word of letters is
-    encoded once for all marks that follow it, unless normalising turns it into letters and accents (as it does
-    with a capital dotted i), which would join the marks. Ids are kept as little-endian 32-bit integers.
+    of its parts between them. It also cuts letters from the marks behind them, so these are parted first and
+    a word is encoded once for all marks that follow it. A letter that normalising turns into a letter and an
+    accent (as it does with a capital dotted i) would join the marks, and stays with them. Ids are kept as
+    little-endian 32-bit integers.
     """
 
     def __init__(self, definition: str):
@@ -47,27 +51,39 @@ class WordEncoder:
         self.found: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*words).difference(self.found)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many of them each text has. No text may be null.
+
+        Arrow cuts the texts into words and numbers the different ones, so only these are looked up one by one.
+        """
+        apart = pc.replace_substring_regex(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), MARKS_BEHIND, r"\1 \2 ")
+        words = pc.split_pattern(apart, " ")
+        numbered = words.flatten().dictionary_encode()
+        known = self._ids(numbered.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        pool, starts = np.frombuffer(b"".join(known), "<i4"), np.cumsum(sizes) - sizes
+        word = np.asarray(numbered.indices)
+        sizes = sizes[word]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = pool[np.repeat(starts[word] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.asarray(words.offsets) - words.offsets[0].as_py()])
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each of some different words."""
+        new = [word for word in words if word not in self.found]
         if len(self.found) + len(new) > REMEMBERED:  # words still in use come back from the older half
             self.older, self.found = self.found, {"": b""}
-            new = set().union(*words).difference(self.found)
-        found, cut = self.found, []
+            new = words
+        found, letters = self.found, []
         for word in new:
-            letters = word.rstrip(punctuation)
             if word in self.older:
                 found[word] = self.older[word]
-            elif letters.isalpha() and (letters.isascii() or normalize("NFC", letters).lower().isalpha()):
-                cut.append((word, letters, word[len(letters):]))
-            else:
+            elif word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha()):
+                letters.append(word)
+            elif word:
                 found[word] = self._alone(word)
-        self._remember(list({letters for _, letters, _ in cut}.difference(found)))
-        for word, letters, marks in cut:
-            if marks not in found:
-                found[marks] = self._alone(marks)
-            found[word] = found[letters] + found[marks]
-        return [b"".join([found[word] for word in each]) for each in words]
+        self._remember(letters)
+        return [found[word] for word in words]
 
     def _alone(self, word: str) -> bytes:
         return np.asarray(self.tokenizer.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
@@ -103,18 +119,15 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     docs needs doc_id and text. A null or empty text has the end id alone. Rows without a doc_id come
     first, and repeated rows follow each other. definition is the content of the tokenizer's JSON file.
     """
-    end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for part in pieces(batch, 4 << 20):
-                ids = [text + end for text in encoder.encode(part.column("text").to_pylist())]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), flat)],
-                    ["doc_id", "ids"])
+            for part in pieces(batch):
+                ids, sizes = encoder.encode(part.column("text"))
+                ends = np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int32)
+                flat = pa.array(np.insert(ids, np.cumsum(sizes), end_id))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), flat)], ["doc_id", "ids"])
 
     ordered = (docs.select("doc_id", whole_text().alias("text"))
                .repartitionByRange(partition_count(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id"))
