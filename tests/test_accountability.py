@@ -109,3 +109,21 @@ def test_retraining_learns_from_earlier_requests_and_leaves_the_served_model(spa
         assert got[name]["approved_default_rate"] == pytest.approx(y[~late].mean())
     after = evaluation.predict_default_probability(spark, sf0001).agg(F.sum("probability")).first()[0]
     assert after == pytest.approx(before, rel=1e-12)
+
+
+def test_backtest_trains_on_the_past_only(spark, sf0001):
+    rows = training.training_rows(spark, sf0001, extra=["application_dt"]).where("application_dt IS NOT NULL")
+    quarter = F.trunc("application_dt", "quarter")
+    plain = rows.select(quarter.alias("q"), "default_flg").toPandas()
+    got = {r["quarter"]: r for r in retraining.walk_forward_backtest(spark, sf0001).collect()}
+    quarters = sorted(plain["q"].unique())
+    assert sorted(got) == quarters[1:]
+    for q in quarters[1:]:
+        before, own = plain[plain["q"] < q]["default_flg"], plain[plain["q"] == q]["default_flg"]
+        assert (got[q]["n_train"], got[q]["n_test"]) == (len(before), len(own)) and got[q]["default_rate"] == pytest.approx(own.mean())
+        assert (got[q]["test_f1"] is None) == (min((before == 0).sum(), (before == 1).sum()) < 6)
+    # The last quarter's figures are those of a model fitted to all earlier rows.
+    last = quarters[-1]
+    model = training.fit_served(rows.where(quarter < F.lit(last)).drop("application_dt")).pipeline
+    p = scoring.decide(model, rows.where(quarter == F.lit(last))).select("default_flg", "approved").toPandas()
+    assert got[last]["approved_default_rate"] == pytest.approx(p[p["approved"]]["default_flg"].mean())
