@@ -43,6 +43,18 @@ def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
                                          keep=["request_id", "received_at", "caller", "sent_at", "body"])
 
 
+def stored_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """:func:`parsed_requests` written to a new folder and read back, for jobs with several outputs.
+
+    Bodies are parsed once, and each output then reads the rows in pieces of bounded size, however many requests
+    an input file holds.  Only invalid requests keep their ``body``.
+    """
+    parsed = parsed_requests(spark, base_dir)
+    path = new_output_dir(spark, "intake", "parsed_requests")
+    parsed.withColumn("body", F.when(F.size("errors") > 0, F.col("body"))).write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
 def parse_score_requests(spark: SparkSession, base_dir: str, reject_dir: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """The 15 typed fields of every request and the names of fields that make it invalid.
@@ -52,12 +64,11 @@ def parse_score_requests(spark: SparkSession, base_dir: str, reject_dir: str | N
     below ``rejects/score_requests`` and ``intake/score_requests`` in the
     shared folder); the parsed rows are returned from there.
     """
-    parsed = parsed_requests(spark, base_dir).persist()
+    parsed = stored_requests(spark, base_dir)
     (requests.invalid_requests(parsed).select("request_id", "received_at", "caller", "body", "errors")
      .write.parquet(reject_dir or new_output_dir(spark, "rejects", "score_requests")))
     target = out_dir or new_output_dir(spark, "intake", "score_requests")
     parsed.select("request_id", "received_at", *[n for n, _ in FEATURE_COLUMNS], "errors").write.parquet(target)
-    parsed.unpersist()
     return spark.read.parquet(target)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from credrisk.functions.columns import with_nan_as_null
 from credrisk.operators import models
 from credrisk.operators.segments import assign_bin, quantile_edges
-from credrisk.plans.intake import DEFAULT_SEED, parsed_requests
+from credrisk.plans.intake import DEFAULT_SEED, stored_requests
 from credrisk.plans.training import served_model
 from credrisk.schema import BUREAU_FIELDS
 from credrisk.session import new_output_dir
@@ -46,12 +46,10 @@ def score_requests_batch(spark: SparkSession, base_dir: str, model_dir: str | No
     """
     model = served_model(spark, base_dir, model_dir)
     target = out_dir or new_output_dir(spark, "scoring", "score_requests")
-    # Parse once for both outputs; lost blocks are recomputed from the scan.
-    parsed = parsed_requests(spark, base_dir).persist()
+    parsed = stored_requests(spark, base_dir)
     (requests.invalid_requests(parsed).select("request_id", "received_at", "caller", "body", "errors")
      .write.parquet(f"{target}/rejects"))
     score_parsed_requests(model, parsed).write.parquet(f"{target}/decisions")
-    parsed.unpersist()
     return spark.read.parquet(f"{target}/decisions")
 
 

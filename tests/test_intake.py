@@ -149,3 +149,12 @@ def test_a_differing_header_is_reported_and_loses_no_line(spark):
     parsed = csv_lines.parse_application_lines(df).collect()
     assert {(r["file_name"], "header" in (r["reason"] or "")) for r in parsed} == {("a", False), ("b", False)}
     assert {r["file_name"]: r["as_expected"] for r in csv_lines.header_report(df).collect()} == {"a": True, "b": False}
+
+
+def test_stored_requests_keep_only_the_bodies_that_failed(spark, sf0001):
+    parsed = i.parsed_requests(spark, sf0001)
+    stored = i.stored_requests(spark, sf0001)
+    assert stored.where("size(errors) = 0 AND body IS NOT NULL").isEmpty() and stored.columns == parsed.columns
+    assert stored.drop("body").exceptAll(parsed.drop("body")).isEmpty() and stored.count() == parsed.count()
+    failed = "size(errors) > 0"
+    assert stored.where(failed).exceptAll(parsed.where(failed)).isEmpty() and not stored.where(failed).isEmpty()
