@@ -187,3 +187,11 @@ def test_cross_validation_scores_each_penalty_on_unseen_folds(spark, sf0001):
     train = tr.split_rows(spark, sf0001).where("split = 'train'").drop("split")
     scores = tr.cross_validated_f1(train, [1e-9, 0.03], k=2)
     assert set(scores) == {1e-9, 0.03} and all(0 <= f1 <= 1 for f1 in scores.values())
+
+
+def test_the_served_penalty_is_fitted_on_one_join(spark, sf0001, monkeypatch):
+    joins = []
+    join = tr.join_labels
+    monkeypatch.setattr(tr, "join_labels", lambda *tables: joins.append(1) or join(*tables))
+    ev.fit_logistic_served_c(spark, sf0001)
+    assert len(joins) == 1
