@@ -53,7 +53,8 @@ def feature_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encoded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = training_rows(spark, base_dir)
+    """The training table as vectors.  Its rows are checkpointed before encoding, when they take a fraction of the space."""
+    rows = training_rows(spark, base_dir).checkpoint()
     return encode(rows, fit_encoder(rows))
 
 
@@ -74,12 +75,12 @@ def stratified_folds(spark: SparkSession, base_dir: str, k: int = 5, seed: int =
 
 def smote_balance(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
     """Encoded training rows plus synthetic minority rows until the classes are equal."""
-    return smote(encoded_rows(spark, base_dir).checkpoint(), LABEL, "features", seed)
+    return smote(encoded_rows(spark, base_dir), LABEL, "features", seed)
 
 
 def _balanced_train(spark: SparkSession, base_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
     train = split_rows(spark, base_dir, seed).where(F.col("split") == "train").drop("split")
-    enc = encode(train, fit_encoder(train)).checkpoint()
+    enc = encode(train, fit_encoder(train))
     return enc, smote(enc, LABEL, "features", seed).checkpoint()
 
 
@@ -98,7 +99,7 @@ def class_balance_after_smote(spark: SparkSession, base_dir: str, seed: int = SE
 
 def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encoded training rows on their first two principal components."""
-    return project(encoded_rows(spark, base_dir).checkpoint(), "features", ("id", LABEL))
+    return project(encoded_rows(spark, base_dir), "features", ("id", LABEL))
 
 
 def pca_balanced_projection(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
