@@ -195,3 +195,10 @@ def test_the_served_penalty_is_fitted_on_one_join(spark, sf0001, monkeypatch):
     monkeypatch.setattr(tr, "join_labels", lambda *tables: joins.append(1) or join(*tables))
     ev.fit_logistic_served_c(spark, sf0001)
     assert len(joins) == 1
+
+
+def test_tree_rows_are_dealt_evenly(spark):
+    rows = spark.range(0, 8000, numPartitions=64).where("id < 1000 OR id % 7 = 0")
+    sizes = [len(part) for part in models.dealt_for_trees(rows, 2000).rdd.glom().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) <= 1.2 * sum(sizes) / len(sizes)
+    assert models.dealt_for_trees(rows, 1000 * models.TREE_ROWS_PER_TASK).rdd.getNumPartitions() == 1000
