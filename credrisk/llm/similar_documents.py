@@ -33,6 +33,9 @@ from credrisk.llm.words import IN_CACHE, mix, pieces, runs, word_hashes
 SKETCH_LONGS = 8
 #: Sets of more than LONG_SET elements would fill that sketch, so they also have a longer one.
 LONG_SET, LONG_SKETCH_LONGS = 800, 16
+#: Leading zero bits of a signature, which compress well in a shuffle. Sets that agree on the others by chance are
+#: told apart when they are compared.
+UNUSED_BITS = np.uint64(24)
 #: A size band ends at so many times its first size.
 BAND_WIDTH = 1.4
 #: One spare group of partitions for so many that similar sets need.
@@ -113,7 +116,7 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         pairs = np.repeat(sums.reshape(-1, 3).sum(axis=1, dtype=np.uint64), 3) - sums
         number = np.arange(len(sums)) - np.repeat(begins, parts)
         tag = mix((np.repeat(at[takes], parts) * (1 << 32) + number).astype(np.uint64))
-        found.append((mix(pairs + tag) & ~np.uint64(1)) | np.repeat(at[takes] & 1, parts).astype(np.uint64))
+        found.append((mix(pairs + tag) >> UNUSED_BITS & ~np.uint64(1)) | np.repeat(at[takes] & 1, parts).astype(np.uint64))
         owners.append(np.repeat(takes, parts))
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -204,9 +207,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     document itself included. Documents without words are linked with none, and neither are rows without a
     doc_id, whose component is null. Repeated rows get the same result. An empty table gives an empty one.
     """
-    described = _profile(docs, length, percent)
     # The signatures are many times larger than the rest, so they are computed again rather than stored.
-    profiles = stored(described.drop("signatures"), "shingle-profiles")
+    profiles = stored(_profile(docs, length, percent).drop("signatures"), "shingle-profiles")
     some = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets form one class, for which its smallest document stands.
     classes = stored(some.groupBy("key0", "key1").agg(F.min("doc_id").alias("class_id")), "shingle-classes")
@@ -216,8 +218,9 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     # Only one document of each class has its signatures dealt out, so many copies don't meet in one task.
     same = Window.partitionBy("signature")
     frequent_first = Window.partitionBy("doc_id", F.col("signature").bitwiseAND(F.lit(1))).orderBy(F.desc("sets"), "signature")
-    shared = stored(described.select("doc_id", "left_out", "signatures").join(sketches.select("doc_id"), "doc_id", "left_semi")
-                    .select("doc_id", "left_out", F.explode("signatures").alias("signature"))
+    # Texts are sent to this join, as their signatures would take several times their place.
+    dealt = _profile(docs.select("doc_id", "text").join(sketches.select("doc_id"), "doc_id", "left_semi"), length, percent)
+    shared = stored(dealt.select("doc_id", "left_out", F.explode("signatures").alias("signature"))
                     .withColumn("pivot", F.min("doc_id").over(same)).withColumn("sets", F.count(F.lit(1)).over(same))
                     .where("sets > 1").withColumn("place", F.row_number().over(frequent_first)).where("place > left_out")
                     .select("signature", "doc_id", "pivot"), "shared-signatures")
