@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from credrisk.functions.columns import with_nan_as_null
 from credrisk.operators.ordered import exact_quantiles
 from credrisk.schema import spark_type_name
+from credrisk.session import partition_count
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -115,7 +116,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Moments come from one aggregate; quartiles from the exact distributed
     quantile operator over the stacked values.
     """
-    clean = with_nan_as_null(df)
+    # Each pass would repeat the joins behind df, in as few tasks as its files have pieces.
+    clean = with_nan_as_null(df.select(*columns)).repartition(partition_count(df.sparkSession)).checkpoint()
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
