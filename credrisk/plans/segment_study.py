@@ -59,12 +59,12 @@ def safest_enquiry_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_quintile_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Right-closed Score_bki quintile bins with repeated edges merged."""
-    return segments.quantile_bins(analysis_table(spark, base_dir), "Score_bki", 5)
+    return segments.quantile_bins(analysis_table(spark, base_dir).select("Score_bki", LABEL).checkpoint(), "Score_bki", 5)
 
 
 def default_rate_by_score_bin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and default rate per Score_bki quintile bin."""
-    return segments.default_rate_by_bin(analysis_table(spark, base_dir), "Score_bki", 5)
+    return segments.default_rate_by_bin(analysis_table(spark, base_dir).select("Score_bki", LABEL).checkpoint(), "Score_bki", 5)
 
 
 def approx_score_quintiles(spark: SparkSession, base_dir: str) -> DataFrame:
