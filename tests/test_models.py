@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from credrisk.operators import models
 from credrisk.operators.metrics import classification_report
+from credrisk.operators.penalty_search import f1_of_fits, fit_strengths
 from credrisk.plans import evaluation as ev
 from credrisk.plans import feature_study as fs
 from credrisk.plans import training as tr
@@ -37,6 +38,19 @@ def test_served_logistic_matches_newton(spark, sf0001):
     assert got["intercept"] == pytest.approx(want[-1], rel=1e-3, abs=1e-6)
 
 
+def test_strengths_fitted_together_match_newton(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 4)) * [1, 5, 0.1, 1]
+    y = (rng.random(3000) < 1 / (1 + np.exp(-(x[:, 0] + x[:, 1] - 1)))).astype(int)
+    df = spark.createDataFrame([(int(b), a.tolist()) for a, b in zip(x, y)], "default_flg int, features array<double>").repartition(5)
+    cs = [1e-4, 0.03, 100.0]
+    weights = fit_strengths(df, cs, "default_flg")
+    for c, got, f1 in zip(cs, weights, f1_of_fits(df, weights, "default_flg")):
+        assert got == pytest.approx(newton_logistic(x, y, c), rel=1e-6, abs=1e-9)
+        predicted = x @ got[:-1] + got[-1] > 0
+        assert f1 == pytest.approx(2 * (predicted & (y == 1)).sum() / (predicted.sum() + y.sum()))
+
+
 def test_report_with_no_positive_prediction(spark):
     df = spark.createDataFrame([(0, 0), (1, 0), (0, 0)], "y int, p int")
     rows = {r["label"]: r for r in classification_report(df, "y", "p").collect()}
