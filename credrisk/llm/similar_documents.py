@@ -84,7 +84,7 @@ def partition_groups(largest: np.ndarray, percent: int) -> tuple[np.ndarray, np.
     most = 2 * largest * (100 - percent) // (100 + percent)  # elements in which similar sets can differ
     needed = most // 2 + 1
     shared = 1 + needed // SPARE
-    left_out = 2 * shared // 3
+    left_out = 9 * shared // 10
     return needed + needed // SPARE, left_out, shared - left_out
 
 
