@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from credrisk.functions.columns import seeded_hash, seeded_int, seeded_uniform
 from credrisk.operators.ordered import rank_rows
+from credrisk.session import stored
 
 # The per-box search functions travel to executors by value, so workers need
 # only NumPy and pandas (shipping the package with --py-files works as well).
@@ -196,13 +197,14 @@ def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, rows_per_box: int
 
 
 def smote(df: DataFrame, label: str = "default_flg", features: str = "features", seed: int = 42,
-          k: int = NEIGHBOURS) -> DataFrame:
+          k: int = NEIGHBOURS, store_new: bool = False) -> DataFrame:
     """Every input row (``synthetic`` false) plus M - m synthetic minority rows (``synthetic`` true, id null).
 
     Input columns: id, ``label``, ``features`` and optionally ``_rk``.  Each
     new row is x + u * (y - x) for a minority row x, one of its k nearest
     minority neighbours y, and one u in [0, 1].  Fewer than k + 1 minority
-    rows is an error.
+    rows is an error.  ``store_new`` writes the new rows to the shared folder,
+    for callers that go over the result more than once.
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     out_cols = ["id", label, features]
@@ -232,9 +234,8 @@ def smote(df: DataFrame, label: str = "default_flg", features: str = "features",
     x = ranked.join(nbs, "_idx").select("_idx", F.col(features).alias("_x"), "nb")
     picked = d.join(x, "_idx").select(F.element_at("nb", F.col("_j")).alias("_nb"), "_x", "_u")
     y = ranked.select(F.col("_idx").alias("_nb"), F.col(features).alias("_y"))
-    dim = len(ranked.select(features).first()[0])
-    gap = [F.col("_x")[i] + F.col("_u") * (F.col("_y")[i] - F.col("_x")[i]) for i in range(dim)]
+    between = F.zip_with("_x", "_y", lambda x, y: x + F.col("_u") * (y - x))
     new = picked.join(y, "_nb").select(
         F.lit(None).cast("long").alias("id"), F.lit(minority).cast("int").alias(label),
-        F.array(*gap).alias(features), F.lit(True).alias("synthetic"))
-    return original.unionByName(new)
+        between.alias(features), F.lit(True).alias("synthetic"))
+    return original.unionByName(stored(new, "synthetic-rows") if store_new else new)

@@ -13,6 +13,7 @@ from credrisk.operators.smote import smote
 from credrisk.plans.reference_sql import MODELLING_TABLE_SQL, is_nan_sql
 from credrisk.plans.training import SEED, encode, split_rows, training_rows
 from credrisk.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
+from credrisk.session import stored
 from credrisk.sources.tables import read_applications
 
 
@@ -53,8 +54,8 @@ def feature_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encoded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The training table as vectors.  Its rows are checkpointed before encoding, when they take a fraction of the space."""
-    rows = training_rows(spark, base_dir).checkpoint()
+    """The training table as vectors.  Its rows are stored before encoding, when they take a fraction of the space."""
+    rows = stored(training_rows(spark, base_dir), "training-rows")
     return encode(rows, fit_encoder(rows))
 
 
@@ -81,7 +82,7 @@ def smote_balance(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataF
 def _balanced_train(spark: SparkSession, base_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
     train = split_rows(spark, base_dir, seed).where(F.col("split") == "train").drop("split")
     enc = encode(train, fit_encoder(train))
-    return enc, smote(enc, LABEL, "features", seed).checkpoint()
+    return enc, smote(enc, LABEL, "features", seed, store_new=True)
 
 
 def class_balance_after_smote(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:

@@ -74,3 +74,8 @@ def assert_matches(df, base_dir: str, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert _same(g, w), (g, w)
+
+
+def plan(df) -> str:
+    """The physical plan of a DataFrame, with the columns that each scan reads."""
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from credrisk.operators.smote import nearest_neighbours, search_boxes, smote
+from tests.oracle import plan
 
 
 def brute_neighbours(x, ids, k=5):
@@ -85,3 +86,10 @@ def test_a_larger_class_is_searched_to_a_smaller_share(spark):
         visited = sum(sizes[box] for r in own.select("others").collect() for box in r["others"])
         shares.append(visited / n ** 2)
     assert shares[1] < shares[0] / 4 and shares[1] < 0.05
+
+
+def test_stored_new_rows_are_not_drawn_again(spark):
+    df = made_up(spark, 30, 8)
+    stored, drawn = (smote(df, "default_flg", "features", seed=3, store_new=store) for store in (True, False))
+    assert "Join" in plan(drawn) and "Join" not in plan(stored)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, drawn.collect()))
