@@ -9,6 +9,7 @@ from credrisk.plans import evaluation as ev
 from credrisk.plans import feature_study as fs
 from credrisk.plans import training as tr
 from credrisk.schema import SERVED_C
+from tests.oracle import plan
 
 
 def newton_logistic(x, y, c, iters=50):
@@ -216,3 +217,24 @@ def test_tree_rows_are_dealt_evenly(spark):
     sizes = [len(part) for part in models.dealt_for_trees(rows, 2000).rdd.glom().collect()]
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) <= 1.2 * sum(sizes) / len(sizes)
     assert models.dealt_for_trees(rows, 1000 * models.TREE_ROWS_PER_TASK).rdd.getNumPartitions() == 1000
+
+
+def test_passes_over_training_rows_read_only_their_columns(spark, sf0001):
+    for rows in (tr.split_rows(spark, sf0001), fs.encoded_rows(spark, sf0001)):
+        assert "ReadSchema: struct<default_flg:int>" in plan(rows.select("default_flg"))
+
+
+def test_hold_out_rows_are_scored_once(spark, sf0001, monkeypatch):
+    judged = []
+    monkeypatch.setattr(models, "holdout_quality", lambda scored: judged.append(plan(scored)) or (0.5, 0.5))
+    monkeypatch.setattr(ev, "fit_calibration", lambda scored: judged.append(plan(scored)) or 1 / 0)
+    tr.train_served_model(spark, sf0001, seed=5)
+    with pytest.raises(ZeroDivisionError):
+        ev.calibrate_default_probability(spark, sf0001, seed=5)
+    assert len(judged) == 2 and not any("UDF" in text for text in judged)
+
+
+def test_saved_and_reloaded_models_score_in_one_pass(spark, sf0001):
+    rows = ev.model_save_and_reload(spark, sf0001)
+    assert "ExistingRDD" not in plan(rows) and rows.count() == tr.training_rows(spark, sf0001).count()
+    assert rows.where("probability_before <> probability_after or probability_before is null").isEmpty()
